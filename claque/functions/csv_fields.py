@@ -80,5 +80,10 @@ def parse_value(text: Column, data_type: T.DataType) -> Column:
         value = F.regexp_replace(text, r"\.0\z", "").try_cast(data_type)
     else:
         value = text.try_cast(data_type)
-    problem = F.concat(F.lit(f"Not a valid {data_type.simpleString()}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(problem)))
+    return or_fail(value, text, data_type)
+
+
+def or_fail(converted: Column, original: Column, data_type: T.DataType) -> Column:
+    """The converted value. If the conversion lost it, the query fails and names the original."""
+    problem = F.concat(F.lit(f"Not a valid {data_type.simpleString()}: "), original.cast("string"))
+    return F.when(original.isNotNull(), F.coalesce(converted, F.raise_error(problem)))

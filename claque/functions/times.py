@@ -43,8 +43,13 @@ def time_literal(moment: datetime | None) -> Column:
 
 
 def micros(time: Column | str) -> Column:
-    """Microseconds on the wall clock since 1970, unaffected by daylight saving."""
-    return F.timestamp_diff("MICROSECOND", time_literal(datetime(1970, 1, 1)), time)
+    """Microseconds on the wall clock since 1970.
+
+    ``unix_micros`` and ``timestamp_diff`` go through the session's zone, which moves the times in
+    the hour that daylight saving skips. Subtraction does not.
+    """
+    elapsed = (F.col(time) if isinstance(time, str) else time) - time_literal(datetime(1970, 1, 1))
+    return F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def time_slice(time: Column | str, length: int) -> Column:

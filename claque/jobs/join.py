@@ -21,10 +21,6 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
 
-# How a run's folder is named, as Spark writes it and as Python reads it.
-_RUN_NAME_PATTERN = "yyyyMMdd'T'HHmmssSSSSSS"
-_RUN_NAME_FORMAT = "run=%Y%m%dT%H%M%S%f"
-
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A published report or plain CSV files, by column name. ``null`` is a valid username."""
@@ -56,7 +52,8 @@ def export_runs(buzzers: DataFrame, activity: DataFrame, folder: str) -> None:
     """Write report histories as one CSV folder per ``run_at``, the layout ``join_runs`` reads."""
 
     def export(history: DataFrame, name: str) -> None:
-        filed = history.withColumn("run", F.date_format("run_at", _RUN_NAME_PATTERN))
+        iso_time_without_colons = F.translate(F.col("run_at").cast("string"), " :", "T")
+        filed = history.withColumn("run", iso_time_without_colons)
         csv_writer(filed.drop("run_at")).partitionBy("run").save(f"{folder}/{name}")
 
     together(
@@ -76,13 +73,14 @@ def join_runs(spark: SparkSession, folder: str) -> DataFrame:
     nothing = empty_frame(spark, schemas.per_run(schemas.JOINED_REPORT))
 
     def join_run(run: str) -> DataFrame:
-        output = f"{folder}/{schemas.BUZZERS_USER_ACTIVITY.name}/{run.removeprefix('run=')}.csv"
+        run_at = run.removeprefix("run=")
+        output = f"{folder}/{schemas.BUZZERS_USER_ACTIVITY.name}/{run_at}.csv"
         try:
             joined = join_reports(spark, f"{buzzers}/{run}", f"{activity}/{run}", output)
         except FileNotFoundError as error:
             log.warning("Skipping %s. %s", run, error)
             return nothing
-        return joined.withColumn("run_at", time_literal(datetime.strptime(run, _RUN_NAME_FORMAT)))
+        return joined.withColumn("run_at", time_literal(datetime.fromisoformat(run_at)))
 
     runs = sorted({*files.list_names(spark, buzzers), *files.list_names(spark, activity)})
     return stack([nothing, *side_by_side(spark, join_run, runs)])

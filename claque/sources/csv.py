@@ -10,23 +10,26 @@ from claque.functions.csv_fields import NULL_MARKERS, null_if_marker, parse_valu
 from claque.operators.columns import column_named, columns_of_type, map_columns
 from claque.sources import files
 
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": _TIME_FORMAT,
 }
 _READ_OPTIONS = {
     "header": True,
     "escape": '"',
+    # The default is NUL, which the parser would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "enforceSchema": False,
     "mode": "FAILFAST",
+    # With a null text that no file holds, an empty field reads as null and "" as the empty text.
+    "nullValue": uuid.uuid4().hex,
 }
-# With a null text that no file holds, an empty field reads as null and "" as the empty text.
-_UNUSED_TEXT = uuid.uuid4().hex
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -62,7 +65,7 @@ def read_csv(
     column, a broken record, a value of the wrong type or files with differing headers fail the
     read. ``sources.exports`` reads such files and sets the bad records aside.
     """
-    text = _reader(spark).option("nullValue", _UNUSED_TEXT).csv(paths)
+    text = _reader(spark).csv(paths)
     header = {name.lower(): name for name in text.columns}
     lacking = [name for name in schema.names if name.lower() not in header]
     if lacking:
@@ -89,9 +92,7 @@ def read_csv_inferred(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def own_csv_reader(spark: SparkSession) -> DataFrameReader:
     """A reader that returns exactly what ``csv_writer`` wrote, given the same schema."""
-    return _reader(spark).options(
-        nullValue=_UNUSED_TEXT, timestampNTZFormat=_WRITE_OPTIONS["timestampNTZFormat"]
-    )
+    return _reader(spark).option("timestampNTZFormat", _TIME_FORMAT)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

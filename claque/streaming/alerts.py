@@ -11,7 +11,7 @@ from claque.operators.accounts import BUZZER_FACTOR
 from claque.operators.columns import named
 from claque.operators.posts import POST_KEY, having, row_engagement
 from claque.operators.skew import join_lookup
-from claque.plans.workspace import cached, save
+from claque.plans.workspace import save
 from claque.sources.tables import Receipt, Table
 from claque.streaming.runtime import StreamJob, each_batch
 
@@ -83,8 +83,7 @@ class BurstAlerts(StreamJob):
         return self._alerts.read()
 
     def _record(self, bursts: DataFrame, _: Receipt) -> None:
-        with cached(bursts):
-            upsert(self._alerts, bursts, ["username", "window_start"], ["posts"])
+        upsert(self._alerts, bursts, ["username", "window_start"], ["posts"])
 
 
 class FlagAlerts(StreamJob):
@@ -129,20 +128,19 @@ class FlagAlerts(StreamJob):
             threshold=self._factor * exact_mean("engagement"),
         )
         is_buzzer = F.col("engagement") > F.col("overall.cutoff")
-        with cached(accounts):
-            changes = (
-                self.holders()
-                .withColumn("was_buzzer", F.lit(True))
-                .join(accounts, "username", "right")
-                .withColumn("overall", accounts.agg(F.struct(*overall).alias("overall")).scalar())
-                .where(is_buzzer != F.col("was_buzzer").isNotNull())
-            )
-            alerts = changes.select(
-                F.lit(receipt.number + 1).cast("bigint").alias("refresh"),
-                "overall.as_of",
-                "username",
-                F.when(is_buzzer, "gained").otherwise("lost").alias("change"),
-                "engagement",
-                "overall.threshold",
-            )
-            self._alerts.append(alerts, receipt)
+        changes = (
+            self.holders()
+            .withColumn("was_buzzer", F.lit(True))
+            .join(accounts, "username", "right")
+            .withColumn("overall", accounts.agg(F.struct(*overall).alias("overall")).scalar())
+            .where(is_buzzer != F.col("was_buzzer").isNotNull())
+        )
+        alerts = changes.select(
+            F.lit(receipt.number + 1).cast("bigint").alias("refresh"),
+            "overall.as_of",
+            "username",
+            F.when(is_buzzer, "gained").otherwise("lost").alias("change"),
+            "engagement",
+            "overall.threshold",
+        )
+        self._alerts.append(alerts, receipt)

@@ -7,7 +7,6 @@ from claque import schemas
 from claque.functions.fernet import FernetKey, Key
 from claque.operators.records import parse_records, readable, rejected
 from claque.plans.parallel import together
-from claque.plans.workspace import cached
 from claque.privacy.protection import protect
 from claque.sources.tables import Receipt, Table
 from claque.streaming.runtime import StreamJob, each_batch
@@ -34,9 +33,8 @@ class ProtectedIngest(StreamJob):
         return self._store.read()
 
     def _append(self, parsed: DataFrame, receipt: Receipt) -> None:
-        with cached(parsed):
-            together(
-                self.spark,
-                lambda: self._store.append(protect(readable(parsed), self._key), receipt),
-                lambda: self.quarantine.append(rejected(parsed), receipt),
-            )
+        together(
+            self.spark,
+            lambda: self._store.append(protect(readable(parsed), self._key), receipt),
+            lambda: self.quarantine.append(rejected(parsed), receipt),
+        )

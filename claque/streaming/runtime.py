@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claque import schemas
+from claque.plans.workspace import cached
 from claque.sources import files
 from claque.sources.tables import Receipt
 
@@ -62,9 +63,17 @@ class StreamJob(ABC):
 def each_batch(
     rows: DataFrame, mode: str, handle: Callable[[DataFrame, Receipt], None]
 ) -> DataStreamWriter:
-    """A sink that hands over each batch with a receipt, which a repeated batch gets again."""
-    writer = rows.writeStream.outputMode(mode)
-    return writer.foreachBatch(lambda batch, number: handle(batch, Receipt("stream", number)))
+    """A sink that hands over each batch with a receipt, which a repeated batch gets again.
+
+    The batch is computed first and cached. So a handler may read it several times, or skip it as
+    already applied, and the stream's state is still updated exactly once.
+    """
+
+    def handle_cached(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            handle(batch, Receipt("stream", number))
+
+    return rows.writeStream.outputMode(mode).foreachBatch(handle_cached)
 
 
 def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = 3) -> DataFrame:
