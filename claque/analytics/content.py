@@ -8,6 +8,8 @@ from claque.functions.text import plain_words
 from claque.operators.accounts import BUZZER_FACTOR, of_buzzers, with_buzzer_flag
 from claque.operators.columns import evaluate_once, named
 from claque.operators.posts import having, row_engagement, with_each_hashtag
+from claque.operators.skew import join_lookup
+from claque.plans.workspace import checkpoint
 
 
 def hashtag_amplification(tweets: DataFrame, factor: float = BUZZER_FACTOR) -> DataFrame:
@@ -59,11 +61,19 @@ def trending_hashtags(
 def copy_paste_campaigns(
     tweets: DataFrame, least_words: int = 5, least_accounts: int = 3
 ) -> DataFrame:
-    """Messages that several accounts posted, apart from case, spacing, mentions, tags and links."""
+    """Messages that several accounts posted, apart from case, spacing, mentions, tags and links.
+
+    Most messages occur once. Counting short hashes rules those out before any text is grouped.
+    """
     worded = evaluate_once(having(tweets, "username", "full_text"), words=plain_words("full_text"))
-    return (
+    messages = checkpoint(
         worded.where(F.size("words") >= least_words)
-        .withColumn("message", F.array_join("words", " "))
+        .select(F.array_join("words", " ").alias("message"), "username", "id_str", "created_at")
+        .withColumn("hash", F.xxhash64("message"))
+    )
+    recurring = messages.groupBy("hash").count().where(F.col("count") >= least_accounts)
+    return (
+        join_lookup(messages, recurring.select("hash"), "hash", "left_semi")
         .groupBy("message")
         .agg(
             *named(
@@ -101,8 +111,8 @@ def conversations(tweets: DataFrame, factor: float = BUZZER_FACTOR) -> DataFrame
         .groupBy(thread)
         .agg(*named(root_username=root_username, accounts=F.count("username")))
     )
-    counts = ("distinct_tweets", "buzzer_tweets", "accounts")
-    return sizes.join(people, thread).select(thread, "root_username", *counts, "first_at", "last_at")
+    figures = ("distinct_tweets", "buzzer_tweets", "accounts", "first_at", "last_at")
+    return sizes.join(people, thread).select(thread, "root_username", *figures)
 
 
 def engagement_rollup(tweets: DataFrame, factor: float = BUZZER_FACTOR) -> DataFrame:
@@ -115,12 +125,17 @@ def engagement_rollup(tweets: DataFrame, factor: float = BUZZER_FACTOR) -> DataF
     account = ["username", "is_buzzer"]
     levels = [[*account, *level] for level in (["lang", "place"], ["lang"], ["place"], [])]
     has_lang, has_place = F.col("lang").isNotNull(), F.col("place").isNotNull()
-    level = F.when(has_lang & has_place, "lang_place").when(has_lang, "lang").when(has_place, "place")
+    level = (
+        F.when(has_lang & has_place, "lang_place")
+        .when(has_lang, "lang")
+        .when(has_place, "place")
+        .otherwise("total")
+    )
     return (
         with_buzzer_flag(finest, tweets, factor)
         .groupingSets(levels, *account, "lang", "place")
         .agg(F.sum("drawn").alias("drawn"))
-        .groupBy(level.otherwise("total").alias("group_level"), "lang", "place")
+        .groupBy(level.alias("group_level"), "lang", "place")
         .agg(
             *named(
                 accounts=F.count("*"),

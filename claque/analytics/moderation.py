@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from claque.analytics.rules import FACTORS, per_factor
 from claque.operators.accounts import BUZZER_FACTOR, account_engagement, flagged_accounts
-from claque.operators.columns import named
 from claque.operators.ordering import greatest_per_key, top_per_group
 from claque.operators.posts import having, row_engagement
 from claque.operators.skew import join_lookup

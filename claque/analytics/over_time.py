@@ -1,15 +1,14 @@
 """How flags, handles and counters change from day to day and from fetch to fetch."""
 
-import math
 from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claque.analytics.rules import above_group_mean
 from claque.functions.numbers import total
 from claque.functions.times import HOUR, micros
-from claque.analytics.rules import above_group_mean
 from claque.operators.accounts import BUZZER_FACTOR
 from claque.operators.columns import named
 from claque.operators.posts import having, row_engagement
@@ -22,7 +21,8 @@ def rolling_buzzers(tweets: DataFrame, days: int = 7, factor: float = BUZZER_FAC
     """For each posting date, the accounts flagged on the ``days`` days that end with it."""
     daily = checkpoint(_daily_engagement(having(tweets, "username", "created_at"), "created_at"))
     window_ends = daily.select(F.col("day").alias("window_end")).distinct()
-    spread = daily.withColumn("window_end", F.explode(F.sequence("day", F.date_add("day", days - 1))))
+    counts_until = F.date_add("day", days - 1)
+    spread = daily.withColumn("window_end", F.explode(F.sequence("day", counts_until)))
     windows = (
         join_lookup(spread, window_ends, "window_end", "left_semi")
         .groupBy("window_end", "username")
@@ -127,5 +127,5 @@ def _replay_cutoffs(totals: DataFrame, factor: float) -> dict[date, int | None]:
     for day, new_accounts, new_engagement in sorted(calendar.collect()):
         accounts += new_accounts
         engagement += new_engagement
-        cutoffs[day] = math.floor(Fraction(str(factor)) * engagement / accounts) if accounts else None
+        cutoffs[day] = Fraction(str(factor)) * engagement // accounts if accounts else None
     return cutoffs

@@ -70,6 +70,11 @@ def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.hourly_activity(read_tweets(spark, data_dir))
 
 
+def archive_posting_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time-of-day pattern of each archived run, to see whether it shifts during a campaign."""
+    return timing.hours_per_run(read_table(spark, data_dir, "encrypted_tweets"))
+
+
 def account_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each account's posts spread over the day, which shows accounts that never sleep."""
     return timing.hour_profiles(read_tweets(spark, data_dir))

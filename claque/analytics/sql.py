@@ -7,6 +7,7 @@ from claque.operators.sql import (
     ROW_ENGAGEMENT,
     is_high,
     seconds_between,
+    time_of,
 )
 
 _FACTORS = """factors AS (
@@ -142,7 +143,8 @@ COUNTER_GROWTH_SQL = f"""
 
 HOURLY_ACTIVITY_SQL = f"""
     WITH {ACCOUNTS},
-    grid AS (SELECT range::INTEGER AS hour_of_day, unnest([false, true]) AS is_buzzer FROM range(24)),
+    grid AS (
+        SELECT range::INTEGER AS hour_of_day, unnest([false, true]) AS is_buzzer FROM range(24)),
     flagged AS (
         SELECT tweets.*, hour(created_at) AS hour_of_day, is_buzzer
         FROM tweets JOIN accounts USING (username))
@@ -150,6 +152,11 @@ HOURLY_ACTIVITY_SQL = f"""
            sum({ROW_ENGAGEMENT})::BIGINT AS engagement
     FROM grid LEFT JOIN flagged USING (hour_of_day, is_buzzer) GROUP BY ALL"""
 
+ARCHIVE_POSTING_HOURS_SQL = f"""
+    SELECT run_at, hour({time_of("created_at")})::INTEGER AS hour_of_day,
+           count(*) AS row_count, sum({ROW_ENGAGEMENT})::BIGINT AS engagement
+    FROM encrypted_tweets GROUP BY ALL"""
+
 ACCOUNT_HOUR_PROFILE_SQL = f"""
     WITH {POSTS},
     hours AS (
@@ -267,7 +274,8 @@ TOP_TWEETS_PER_BUZZER_SQL = f"""
             PARTITION BY username, id_str
             ORDER BY tweet_engagement DESC, full_text DESC NULLS LAST) = 1)
     SELECT username, (row_number() OVER (
-               PARTITION BY username ORDER BY tweet_engagement DESC, id_str))::INTEGER AS tweet_rank,
+               PARTITION BY username ORDER BY tweet_engagement DESC, id_str
+           ))::INTEGER AS tweet_rank,
            id_str, full_text, tweet_engagement, engagement AS account_engagement
     FROM best JOIN accounts USING (username) WHERE is_buzzer QUALIFY tweet_rank <= 3"""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claque.functions.numbers import floor_div, total
-from claque.functions.times import MINUTE, SECOND, is_night, micros, time_slice
+from claque.functions.times import MINUTE, SECOND, is_night, micros, time_slice, try_parse_timestamp
 from claque.operators.accounts import BUZZER_FACTOR, above_mean
 from claque.operators.columns import named
 from claque.operators.posts import having, posts, row_engagement, with_hour
@@ -35,6 +35,16 @@ def hourly_activity(tweets: DataFrame, factor: float = BUZZER_FACTOR) -> DataFra
     return padded.groupBy("hour_of_day", "is_buzzer").agg(*sums)
 
 
+def hours_per_run(archive: DataFrame) -> DataFrame:
+    """Each run's archived rows and engagement by posting hour, read from the time text.
+
+    Rows whose time is missing or unreadable have a null hour. No key is needed.
+    """
+    timed = with_hour(archive.withColumn("created_at", try_parse_timestamp(F.col("created_at"))))
+    figures = named(row_count=F.count("*"), engagement=F.sum(row_engagement()))
+    return timed.groupBy("run_at", "hour_of_day").agg(*figures)
+
+
 def hour_profiles(tweets: DataFrame) -> DataFrame:
     """Per account: the hours it posts in, its peak, its share at night and its entropy in bits."""
     in_hour, overall = F.col("count"), F.sum("count")

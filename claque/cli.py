@@ -17,7 +17,7 @@ from claque.jobs.detect import detect_buzzers
 from claque.jobs.join import join_reports
 from claque.jobs.load import LOADED, LoadOutcome, load_files, output_files
 from claque.operators.accounts import BUZZER_FACTOR
-from claque.plans.session import session_builder
+from claque.plans.session import open_session
 from claque.sources.database import Database
 from claque.sources.tables import CsvTable, Table
 from claque.sources.warehouse import ParquetWarehouse, Warehouse
@@ -56,8 +56,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _detect(options: Options) -> None:
     """Ingest raw exports, write the protected copy and publish both reports."""
-    key = _key("key")
-    detect_buzzers(_spark(options), options.source, options.output, key, options.factor).show()
+    key, spark = _key("key"), _spark(options)
+    choices = options.factor, options.key_every_tweet
+    detect_buzzers(spark, options.source, options.output, key, *choices).show()
 
 
 def _join(options: Options) -> None:
@@ -94,7 +95,8 @@ def _stream(options: Options) -> None:
 def _query(options: Options) -> None:
     """Run a query on a dataset folder, and show or publish its result."""
     query = QUERIES[options.name]
-    keys = {name: _key(name) for name in inspect.signature(query).parameters if name.endswith("key")}
+    parameters = inspect.signature(query).parameters
+    keys = {name: _key(name) for name in parameters if name.endswith("key")}
     spark = _spark(options)
     result = query(spark, options.dataset, **keys)
     if options.publish:
@@ -137,6 +139,10 @@ def _parser() -> argparse.ArgumentParser:
         "dataset": {"help": "a folder of Parquet tables"},
         "table": {"help": "a published table"},
         "--factor": {"type": float, "default": BUZZER_FACTOR, "help": "multiple of the mean"},
+        "--key-every-tweet": {
+            "action": "store_true",
+            "help": "give tweets without a conversation ID a token too, so that they can be loaded",
+        },
         "--every": {"default": EVERY_FIVE_MINUTES["processingTime"], "help": "refresh interval"},
         "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
         "--listed": {"help": "the Parquet history of buzzer reports, for the watchlist"},
@@ -144,12 +150,13 @@ def _parser() -> argparse.ArgumentParser:
         "--csv": {"action": "store_true", "help": "publish as CSV rather than Parquet"},
         "--superseded": {"action": "store_true", "help": "list those that can be expired instead"},
     }
+    stream_options = ("--every", "--once", "--factor", "--listed")
     commands = {
-        "detect": (_detect, "source", "output", "--factor"),
+        "detect": (_detect, "source", "output", "--factor", "--key-every-tweet"),
         "join": (_join, "buzzers", "activity", "output_file"),
         "load": (_load, "output", "warehouse"),
         "all": (_chain, "source", "output", "warehouse", "--factor"),
-        "stream": (_stream, "job", "landing", "output", "--every", "--once", "--factor", "--listed"),
+        "stream": (_stream, "job", "landing", "output", *stream_options),
         "query": (_query, "name", "dataset", "--publish", "--csv"),
         "list": (_list,),
         "folders": (_folders, "table", "--superseded"),
@@ -166,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _spark(options: Options) -> SparkSession:
-    return SparkSession.getActiveSession() or session_builder(options.command).getOrCreate()
+    return SparkSession.getActiveSession() or open_session(options.command)
 
 
 def _key(name: str) -> FernetKey:

@@ -4,7 +4,7 @@ Spark's ``from_csv`` repairs broken quoting silently and needs one column order
 Raw exports allow neither, so their records are split with one regular expression instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,7 +62,7 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def null_if_marker(text: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:
+def null_if_marker(text: Column, markers: Collection[str] = NULL_MARKERS) -> Column:
     """The text, or null if it is one of the markers for a missing value."""
     return F.when(~text.isin(*markers), text) if markers else text
 

@@ -68,7 +68,8 @@ class Fernet:
     def __init__(self, spark: SparkSession, key: Key):
         material = FernetKey.of(key).material
         self._hmac = Hmac(spark, material[:_BLOCK_BYTES])
-        self._cipher = (hidden_constant(spark, material[_BLOCK_BYTES:]), F.lit("CBC"), F.lit("PKCS"))
+        aes_key = hidden_constant(spark, material[_BLOCK_BYTES:])
+        self._cipher = (aes_key, F.lit("CBC"), F.lit("PKCS"))
 
     def body(self, plaintext: Column, iv: bytes = b"", issued_at: int | None = None) -> Column:
         """An unsigned body. Without an IV, every evaluation draws a new random one."""

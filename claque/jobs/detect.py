@@ -35,7 +35,12 @@ class Detection:
         self._source = source
         self._key = FernetKey.of(key)
         self._key_every_tweet = key_every_tweet
-        self.parameters = {"source": source, "factor": factor, "key": self._key.fingerprint()}
+        self.parameters = {
+            "source": source,
+            "factor": factor,
+            "key": self._key.fingerprint(),
+            "key_every_tweet": key_every_tweet,
+        }
         self.snapshot = Snapshot(spark, f"{folder}/snapshot")
         self.protected = CsvTable(spark, f"{folder}/{schemas.ENCRYPTED_DATA.name}")
         self.reports = Reports(spark, folder, factor)
@@ -60,7 +65,12 @@ class Detection:
 
 
 def detect_buzzers(
-    spark: SparkSession, source: str, folder: str, key: Key, factor: float = BUZZER_FACTOR
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    key: Key,
+    factor: float = BUZZER_FACTOR,
+    key_every_tweet: bool = False,
 ) -> DataFrame:
     """Run a detection on the exports at ``source`` and return the published buzzer report.
 
@@ -68,7 +78,7 @@ def detect_buzzers(
     ``potential_buzzers``, each replacing the earlier one. After a failure, the same call skips
     the stages that were finished.
     """
-    detection = Detection(spark, source, folder, key, factor)
+    detection = Detection(spark, source, folder, key, factor, key_every_tweet)
     with Run(spark, f"{folder}/_runs", {"job": "detect", **detection.parameters}) as run:
         detection.run_stages(run)
     return detection.reports.buzzers.read()

@@ -12,11 +12,12 @@ from claque.jobs.ingest import Snapshot
 from claque.jobs.reports import Reports
 from claque.operators.accounts import find_buzzers, join_activity, user_activity
 from claque.plans.sizing import use_all_cores
-from claque.plans.workspace import cached, checkpoint, new_folder
+from claque.plans.workspace import checkpoint, new_folder, save
 from claque.privacy import sample_keys
-from claque.sources.csv import read_csv, read_csv_inferred, write_single_csv
+from claque.sources.csv import csv_writer, read_csv, read_csv_inferred, write_single_csv
 from claque.sources.database import Database
 from claque.sources.dataset import read_table, read_tweets, table_path
+from claque.sources.exports import read_records
 from claque.sources.tables import CsvTable
 from claque.sources.warehouse import ParquetWarehouse, Warehouse
 
@@ -38,6 +39,15 @@ def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.tweets().select("record_id", *schemas.TWEET.names, "image_url")
 
 
+def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the tweets as CSV files and ingest those, as a detection on real exports does."""
+    export = new_folder(spark, "export")
+    csv_writer(use_all_cores(read_tweets(spark, data_dir).drop("fetched_at"))).save(export)
+    snapshot = Snapshot(spark, new_folder(spark, "snapshot"))
+    snapshot.ingest(read_records(spark, export))
+    return snapshot.tweets().drop("record_id")
+
+
 def user_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every account's totals, most engagement first, and return them with their place."""
     reports = Reports(spark, new_folder(spark, "reports"))
@@ -96,7 +106,7 @@ def load_potential_buzzers(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_buzzers_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``buzzers_user_activity`` after loading every run's joined report."""
     buzzers = read_table(spark, data_dir, "buzzer_reports")
-    joined = join_activity(buzzers, read_table(spark, data_dir, "activity_reports"), "run_at")
+    joined = load.join_for_load(buzzers, read_table(spark, data_dir, "activity_reports"))
     return _loaded(_new_warehouse(spark), schemas.BUZZERS_USER_ACTIVITY, joined)
 
 
@@ -143,7 +153,7 @@ def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the buzzer report as one named file in username order, and read that file."""
     path = f"{new_folder(spark, 'export')}/potential_buzzers.csv"
-    with cached(user_activity(read_tweets(spark, data_dir))) as activity:
+    with save(user_activity(read_tweets(spark, data_dir))) as activity:
         write_single_csv(find_buzzers(activity), path, order_by=["username"])
     return join.read_report(spark, path, schemas.BUZZER_REPORT)
 

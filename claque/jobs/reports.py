@@ -6,7 +6,7 @@ from claque import schemas
 from claque.operators.accounts import BUZZER_FACTOR, activity_order, find_buzzers
 from claque.operators.ordering import with_row_numbers
 from claque.plans.parallel import together
-from claque.plans.workspace import cached
+from claque.plans.workspace import save
 from claque.sources.tables import CsvTable
 
 
@@ -20,7 +20,7 @@ class Reports:
 
     def publish(self, activity: DataFrame) -> None:
         """Replace both reports from one computation of the activity."""
-        with cached(activity.select(*schemas.ACTIVITY_REPORT.names)) as accounts:
+        with save(activity.select(*schemas.ACTIVITY_REPORT.names)) as accounts:
             together(
                 activity.sparkSession,
                 lambda: self.activity.replace(accounts.orderBy(*activity_order())),
@@ -29,7 +29,7 @@ class Reports:
 
     def publish_buzzers(self, activity: DataFrame) -> None:
         """Replace the buzzer report alone."""
-        with cached(activity) as accounts:
+        with save(activity) as accounts:
             self._replace_buzzers(accounts)
 
     def publish_activity(self, activity: DataFrame) -> DataFrame:

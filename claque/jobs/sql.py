@@ -138,3 +138,5 @@ _TEXTS_WITHOUT_MARKERS = ", ".join(
 )
 
 CSV_EXPORT_ROUNDTRIP_SQL = f"SELECT * REPLACE ({_TEXTS_WITHOUT_MARKERS}) FROM tweets"
+
+INGEST_CSV_FILES_SQL = f"SELECT * EXCLUDE (fetched_at) FROM ({CSV_EXPORT_ROUNDTRIP_SQL})"

@@ -37,7 +37,8 @@ def anomaly_scores(tweets: DataFrame) -> DataFrame:
     weighted = F.transform(F.lit(precision.tolist()), lambda row: _dot(row, deviations))
     sizes = F.transform(deviations, lambda deviation: F.abs(deviation))
     oddest = (F.array_position(sizes, F.array_max(sizes)) - 1).cast("int")
-    scored = evaluate_once(accounts.rows, deviations=_times(offsets, F.lit(scales.tolist()))).select(
+    scaled = evaluate_once(accounts.rows, deviations=_times(offsets, F.lit(scales.tolist())))
+    scored = scaled.select(
         "username",
         "posts",
         *named(
@@ -50,7 +51,7 @@ def anomaly_scores(tweets: DataFrame) -> DataFrame:
 
 
 def _spread(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """One over each trait's standard deviation, 0 if it is constant, and the inverse correlation."""
+    """One over each trait's standard deviation, 0 if constant, and the inverse correlation."""
     deviation = vectors.agg(Summarizer.std(F.col("offsets"))).first()[0].toArray()
     varies = deviation > _NO_SPREAD
     correlation = Correlation.corr(vectors, "offsets").first()[0].toArray()

@@ -20,7 +20,7 @@ from claque.sources import files
 log = logging.getLogger(__name__)
 
 _TRACKED = ("engagement", "likes")
-_PREDICTORS = (*CONTENT, "hour_sine", "hour_cosine", "experience", *(f"usual_{n}" for n in _TRACKED))
+_PREDICTORS = (*CONTENT, "hour_sin", "hour_cos", "experience", "usual_engagement", "usual_likes")
 _REGULARIZATION = 0.001
 
 
@@ -99,7 +99,11 @@ def _with_predictors(
     """
     others = F.zeroifnull("past_posts") - own_posts
     hour = angle(F.hour("created_at"), 24)
-    predictors = {"hour_sine": F.sin(hour), "hour_cosine": F.cos(hour), "experience": log_count(others)}
+    predictors = {
+        "hour_sin": F.sin(hour),
+        "hour_cos": F.cos(hour),
+        "experience": log_count(others),
+    }
     for name, mean in means.items():
         summed = F.zeroifnull(f"past_{name}") - (F.col(name) if own_posts else 0)
         predictors[f"usual_{name}"] = (summed - others * mean) / (others + 1)

@@ -30,8 +30,9 @@ def segment_accounts(
     accounts = checkpoint(account_totals(tweets).select("username", *axes))
     with cached(checkpoint(accounts.groupBy(*AXES).count())) as points:
         group = _nearest(_find_centres(points, segments, restarts))
-        means = ((F.sum(F.col(axis) * F.col("count")) / F.sum("count")).alias(axis) for axis in AXES)
-        groups = points.groupBy(group.alias("group")).agg(*means, F.sum("count")).collect()
+        size = F.sum("count")
+        means = ((F.sum(F.col(axis) * F.col("count")) / size).alias(axis) for axis in AXES)
+        groups = points.groupBy(group.alias("group")).agg(*means, size).collect()
 
     groups.sort(key=lambda row: (row.log_retweets, row.log_replies, row.log_tweets))
     numbers = {row.group: number for number, row in enumerate(groups, 1)}

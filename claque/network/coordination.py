@@ -47,13 +47,16 @@ def co_repliers(tweets: DataFrame, seconds: int = 60, least_threads: int = 2) ->
         in_quieter.drop("unchecked")
         .unionByName(in_busiest.groupBy(*_PAIR).agg(*met))
         .groupBy(*_in_name_order())
-        .agg(*named(shared_threads=F.sum("threads"), closest_seconds=floor_div(F.min("gap"), SECOND)))
+        .agg(
+            F.sum("threads").alias("shared_threads"),
+            floor_div(F.min("gap"), SECOND).alias("closest_seconds"),
+        )
         .where(F.col("shared_threads") >= least_threads)
     )
 
 
 def rings(tweets: DataFrame, seconds: int = 60, least_threads: int = 2) -> DataFrame:
-    """Accounts connected by any chain of co-replying pairs; a ring is named by its lowest member."""
+    """Accounts linked by any chain of co-replying pairs; a ring is named by its lowest member."""
     pairs = co_repliers(tweets, seconds, least_threads).select(*_PAIR).toDF("source", "target")
     members = save(graph.components(save(pairs).rows)).rows
     groups = members.groupBy("component").agg(*named(ring=F.min("node"), ring_size=F.count("*")))

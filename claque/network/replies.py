@@ -49,7 +49,8 @@ def mutual_pairs(tweets: DataFrame) -> DataFrame:
 
     Each reply is counted under its tweet and under its thread, in one aggregation.
     """
-    pair = named(username_a=F.least("username", "target"), username_b=F.greatest("username", "target"))
+    handles = ("username", "target")
+    pair = named(username_a=F.least(*handles), username_b=F.greatest(*handles))
     items = F.create_map(F.lit("tweet"), "id_str", F.lit("thread"), "conversation_id_str")
     is_forward = F.col("username") < F.col("target")
     is_tweet = F.col("kind") == "tweet"

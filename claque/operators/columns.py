@@ -1,6 +1,6 @@
 """Operations on several columns at once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,14 +27,15 @@ def map_columns(rows: DataFrame, names: Iterable[str], function: ColumnFunction)
     return rows.withColumns({name: function(column_named(name)) for name in names})
 
 
-def map_strings(rows: DataFrame, function: ColumnFunction) -> DataFrame:
-    """Apply a function to every text column; other types pass through."""
-    return map_columns(rows, columns_of_type(rows, T.StringType), function)
+def map_strings(rows: DataFrame, function: ColumnFunction, but: Collection[str] = ()) -> DataFrame:
+    """Apply a function to every text column but the named ones; other types pass through."""
+    texts = (name for name in columns_of_type(rows, T.StringType) if name not in but)
+    return map_columns(rows, texts, function)
 
 
-def replace_in_strings(rows: DataFrame, old: str, new: str) -> DataFrame:
-    """Replace a literal text in every text column."""
-    return map_strings(rows, lambda text: F.replace(text, F.lit(old), F.lit(new)))
+def replace_in_strings(rows: DataFrame, old: str, new: str, but: Collection[str] = ()) -> DataFrame:
+    """Replace a literal text in every text column but the named ones."""
+    return map_strings(rows, lambda text: F.replace(text, F.lit(old), F.lit(new)), but)
 
 
 def with_finite_ratios(rows: DataFrame) -> DataFrame:

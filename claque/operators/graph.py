@@ -154,11 +154,13 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     nodes = save(edges.select(F.inline(ends)).groupBy("node").agg(*counts)).rows
     share = F.try_divide(F.lit(damping), "out_degree")
     shares = nodes.select(*named(source=F.col("node"), share=share))
+    inflows = named(
+        received=F.sum(F.col("share") * (1 + F.zeroifnull("received"))),
+        wave=F.sum(F.col("share") * F.zeroifnull("wave")),
+    )
 
     def step(state: DataFrame) -> DataFrame:
-        received = F.sum(F.col("share") * (1 + F.zeroifnull("received")))
-        wave = F.sum(F.col("share") * F.zeroifnull("wave"))
-        return graph.send(state, "left").groupBy("node").agg(*named(received=received, wave=wave))
+        return graph.send(state, "left").groupBy("node").agg(*inflows)
 
     with Edges(join_lookup(edges, shares, "source")) as graph:
         start = nodes.select("node", *named(received=F.lit(0.0), wave=F.lit(1.0)))
@@ -170,7 +172,7 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
 
 
 def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each ``node`` that the origins reach, with its fewest ``hops`` and the lowest such ``origin``.
+    """Each ``node`` in reach of the origins, with its fewest ``hops`` and lowest such ``origin``.
 
     The search is breadth first, so each edge carries one message in all.
     """

@@ -1,8 +1,6 @@
 """Turn raw CSV records, each with the header of its own file, into typed tweets."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,26 +8,31 @@ from pyspark.sql import functions as F
 from claque import schemas
 from claque.functions import csv_fields
 from claque.functions.times import try_parse_timestamp
-from claque.operators.columns import evaluate_once, map_columns
+from claque.operators.columns import evaluate_once
 
 _MOST_COLUMNS = 1_000
+_OWN_COLUMNS = ("record_id", "rejection")
 _TYPED_COLUMNS = (*schemas.COUNTERS, "created_at")
 
 
 def split_records(records: DataFrame) -> DataFrame:
-    """Add the header's ``names``, the quoted ``fields``, and ``reason`` if they do not match."""
-    record = F.col("csv_record")
+    """Add the header's ``names``, the record's ``texts``, and a ``flaw`` if it is malformed.
+
+    Texts are unquoted, and null where the field is a marker for a missing value.
+    """
+    record, fields = F.col("csv_record"), F.col("fields")
     split = evaluate_once(
         records,
         names=csv_fields.header_names("header_line"),
         fields=csv_fields.split_fields(record),
     )
-    reason = (
+    flaw = (
         F.when(record.isNull() | (record == ""), "empty")
-        .when(~csv_fields.is_well_quoted(record, F.col("fields")), "bad_quoting")
-        .when(F.size("fields") != F.size("names"), "field_count")
+        .when(~csv_fields.is_well_quoted(record, fields), "bad_quoting")
+        .when(F.size(fields) != F.size("names"), "field_count")
     )
-    return split.withColumn("reason", reason)
+    texts = F.transform(fields, lambda field: csv_fields.null_if_marker(csv_fields.unquote(field)))
+    return split.withColumns({"texts": texts, "flaw": flaw}).drop("fields")
 
 
 def extra_columns(records: DataFrame) -> list[str]:
@@ -50,26 +53,20 @@ def parse_records(records: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     lacks is null. ``rejection`` is null for a readable record, and otherwise holds its file, the
     reason and its text. An extra named like one of these two columns gets the prefix ``source_``.
     """
-    split = split_records(records)
-    texts = _with_texts(split, _TYPED_COLUMNS)
-    values = {name: csv_fields.try_parse_counter(F.col(name)) for name in schemas.COUNTERS}
-    values["created_at"] = try_parse_timestamp(F.col("created_at"))
-    typed = evaluate_once(texts, **{f"{name}_value": value for name, value in values.items()})
-
+    values = {name: csv_fields.try_parse_counter(_text_of(name)) for name in schemas.COUNTERS}
+    bound = split_records(records).withColumn("time_text", _text_of("created_at"))
+    typed = evaluate_once(bound, **values, created_at=try_parse_timestamp(F.col("time_text")))
     reason = F.coalesce(
-        "reason",
-        F.when(reduce(or_, map(_failed_to_parse, schemas.COUNTERS)), "bad_counter"),
+        "flaw",
+        *(F.when(_failed_to_parse(name), "bad_counter") for name in schemas.COUNTERS),
         F.when(_failed_to_parse("created_at"), "bad_time"),
     )
-    judged = evaluate_once(typed, verdict=reason)
-
-    plain = [name for name in schemas.TWEET.names if name not in values]
-    rejection = F.struct("file_name", F.col("verdict").alias("reason"), "csv_record")
-    return _with_texts(judged, plain).select(
+    rejection = F.when(F.col("reason").isNotNull(), F.struct("file_name", "reason", "csv_record"))
+    return evaluate_once(typed, reason=reason).select(
         "record_id",
-        *(F.col(f"{n}_value" if n in values else n).alias(n) for n in schemas.TWEET.names),
-        *(_extra(name) for name in extras),
-        F.when(F.col("verdict").isNotNull(), rejection).alias("rejection"),
+        *(n if n in _TYPED_COLUMNS else _text_of(n).alias(n) for n in schemas.TWEET.names),
+        *(_text_of(n).alias(f"source_{n}" if n in _OWN_COLUMNS else n) for n in extras),
+        rejection.alias("rejection"),
     )
 
 
@@ -83,20 +80,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("rejection").isNotNull()).select("record_id", "rejection.*")
 
 
-def _field(name: str) -> Column:
-    return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
-
-
-def _with_texts(split: DataFrame, names: Sequence[str]) -> DataFrame:
-    fields = split.withColumns({name: _field(name) for name in names})
-    unquoted = map_columns(fields, names, csv_fields.unquote)
-    return map_columns(unquoted, names, csv_fields.null_if_marker)
-
-
-def _extra(name: str) -> Column:
-    text = csv_fields.null_if_marker(csv_fields.unquote(_field(name)))
-    return text.alias(f"source_{name}" if name in ("record_id", "rejection") else name)
+def _text_of(name: str) -> Column:
+    return F.get("texts", (F.array_position("names", name) - 1).cast("int"))
 
 
 def _failed_to_parse(name: str) -> Column:
-    return F.col(name).isNotNull() & F.col(f"{name}_value").isNull()
+    return F.col(name).isNull() & _text_of(name).isNotNull()

@@ -1,21 +1,31 @@
 """Session settings that suit these jobs. Results are the same without them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-RECOMMENDED_SETTINGS = {
+_AT_STARTUP = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_CONFIGURED = {
     # Split a skewed join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams never evict state, so it has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every expression slows down building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def session_builder(name: str) -> SparkSession.Builder:
-    """A builder with the recommended settings; the master and sizes are left to the deployment."""
-    return SparkSession.builder.appName(f"claque {name}").config(map=RECOMMENDED_SETTINGS)
+def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session for these jobs; the master and all sizes are left to the deployment."""
+    builder = SparkSession.builder.appName(f"claque {name}")
+    spark = builder.config(map={**_AT_STARTUP, **(settings or {})}).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for setting, value in _UNLESS_CONFIGURED.items():
+        if not configured.contains(setting):
+            spark.conf.set(setting, value)
+    return spark

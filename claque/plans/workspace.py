@@ -59,12 +59,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Saved:
-    """Rows written to the shared folder, with the figures measured while writing them."""
+    """Rows written to the shared folder, with the figures measured while writing them.
+
+    As a context manager it yields the rows and removes their files on exit.
+    """
 
     rows: DataFrame
     figures: dict[str, Any]
     folder: OwnFolder
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_: object) -> None:
+        self.folder.remove()
+
 
 def save(rows: DataFrame, **figures: Column) -> Saved:
     """Write rows as Parquet and evaluate aggregates over them in the same pass.

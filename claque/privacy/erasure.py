@@ -24,7 +24,8 @@ def erase_authors(
     belongs to the ID its token opens to, or to the bare ID that some runs left unencrypted. The
     remaining rows keep their tokens.
 
-    The erasure is complete once the tables' ``superseded`` folders have been expired.
+    Versions that earlier jobs wrote still hold the rows until the tables' ``superseded`` folders
+    are expired; only then is the erasure complete.
     """
     authors = (
         having(requests, "user_id_str")
@@ -49,9 +50,11 @@ def erase_authors(
         .fillna(0, ["snapshot_rows", "archive_rows"])
         .withColumnRenamed("author", "user_id_str")
     )
-    together(
-        requests.sparkSession,
-        lambda: snapshot.replace(matched(in_snapshot, "left_anti").drop("author")),
-        lambda: archive.replace(matched(in_archive, "left_anti").drop("author")),
-    )
+
+    def rewrite(table: Table, rows: DataFrame) -> None:
+        table.replace(matched(rows, "left_anti").drop("author"))
+        table.remove_own_superseded()
+
+    spark = requests.sparkSession
+    together(spark, lambda: rewrite(snapshot, in_snapshot), lambda: rewrite(archive, in_archive))
     return receipts

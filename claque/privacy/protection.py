@@ -20,7 +20,8 @@ def protect(tweets: DataFrame, key: Key) -> DataFrame:
     the username, text and link stay readable. Protected files hold no apostrophes because some of
     their consumers paste values into SQL.
     """
-    return replace_in_strings(encrypt_columns(tweets, schemas.ID_COLUMNS, key), "'", '"')
+    quoted = replace_in_strings(tweets, "'", '"', but=schemas.ID_COLUMNS)
+    return encrypt_columns(quoted, schemas.ID_COLUMNS, key)
 
 
 def pseudonymize(tweets: DataFrame, secret: Key) -> DataFrame:

@@ -95,5 +95,5 @@ def _read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_copy(spark: SparkSession, data_dir: str, name: str) -> Table:
     copy = Table(spark, new_folder(spark, name))
-    copy.replace(read_table(spark, data_dir, name))
+    copy.replace(use_all_cores(read_table(spark, data_dir, name)))
     return copy

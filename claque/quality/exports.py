@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claque.functions.csv_fields import NULL_MARKERS, unquote
 from claque.functions.times import try_parse_timestamp
 from claque.operators.columns import evaluate_once
 from claque.operators.records import split_records
@@ -21,9 +20,9 @@ def infer_types(records: DataFrame) -> DataFrame:
     """
     fields = (
         split_records(records)
-        .where(F.col("reason").isNull())
-        .select("file_name", "names", F.posexplode("fields").alias("place", "field"))
-        .withColumns({"column_name": F.get("names", "place"), "text": unquote(F.col("field"))})
+        .where(F.col("flaw").isNull())
+        .select("file_name", "names", F.posexplode("texts").alias("place", "text"))
+        .withColumn("column_name", F.get("names", "place"))
         .where(F.array_position("names", F.col("column_name")) == F.col("place") + 1)
     )
     counted = (
@@ -48,7 +47,7 @@ def infer_types(records: DataFrame) -> DataFrame:
 
 def _kind_of(text: Column) -> Column:
     return (
-        F.when(text.isin(*NULL_MARKERS), "null")
+        F.when(text.isNull(), "null")
         .when(text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull(), "integer")
         .when(text.rlike(_DECIMAL), "decimal")
         .when(try_parse_timestamp(text).isNotNull(), "time")

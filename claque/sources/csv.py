@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claque.functions.csv_fields import NULL_MARKERS, null_if_marker, parse_value
@@ -71,13 +72,14 @@ def read_csv(
     if lacking:
         raise ValueError(f"{paths} lacks the columns {', '.join(lacking)}")
 
-    def typed(field: T.StructField) -> Column:
-        value = null_if_marker(column_named(header[field.name.lower()]), null_markers)
-        if isinstance(field.dataType, T.StringType):
-            return value
-        return parse_value(null_if_marker(value, [""]), field.dataType)
+    typed = [field for field in schema if not isinstance(field.dataType, T.StringType)]
 
-    return text.select(*(typed(field).alias(field.name) for field in schema))
+    def cell(field: T.StructField) -> Column:
+        markers = {*null_markers, ""} if field in typed else null_markers
+        return null_if_marker(column_named(header[field.name.lower()]), markers)
+
+    cells = text.select(F.inline(F.array(F.struct(*(cell(f).alias(f.name) for f in schema)))))
+    return cells.withColumns({f.name: parse_value(column_named(f.name), f.dataType) for f in typed})
 
 
 def read_csv_inferred(spark: SparkSession, paths: str | list[str]) -> DataFrame:

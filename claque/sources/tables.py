@@ -125,6 +125,10 @@ class Table:
         kept = [folder for folder in self._head.folders if _partition_of(folder) not in partitions]
         self._change(rows, receipt, kept)
 
+    def remove_own_superseded(self) -> None:
+        """Delete the superseded folders that this very object wrote, without further delay."""
+        self._remove_own_except(_writes_in(self._head))
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
@@ -139,7 +143,9 @@ class Table:
         previous = self._head
         self._commit(rows.schema, kept + self._write(rows), receipt)
         # A stream replaces its tables again and again, so it clears up after itself.
-        needed = _writes_in(previous) | _writes_in(self._head)
+        self._remove_own_except(_writes_in(previous) | _writes_in(self._head))
+
+    def _remove_own_except(self, needed: set[str]) -> None:
         for folder in [folder for folder in self._written if folder.name not in needed]:
             folder.remove()
             self._written.remove(folder)

@@ -41,8 +41,8 @@ class Watchlist(StreamJob):
             columns = (*tweets.columns, "listed_at", "listed_engagement")
             self._matches.append(matches.select(*columns), receipt)
 
-        arrivals = having(stream, "username").select("id_str", "username", "created_at", "fetched_at")
-        return {"matches": each_batch(arrivals, "append", record)}
+        arrivals = stream.select("id_str", "username", "created_at", "fetched_at")
+        return {"matches": each_batch(having(arrivals, "username"), "append", record)}
 
     def result(self) -> DataFrame:
         return self._matches.read()
@@ -66,7 +66,8 @@ class BurstAlerts(StreamJob):
         super().__init__(spark, folder)
         self._least_posts = least_posts
         self._window = F.window("created_at", window, slide)
-        self._alerts = Table(spark, f"{folder}/alerts", partition=F.col("window_start").cast("date"))
+        day = F.col("window_start").cast("date")
+        self._alerts = Table(spark, f"{folder}/alerts", partition=day)
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         bursts = (

@@ -109,7 +109,8 @@ class WindowTotals(StreamJob):
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         dated = having(stream, "created_at")
         is_late = micros("fetched_at") - micros("created_at") > self._late_hours * HOUR
-        totals = dated.groupBy(F.window("created_at", self._window).start.alias("window_start")).agg(
+        window = F.window("created_at", self._window)
+        totals = dated.groupBy(window.start.alias("window_start")).agg(
             *named(
                 timely_rows=F.count_if(~is_late),
                 late_rows=F.count_if(is_late),

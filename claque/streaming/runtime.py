@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claque import schemas
+from claque.plans.sizing import use_all_cores
 from claque.plans.workspace import cached
 from claque.sources import files
 from claque.sources.tables import Receipt
@@ -41,17 +42,23 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The main output as it stands."""
 
-    def start(self, landing: str, trigger: Trigger = EVERY_FIVE_MINUTES) -> list[StreamingQuery]:
-        """Begin to follow the landing folder and its subfolders."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+    def start(
+        self, landing: str, trigger: Trigger = EVERY_FIVE_MINUTES, **source_options: Any
+    ) -> list[StreamingQuery]:
+        """Begin to follow the landing folder and its subfolders.
+
+        Options go to Spark's file source; ``maxBytesPerTrigger`` cuts a backlog into batches.
+        """
+        reader = self.spark.readStream.schema(self.schema)
+        reader = reader.options(recursiveFileLookup=True, **source_options)
         return [
             sink.trigger(**trigger).start(checkpointLocation=f"{self.folder}/_checkpoints/{name}")
             for name, sink in self.sinks(reader.parquet(landing)).items()
         ]
 
-    def catch_up(self, landing: str) -> None:
+    def catch_up(self, landing: str, **source_options: Any) -> None:
         """Process what has arrived since the last stop, and stop again."""
-        queries = self.start(landing, UNTIL_CAUGHT_UP)
+        queries = self.start(landing, UNTIL_CAUGHT_UP, **source_options)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -84,9 +91,8 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = 3
     """
     spark = job.spark
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    delivery = F.lit(0)
-    if first != last:
-        delivery = F.least(F.floor((arrival - first) / (last - first) * deliveries), F.lit(deliveries - 1))
+    progress = (arrival - first) / (last - first) if first != last else F.lit(0)
+    delivery = F.least(F.floor(progress * deliveries), F.lit(deliveries - 1)).cast("string")
     with (
         files.OwnFolder(spark, job.folder, "staged") as staged,
         files.OwnFolder(spark, job.folder, "landing") as landing,
@@ -94,7 +100,7 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = 3
         if first is None:
             rows.write.parquet(f"{staged.path}/empty")
         else:
-            numbered = rows.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
+            numbered = use_all_cores(rows).withColumn("delivery", F.lpad(delivery, 6, "0"))
             numbered.write.partitionBy("delivery").parquet(staged.path)
         for name in files.list_names(spark, staged.path):
             files.move(spark, f"{staged.path}/{name}", f"{landing.path}/{name}")

@@ -117,7 +117,8 @@ def _tweets(rng: random.Random, count: int) -> list[dict]:
             row["retweet_count"] *= {0: 30, 2: 25, 20: 9, 30: 90}.get(author, 1)
             row = {name: _sometimes(rng, value, None) for name, value in row.items()}
             delay = rng.choice([-0.5, 0, 300, 300.9, 301, 3600, 3600.000001, 3601, 400_000])
-            rows += [row | {"fetched_at": created + timedelta(seconds=delay)}] * _sometimes(rng, 1, 2)
+            row["fetched_at"] = created + timedelta(seconds=delay)
+            rows += [row] * _sometimes(rng, 1, 2)
     return rows
 
 
@@ -191,9 +192,8 @@ def _reports(rng: random.Random, runs: list[datetime], share: float) -> list[dic
         )
 
     members = {run_at: _HANDLES[8 * n : 8 * n + 8] for n, run_at in enumerate(RUNS)}
-    rows = [row(run, name) for run in runs for name in members.get(run, "x") if rng.random() < share]
     return [
-        *rows,
+        *(row(run, name) for run in runs for name in members.get(run, "x") if rng.random() < share),
         row(RUNS[2], None),
         *[row(RUNS[3], _HANDLES[24])] * 2,
         row(RUNS[4], _HANDLES[24]),

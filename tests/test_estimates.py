@@ -89,12 +89,13 @@ def test_the_review_sample_stands_for_its_candidates(spark, data_dir):
         drawn = [row for row in sample if row.is_flagged == is_flagged]
         assert len(drawn) == min(100, len(values))
         assert math.fsum(row.weight for row in drawn) == pytest.approx(len(values))
-        ranks = (bisect_left(values, r.engagement) + bisect_right(values, r.engagement) for r in drawn)
-        assert mean(ranks) / 2 / len(values) == pytest.approx(0.5, abs=0.15)
+        ranks = (end(values, r.engagement) for r in drawn for end in (bisect_left, bisect_right))
+        assert mean(ranks) / len(values) == pytest.approx(0.5, abs=0.15)
 
 
 def test_the_review_sample_depends_on_the_seed_and_not_on_row_order(spark, sample_dir):
-    tweets, reviews = read_tweets(spark, sample_dir), read_table(spark, sample_dir, "account_reviews")
+    tweets = read_tweets(spark, sample_dir)
+    reviews = read_table(spark, sample_dir, "account_reviews")
     first = moderation.review_sample(tweets, reviews).collect()
     assert_rows(moderation.review_sample(tweets.repartition(5), reviews), first)
     assert set(moderation.review_sample(tweets, reviews, seed=1).collect()) != set(first)

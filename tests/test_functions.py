@@ -106,7 +106,8 @@ def test_hmac_agrees_with_the_standard_library(spark, secret):
 def test_the_published_fernet_vector(spark):
     cipher, iv = Fernet(spark, VECTOR_KEY), bytes(range(16))
     made = applied(spark, lambda v: cipher.token(cipher.body(v, iv, VECTOR_TIME)), ["hello"])
-    assert made == [VECTOR_TOKEN] == [fernet.encrypt(b"hello", VECTOR_KEY.material, iv, VECTOR_TIME)]
+    assert made == [VECTOR_TOKEN]
+    assert fernet.encrypt(b"hello", VECTOR_KEY.material, iv, VECTOR_TIME) == VECTOR_TOKEN
     assert fernet.decrypt(VECTOR_TOKEN, VECTOR_KEY.material) == "hello"
 
 

@@ -95,13 +95,17 @@ def test_no_replies_give_no_communities(spark, empty_dir):
 
 @pytest.mark.parametrize(
     ("search", "expected"),
-    [(coordination.co_repliers, ("0", "1", 3, 0)), (coordination.similar_accounts, ("0", "1", 3, 1.0))],
+    [
+        (coordination.co_repliers, ("0", "1", 3, 0)),
+        (coordination.similar_accounts, ("0", "1", 3, 1.0)),
+    ],
 )
 def test_a_viral_thread_is_not_paired_up(spark, search, expected):
     """Pairing the 60,000 accounts that reply to it in one second would take 1.8 billion rows."""
+    threads = "array('viral', 'x' || greatest(id, 1), 'y' || greatest(id, 1))"
     tweets = spark.range(60_000).selectExpr(
         "string(id) AS username",
-        "explode(array('viral', 'x' || greatest(id, 1), 'y' || greatest(id, 1))) conversation_id_str",
+        f"explode({threads}) AS conversation_id_str",
         f"TIMESTAMP_NTZ '{START}' AS created_at",
         "'star' AS in_reply_to_screen_name_1",
     )

@@ -68,7 +68,8 @@ def test_detection_writes_all_its_outputs_and_a_second_run_replaces_them(spark,
     activity = published_rows(spark, f"{output}/user_activity")
     assert [row["username"] for row in activity] == ["o'neil", "bea", "dee", "cal"]
     assert list(activity[0]) == schemas.ACTIVITY_REPORT.names
-    assert_rows(Snapshot(spark, f"{output}/snapshot").rejected().select("reason"), [["bad_counter"]])
+    set_aside = Snapshot(spark, f"{output}/snapshot").rejected()
+    assert_rows(set_aside.select("reason"), [["bad_counter"]])
 
     rows = published_rows(spark, f"{output}/encrypted_data")
     protected = {fernet.decrypt(row["id_str"], CURRENT.material): row for row in rows}
@@ -161,7 +162,7 @@ def test_the_three_commands_in_a_row(spark, source, output, tmp_path, monkeypatc
     assert table_sizes(spark, tables) == TABLE_SIZES | {schemas.ENCRYPTED_DATA: 0}
 
 
-def test_the_query_command_publishes_but_never_uses_sample_keys(spark, sample_dir, output, monkeypatch):
+def test_the_query_command_never_uses_sample_keys(spark, sample_dir, output, monkeypatch):
     monkeypatch.delenv("CLAQUE_KEY", raising=False)
     assert cli.main(["query", "protect_tweets", sample_dir]) == cli.BAD_INPUT
     assert cli.main(["query", "hourly_activity", sample_dir, "--publish", output, "--csv"]) == 0

@@ -30,7 +30,8 @@ LABELS_SQL = f"""
     SELECT username, if(early IS NOT NULL, 'train', if(latest IS NULL, 'unlabelled', 'test')),
            coalesce(early, latest)
     FROM accounts LEFT JOIN verdicts USING (username)"""
-ACTUALS_SQL = f"WITH {POSTS} SELECT * REPLACE (ln(1 + greatest(engagement, 0)) AS engagement) FROM posts"
+ACTUALS_SQL = f"""
+    WITH {POSTS} SELECT * REPLACE (ln(1 + greatest(engagement, 0)) AS engagement) FROM posts"""
 POINTS_SQL = f"""
     WITH {ACCOUNTS} SELECT username, ln(1 + greatest(COLUMNS('.*_count'), 0)) FROM accounts"""
 
@@ -41,7 +42,8 @@ def area_under_roc(rows):
 
 
 def scatter(points, labels):
-    return sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+    groups = (points[labels == label] for label in set(labels))
+    return sum(group.var(axis=0).sum() * len(group) for group in groups)
 
 
 def least_scatter(points):
@@ -63,7 +65,8 @@ def test_every_account_gets_its_split_its_label_and_a_chance(spark, data_dir):
 
 
 def test_the_classifier_generalises_and_ignores_later_reviews(spark, sample_dir, tmp_path):
-    tweets, reviews = read_tweets(spark, sample_dir), read_table(spark, sample_dir, "account_reviews")
+    tweets = read_tweets(spark, sample_dir)
+    reviews = read_table(spark, sample_dir, "account_reviews")
     rows = classifier.classify(tweets, reviews, REVIEW_CUTOFF, f"{tmp_path}/all").collect()
     area = area_under_roc([row for row in rows if row.split == "test"])
     reported = json.loads((tmp_path / "all/quality.json").read_text())["test_area_under_roc"]
@@ -79,7 +82,8 @@ def test_the_classifier_generalises_and_ignores_later_reviews(spark, sample_dir,
 
 def test_one_kind_of_verdict_gives_equal_scores(spark, awkward_dir, tmp_path):
     reviews = read_table(spark, awkward_dir, "account_reviews").where("is_buzzer")
-    scored = classifier.classify(read_tweets(spark, awkward_dir), reviews, REVIEW_CUTOFF, str(tmp_path))
+    tweets = read_tweets(spark, awkward_dir)
+    scored = classifier.classify(tweets, reviews, REVIEW_CUTOFF, str(tmp_path))
     assert scored.select("score").distinct().count() == 1
 
 
@@ -146,14 +150,15 @@ def test_a_timer_with_ordinary_engagement_is_the_top_anomaly(spark):
         {
             "username": name,
             "id_str": str(number),
-            "created_at": START + timedelta(minutes=rng.randrange(9_000), seconds=second()),
+            "created_at": START + timedelta(minutes=rng.randrange(9_000), seconds=second),
             "full_text": "x" * rng.randrange(20, 90),
             "retweet_count": rng.randrange(5),
         }
-        for name, second in [("timer", int), *((str(n), lambda: rng.randrange(60)) for n in range(80))]
-        for number in range(25)
+        for name in ["timer", *map(str, range(80))]
+        for number, second in enumerate(rng.choices([0] if name == "timer" else range(60), k=25))
     ]
-    top = anomalies.anomaly_scores(tweet_frame(spark, rows)).orderBy(F.desc("anomaly_score")).first()
+    scores = anomalies.anomaly_scores(tweet_frame(spark, rows))
+    top = scores.orderBy(F.desc("anomaly_score")).first()
     assert (top.username, top.oddest_trait, top.is_buzzer) == ("timer", "second_focus", False)
 
 
@@ -169,7 +174,8 @@ def test_the_subject_that_buzzers_push_comes_first(spark):
     rows = [post(f"amp{n % 3}", pushed, 50) for n in range(300)]
     rows += [post(f"user{n % 50}", everyday if n % 10 else pushed, 1) for n in range(700)]
     first, second = sorted(topics.buzzer_topics(tweet_frame(spark, rows), topics=2).collect())
-    assert (set(first.top_words.split()), set(second.top_words.split())) == (set(pushed), set(everyday))
+    assert set(first.top_words.split()) == set(pushed)
+    assert set(second.top_words.split()) == set(everyday)
     assert_rows([first[2:], second[2:]], [(370, 300, 1.0, 0.1, 10.0), (630, 0, 0.0, 0.9, 0.0)])
 
 

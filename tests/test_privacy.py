@@ -142,3 +142,4 @@ def test_erasure_keeps_every_other_row_as_it_is(spark, awkward_dir, tmp_path):
         kept = [row.values() for row in rows if author(row) not in erased]
         assert 0 < len(kept) < len(rows)
         assert_rows(tables[name].read(), kept)
+        assert tables[name].superseded() == []

@@ -13,7 +13,13 @@ from claque.streaming import queries, sql
 from claque.streaming.alerts import BurstAlerts, FlagAlerts, Watchlist
 from claque.streaming.ingest import ProtectedIngest
 from claque.streaming.reports import ActivityWithoutRepeats, ReportRefresh, WindowTotals
-from tests.support.compare import assert_matches_sql, assert_protects, assert_rows, run_sql, settings
+from tests.support.compare import (
+    assert_matches_sql,
+    assert_protects,
+    assert_rows,
+    run_sql,
+    settings,
+)
 from tests.support.datasets import START, read_rows, write_rows
 from tests.support.faults import stopped_before
 
