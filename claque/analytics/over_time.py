@@ -12,7 +12,7 @@ from claque.functions.times import HOUR, micros
 from claque.operators.accounts import BUZZER_FACTOR
 from claque.operators.columns import named
 from claque.operators.posts import having, row_engagement
-from claque.operators.sequences import with_previous, with_succession
+from claque.operators.sequences import Histories
 from claque.operators.skew import join_lookup
 from claque.plans.workspace import checkpoint
 
@@ -75,15 +75,13 @@ def username_history(tweets: DataFrame) -> DataFrame:
 
     Of several handles at one moment the lowest counts. A handle taken up again is a new version.
     """
-    sightings = (
-        having(tweets, "user_id_str", "username", "created_at")
-        .groupBy("user_id_str", "created_at")
-        .agg(F.min("username").alias("username"))
-    )
-    changes = with_previous(sightings, "user_id_str", "created_at", "username").where(
+    usable = having(tweets, "user_id_str", "username", "created_at")
+    histories = Histories(usable, "user_id_str", "created_at")
+    sightings = usable.groupBy("user_id_str", "created_at").agg(F.min("username").alias("username"))
+    changes = histories.with_previous(sightings, "username").where(
         ~F.col("username").eqNullSafe(F.col("previous.username"))
     )
-    return with_succession(changes, "user_id_str", "created_at").select(
+    return histories.with_succession(changes).select(
         "user_id_str",
         F.col("position").alias("version_no"),
         "username",
@@ -98,7 +96,8 @@ def counter_growth(fetches: DataFrame) -> DataFrame:
         .groupBy("id_str", "fetched_at")
         .agg(F.max(row_engagement()).alias("value"))
     )
-    steps = having(with_previous(readings, "id_str", "fetched_at", "value"), "previous")
+    histories = Histories(fetches, "id_str", "fetched_at")
+    steps = having(histories.with_previous(readings, "value"), "previous")
     change = F.col("value") - F.col("previous.value")
     hours = (micros("fetched_at") - micros("previous.fetched_at")) / HOUR
     return steps.groupBy("id_str").agg(

@@ -10,7 +10,7 @@ from claque.functions.times import MINUTE, SECOND, is_night, micros, time_slice,
 from claque.operators.accounts import BUZZER_FACTOR, above_mean
 from claque.operators.columns import named
 from claque.operators.posts import having, posts, row_engagement, with_hour
-from claque.operators.sequences import with_previous
+from claque.operators.sequences import Histories
 from claque.plans.workspace import checkpoint
 from claque.sources.dataset import small_frame
 
@@ -106,7 +106,8 @@ def cadence(tweets: DataFrame, least_posts: int = 10) -> DataFrame:
     )
     by_length = Window.partitionBy("username").orderBy("gap")
     gaps = (
-        with_previous(moments, "username", "created_at")
+        Histories(tweets, "username", "created_at")
+        .with_previous(moments)
         .select("username", F.inline(gaps_at_moment))
         .where("gap IS NOT NULL AND times > 0")
         .groupBy("username", "gap")

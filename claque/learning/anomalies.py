@@ -24,11 +24,14 @@ def anomaly_scores(tweets: DataFrame) -> DataFrame:
     retweets with few likes. An account with few posts says little, so its traits are first pulled
     towards the mean. High scores without the flag are candidates for new kinds of buzzers.
     """
-    accounts = save(
-        account_features(tweets), size=F.count("*"), **{name: F.avg(name) for name in BEHAVIOUR}
-    )
+    traits = {name: F.col(name) for name in BEHAVIOUR}
+    # Texts that were never collected are a gap in the data, not a way of posting.
+    traits["text_length"] = F.nullifzero("text_length")
+    means = {name: F.avg(trait) for name, trait in traits.items()}
+    accounts = save(account_features(tweets), size=F.count("*"), **means)
     trust = F.col("posts") / (F.col("posts") + _PRIOR_POSTS)
-    offsets = F.array(*(trust * (F.col(n) - (accounts.figures[n] or 0.0)) for n in BEHAVIOUR))
+    centred = (F.zeroifnull(trait - accounts.figures[name]) for name, trait in traits.items())
+    offsets = F.array(*(trust * offset for offset in centred))
     scales, precision = np.zeros(len(BEHAVIOUR)), np.eye(len(BEHAVIOUR))
     if accounts.figures["size"] > 1:
         scales, precision = _spread(accounts.rows.select(array_to_vector(offsets).alias("offsets")))

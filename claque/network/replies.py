@@ -85,7 +85,7 @@ def clustering(tweets: DataFrame) -> DataFrame:
 
 def influence(tweets: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each handle's repliers and its PageRank, with a mean of 1, within a relative tolerance."""
-    ranks = graph.page_rank(checkpoint(reply_edges(tweets).distinct()), damping, tolerance)
+    ranks = graph.page_rank(save(reply_edges(tweets).distinct()).rows, damping, tolerance)
     return ranks.toDF("username", "repliers", "influence")
 
 
@@ -100,7 +100,7 @@ def buzzer_distance(tweets: DataFrame, factor: float = BUZZER_FACTOR) -> DataFra
     """Every account's fewest reply steps to a buzzer and that buzzer; null if none is in reach."""
     accounts = checkpoint(flagged_accounts(tweets, factor))
     buzzers = accounts.where("is_buzzer").select(F.col("username").alias("node"))
-    backwards = checkpoint(reply_edges(tweets).toDF("target", "source").distinct())
+    backwards = save(reply_edges(tweets).toDF("target", "source").distinct()).rows
     reached = graph.distances(backwards, buzzers).toDF("username", "hops", "nearest_buzzer")
     return accounts.select("username").join(reached, "username", "left")
 
@@ -135,4 +135,4 @@ def communities(
 
 
 def _partners(tweets: DataFrame) -> DataFrame:
-    return checkpoint(graph.undirected(reply_edges(tweets)))
+    return save(graph.undirected(reply_edges(tweets))).rows

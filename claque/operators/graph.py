@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claque.operators.columns import evaluate_once, named, stack
 from claque.operators.skew import hot_keys, is_among, join_lookup
+from claque.plans.sizing import shuffles_sized_for
 from claque.plans.workspace import Saved, save
 
 
@@ -130,7 +131,7 @@ def core(links: DataFrame, least_degree: int) -> DataFrame:
         return supported.agg(F.count("*").alias("degree")).where(is_dense)
 
     is_dense = F.col("degree") >= least_degree
-    with Edges(both_ways(links)) as edges:
+    with shuffles_sized_for(links), Edges(both_ways(links)) as edges:
         start, size = degrees(links).where(is_dense), None
         for state in iterate(start, survivors, edges.steps_per_save(3), size=F.count("*")):
             if state.figures["size"] in (size, 0):
@@ -162,7 +163,7 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     def step(state: DataFrame) -> DataFrame:
         return graph.send(state, "left").groupBy("node").agg(*inflows)
 
-    with Edges(join_lookup(edges, shares, "source")) as graph:
+    with shuffles_sized_for(edges), Edges(join_lookup(edges, shares, "source")) as graph:
         start = nodes.select("node", *named(received=F.lit(0.0), wave=F.lit(1.0)))
         states = iterate(start, step, graph.steps_per_save(6), wave=F.zeroifnull(F.max("wave")))
         settled = next(s for s in states if s.figures["wave"] <= tolerance / (1 + tolerance))
@@ -183,7 +184,7 @@ def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
         folders = (layer.folder.path for layer in layers)
         return edges.sparkSession.read.schema(start.schema).parquet(*folders)
 
-    with Edges(edges) as graph:
+    with shuffles_sized_for(edges), Edges(edges) as graph:
         while layers[-1].figures["size"]:
             nearest = named(hops=F.min("hops") + 1, origin=F.min("origin"))
             offered = graph.send(layers[-1].rows).groupBy("node").agg(*nearest)
@@ -230,7 +231,7 @@ def communities(links: DataFrame, most_passes: int, settled_share: float) -> Dat
     own_links = nodes.rows.select(*named(source=F.col("node"), target=F.col("node")))
     receivers = join_lookup(
         stack([both_ways(links), own_links]), nodes.rows.toDF("target", "degree"), "target"
-    )
+    ).withColumn("is_own", F.col("source") == F.col("target"))
     passes = count(1)
 
     def step(members: DataFrame) -> DataFrame:
@@ -250,7 +251,7 @@ def communities(links: DataFrame, most_passes: int, settled_share: float) -> Dat
             *named(community=F.when(sits_out, own).otherwise(best), is_restless=best != own)
         )
 
-    with Edges(receivers.withColumn("is_own", F.col("source") == F.col("target"))) as graph:
+    with shuffles_sized_for(links), Edges(receivers) as graph:
         start = nodes.rows.withColumn("community", F.col("node"))
         restless = F.zeroifnull(F.avg(F.col("is_restless").cast("double")))
         for state in islice(iterate(start, step, 1, restless=restless), most_passes):

@@ -1,58 +1,69 @@
-"""Each key's rows in time order, without gathering a key's whole history in one task.
+"""Each key's rows in time order, without gathering a key's whole history in one task."""
 
-A history is cut into slices of an hour. Windows run inside each slice, and only a slice's first
-and last row take part in the window over the whole key, so that one is bounded by the calendar.
-Rows must be unique per key and time; aggregate them first.
-"""
+import math
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claque.functions.times import HOUR, time_slice
-
-
-def with_previous(rows: DataFrame, key: str, time: str, *carried: str) -> DataFrame:
-    """Add ``previous``: the time and carried columns of the key's row before, or null."""
-    values = F.struct(time, *carried)
-    in_slice, over_edges = _windows(key, time)
-    return (
-        _sliced(rows, key, time)
-        .withColumn("previous", F.lag(values).over(in_slice))
-        .withColumn("previous", F.coalesce("previous", F.lag(values).over(over_edges)))
-        .drop("_slice", "_interior")
-    )
-
-
-def with_succession(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """Add ``position``, which numbers a key's rows from 1, and the next row's ``next_time``."""
-    in_slice, over_edges = _windows(key, time)
-    slice_size = F.when(F.col("next_time").isNull(), F.col("position"))
-    earlier_edges = over_edges.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        _sliced(rows, key, time)
-        .withColumns(
-            {"position": F.row_number().over(in_slice), "next_time": F.lead(time).over(in_slice)}
-        )
-        .withColumns(
-            {
-                "_before": F.coalesce(F.sum(slice_size).over(earlier_edges), F.lit(0)),
-                "next_time": F.coalesce("next_time", F.lead(time).over(over_edges)),
-            }
-        )
-        .withColumn("position", F.col("position") + F.first("_before").over(in_slice))
-        .drop("_slice", "_interior", "_before")
-    )
+from claque.functions.times import micros
+from claque.plans.sizing import shuffle_partitions
+
+_SLICES_PER_PARTITION = 4
+
+
+class Histories:
+    """Window functions over ``key`` in the order of ``time``, for keys of any size.
 
+    Time is cut at quantiles of ``source`` into slices with about equally many rows, so a burst
+    simply gets narrower slices. Windows run inside each key's slices, and only a slice's first and
+    last row take part in the window over the whole key.
 
-def _windows(key: str, time: str) -> tuple[WindowSpec, WindowSpec]:
-    in_slice = Window.partitionBy(key, "_slice").orderBy(time)
-    over_edges = Window.partitionBy(key, "_interior").orderBy(time)
-    return in_slice, over_edges
+    The rows given to the methods derive from ``source`` and must be unique per key and time.
+    """
 
+    def __init__(self, source: DataFrame, key: str, time: str):
+        slices = _SLICES_PER_PARTITION * shuffle_partitions(source.sparkSession)
+        shares = [number / slices for number in range(1, slices)]
+        cuts = source.select(micros(time).alias("at")).approxQuantile("at", shares, 0.25 / slices)
+        splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+        self._slicer = Bucketizer(splits=splits, inputCol="_at", outputCol="_slice")
+        self._time = time
+        self._in_slice = Window.partitionBy(key, "_slice").orderBy(time)
+        self._over_edges = Window.partitionBy(key, "_interior").orderBy(time)
 
-def _sliced(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """Add the slice, and ``_interior``: null on the slice's edges and the slice elsewhere."""
-    in_slice, _ = _windows(key, time)
-    is_interior = F.lag(time).over(in_slice).isNotNull() & F.lead(time).over(in_slice).isNotNull()
-    sliced = rows.withColumn("_slice", time_slice(time, HOUR))
-    return sliced.withColumn("_interior", F.when(is_interior, F.col("_slice")))
+    def with_previous(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """Add ``previous``: the time and carried columns of the key's row before, or null."""
+        before = F.lag(F.struct(self._time, *carried))
+        return (
+            self._sliced(rows)
+            .withColumn("previous", before.over(self._in_slice))
+            .withColumn("previous", F.coalesce("previous", before.over(self._over_edges)))
+            .drop("_slice", "_interior")
+        )
+
+    def with_succession(self, rows: DataFrame) -> DataFrame:
+        """Add ``position``, which numbers a key's rows from 1, and the next row's ``next_time``."""
+        following = F.lead(self._time)
+        slice_size = F.when(F.col("next_time").isNull(), F.col("position"))
+        earlier_edges = self._over_edges.rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            self._sliced(rows)
+            .withColumn("position", F.row_number().over(self._in_slice))
+            .withColumn("next_time", following.over(self._in_slice))
+            .withColumn("_before", F.zeroifnull(F.sum(slice_size).over(earlier_edges)))
+            .withColumn("next_time", F.coalesce("next_time", following.over(self._over_edges)))
+            .withColumn("position", F.col("position") + F.first("_before").over(self._in_slice))
+            .drop("_slice", "_interior", "_before")
+        )
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the slice, and ``_interior``: null on the slice's edges and the slice elsewhere."""
+        before, after = (shift(self._time).over(self._in_slice) for shift in (F.lag, F.lead))
+        is_interior = before.isNotNull() & after.isNotNull()
+        return (
+            self._slicer.transform(rows.withColumn("_at", micros(self._time)))
+            .withColumn("_slice", F.col("_slice").cast("int"))
+            .withColumn("_interior", F.when(is_interior, F.col("_slice")))
+            .drop("_at")
+        )

@@ -1,7 +1,8 @@
-"""Joins that stay balanced when one key holds a large part of the rows."""
+"""Shuffles that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +57,16 @@ def join_lookup(
     is_hot = is_among(key, hot)
     crowded = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
     return rows.where(~is_hot).join(lookup, on, how).unionByName(crowded)
+
+
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """Drop the identical rows within each Arrow batch, ahead of an exact de-duplication.
+
+    A stream's ``dropDuplicates`` has no partial step, and would send every copy to one task.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(fold, rows.schema)

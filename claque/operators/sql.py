@@ -24,7 +24,7 @@ def activity_of(rows: str) -> str:
 
 def is_high(column: str, over: str = "") -> str:
     """Whether a value is above three times the mean of its window."""
-    return f"{column} * count({column}) OVER ({over}) > 3 * sum({column}) OVER ({over})"
+    return f"{column}::HUGEINT * count({column}) OVER ({over}) > 3 * sum({column}) OVER ({over})"
 
 
 def buzzers_of(rows: str) -> str:

@@ -1,7 +1,12 @@
 """Decisions that depend on how large a frame is."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import DataFrame, SparkSession
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LEAST_BYTES_PER_PARTITION = 1024 * 1024
 _LEAST_BYTES_PER_TASK = 128 * 1024
 _AMPLE_BYTES_PER_CORE = 32 * 1024 * 1024
 
@@ -17,6 +22,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return planned_bytes(rows) <= limit
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input over the cores before costly work on each row.
 
@@ -27,3 +37,24 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     size = planned_bytes(rows)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_BYTES_PER_CORE else rows
+
+
+@contextmanager
+def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Lower the session's shuffle partitions during a block if the input is too small for them.
+
+    Spark merges small partitions by itself, except in a stream's state and in joins with a cached,
+    partitioned table. For a large input the setting is left alone.
+    """
+    spark, size = rows.sparkSession, planned_bytes(rows)
+    configured = shuffle_partitions(spark)
+    for_cores = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_PARTITION + 2)
+    enough = max(for_cores, size // _AMPLE_BYTES_PER_CORE)
+    if enough >= configured:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, enough)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)

@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 from claque import schemas
 from claque.functions.csv_fields import INSIDE_QUOTES
 from claque.operators.columns import named
+from claque.operators.ordering import with_running_totals
+from claque.operators.skew import join_lookup
+from claque.plans.workspace import save
+from claque.sources.files import require_paths
 
 _FIELD = rf'(?:"{INSIDE_QUOTES}"|[^",]*+)'
 _LEAVES_QUOTE_OPEN = rf'\A(?:{_FIELD},)*+"{INSIDE_QUOTES}\z'
 _ENDS_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+_NO_PART_OF_A_NAME = r'["\r﻿]'
 _CASES = {"outside": False, "inside": True}
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records at a path: a Parquet table of records if it ends in ``.parquet``, else CSV."""
+    require_paths(spark, path)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.RAW_RECORD).parquet(path)
     return read_csv_records(spark, path)
@@ -29,23 +35,27 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Every non-blank record of some CSV files, unparsed and with its own file's header.
 
-    Lines are joined only if their quote closes properly. A record that was cut short inside
-    quotes therefore stays a bad record of its own and does not swallow those after it.
+    ``record_id`` is the number of the record's first line, counting through the files in name
+    order. Lines are joined only if their quote closes properly, so a record that was cut short
+    inside quotes stays a bad record of its own and does not swallow those after it.
     """
-    lines = _walk_splits(_read_lines(spark, path))
-    placed = lines.join(_split_openings(lines), ["file_name", "split"]).withColumns(
-        {"head": F.coalesce(_actual("head"), "earlier_head"), "is_open": _actual("open")}
+    lines = save(_read_lines(spark, path)).rows
+    numbered = join_lookup(lines, _describe_splits(lines), ["split", "file_name"]).withColumn(
+        "line", F.col("line") + F.col("shift")
     )
-    closes = F.bool_or(~F.col("is_open")).over(Window.partitionBy("head"))
-    texts = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
+    body = numbered.where(F.col("line") > F.col("header_at"))
+    placed = body.join(_lines_of_long_records(body), "line", "left")
+
+    origin = ("file_name", "header_line")
+    texts = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
+    long = placed.where("head IS NOT NULL").groupBy("head", *origin).agg(F.array_join(texts, "\n"))
     return (
-        placed.where(F.col("line") != F.col("header.line"))
-        .withColumn("record_id", F.when(closes, F.col("head")).otherwise(F.col("line")))
-        .withColumn("header_line", F.regexp_replace("header.text", '["\r﻿]', ""))
-        .groupBy("head", "record_id", "file_name", "header_line")
-        .agg(F.regexp_replace(F.array_join(texts, "\n"), r"\r\z", "").alias("csv_record"))
+        placed.where("head IS NULL")
+        .select("line", *origin, "text")
+        .union(long)
+        .toDF(*schemas.RAW_RECORD.names)
+        .withColumn("csv_record", F.rtrim("csv_record", F.lit("\r")))
         .where(F.col("csv_record") != "")
-        .drop("head")
     )
 
 
@@ -63,54 +73,86 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
             split=F.col("_metadata.file_block_start"),
             line=F.monotonically_increasing_id(),
             text=text,
-            can_continue=stays_open | closes,
-            open_outside=opens,
-            open_inside=stays_open | (opens & ~closes),
+            has_quote=has_quote,
+            opens=opens,
+            stays_open=stays_open,
+            closes=closes,
         )
     )
 
 
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """Per split: the ``shift`` that numbers its lines consecutively, and its file's header."""
+    sizes = lines.groupBy("file_name", "split").agg(*named(size=F.count("*"), line=F.min("line")))
+    first_lines = join_lookup(lines.select("line", "text"), sizes, "line")
+    splits = with_running_totals(first_lines, ["file_name", "split"], lines_so_far=F.col("size"))
+    starts_at = F.col("lines_so_far") - F.col("size") + 1
+    in_file = Window.partitionBy("file_name").orderBy("split")
+    return splits.select(
+        "file_name",
+        "split",
+        *named(
+            starts_at=starts_at,
+            shift=starts_at - F.col("line"),
+            header_at=F.first(starts_at).over(in_file),
+            header_line=F.regexp_replace(F.first("text").over(in_file), _NO_PART_OF_A_NAME, ""),
+        ),
+    )
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """Each ``line`` of a record that has several, with the record's first line as ``head``.
+
+    Only lines with a quote can open or close one, and their text is no longer needed.
+    """
+    walked = save(_walk_splits(lines.where("has_quote"))).rows
+    head = F.coalesce(_actual("head"), "earlier_head").alias("head")
+    tails = join_lookup(walked, _split_openings(walked), "starts_at").where(~_actual("open"))
+    spans = tails.select(head, "line").where("head < line")
+    return save(spans.withColumn("line", F.explode(F.sequence("head", "line")))).rows
+
+
 def _walk_splits(lines: DataFrame) -> DataFrame:
     """For both cases: whether a quote is open after each line, and its record's first line."""
-    in_split = Window.partitionBy("file_name", "split").orderBy("line")
-    walked = lines.withColumns(
-        {f"open_{case}": _open_after(in_split, begins) for case, begins in _CASES.items()}
-    )
+    in_split = Window.partitionBy("starts_at").orderBy("line")
+    outside, inside = F.col("opens"), F.expr("stays_open OR (opens AND NOT closes)")
+    states = {case: _open_after(outside, inside, _CASES[case], in_split) for case in _CASES}
 
     def head(case: str) -> Column:
-        continues = F.lag(f"open_{case}", 1, _CASES[case]).over(in_split) & F.col("can_continue")
-        return F.last(F.when(~continues, F.col("line")), ignorenulls=True).over(in_split)
-
-    return walked.withColumns({f"head_{case}": head(case) for case in _CASES})
+        was_open = F.lag(f"open_{case}", 1, _CASES[case]).over(in_split)
+        starts_record = ~(was_open & F.expr("stays_open OR closes"))
+        return F.last(F.when(starts_record, F.col("line")), ignorenulls=True).over(in_split)
+
+    return lines.withColumns({f"open_{case}": state for case, state in states.items()}).select(
+        "header_at",
+        "starts_at",
+        "line",
+        *(f"open_{case}" for case in _CASES),
+        *(head(case).alias(f"head_{case}") for case in _CASES),
+    )
 
 
-def _split_openings(lines: DataFrame) -> DataFrame:
-    """Per split: its file's header, whether it begins inside quotes, and the record before."""
+def _split_openings(walked: DataFrame) -> DataFrame:
+    """Per split: whether it begins inside quotes, and the first line of the record before it."""
     outcomes = [f"{kind}_{case}" for kind in ("open", "head") for case in _CASES]
-    splits = lines.groupBy("file_name", "split").agg(
-        F.min_by(F.struct("line", "text"), "line").alias("header"),
-        *(F.max_by(name, "line").alias(name) for name in outcomes),
-    )
-    in_file = Window.partitionBy("file_name").orderBy("split")
+    in_file = Window.partitionBy("header_at").orderBy("starts_at")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    return splits.withColumn(
-        "begins_inside", F.lag(_open_after(in_file, False), 1, False).over(in_file)
-    ).select(
-        "file_name",
-        "split",
-        "begins_inside",
-        F.first("header").over(in_file).alias("header"),
-        F.last(_actual("head"), ignorenulls=True).over(earlier).alias("earlier_head"),
+    ends_inside = _open_after(F.col("open_outside"), F.col("open_inside"), False, in_file)
+    return (
+        walked.groupBy("header_at", "starts_at")
+        .agg(*(F.max_by(name, "line").alias(name) for name in outcomes))
+        .withColumn("begins_inside", F.lag(ends_inside, 1, False).over(in_file))
+        .withColumn("earlier_head", F.last(_actual("head"), ignorenulls=True).over(earlier))
+        .select("starts_at", "begins_inside", "earlier_head")
     )
 
 
-def _open_after(order: WindowSpec, begins_inside: bool) -> Column:
-    """Chain ``open_outside`` and ``open_inside`` along a window.
+def _open_after(outside: Column, inside: Column, begins_inside: bool, order: WindowSpec) -> Column:
+    """Whether a quote is open after each row, given the row's outcome from either state.
 
     A row fixes the state, keeps it or flips it. So the state after a row is the one fixed last,
     flipped as often as rows have done since.
     """
-    outside, inside = F.col("open_outside"), F.col("open_inside")
     flipped = F.count_if(outside & ~inside).over(order) % 2 == 1
     fixed = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(order)
     return F.coalesce(fixed, F.lit(begins_inside)) != flipped

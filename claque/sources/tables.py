@@ -12,6 +12,7 @@ file then names the folders that make up the table::
 Folders from earlier jobs are never deleted; ``superseded`` lists those that can be expired.
 """
 
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -125,6 +126,12 @@ class Table:
         kept = [folder for folder in self._head.folders if _partition_of(folder) not in partitions]
         self._change(rows, receipt, kept)
 
+    def compact(self, most_folders: int = 50) -> None:
+        """Rewrite the partitions that appends have scattered over too many folders."""
+        folders = Counter(map(_partition_of, self._head.folders))
+        if scattered := [name for name, count in folders.items() if count > most_folders]:
+            self.replace_partitions(self.read(scattered), scattered)
+
     def remove_own_superseded(self) -> None:
         """Delete the superseded folders that this very object wrote, without further delay."""
         self._remove_own_except(_writes_in(self._head))

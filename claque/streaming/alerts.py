@@ -10,7 +10,7 @@ from claque.maintenance.upserts import upsert
 from claque.operators.accounts import BUZZER_FACTOR
 from claque.operators.columns import named
 from claque.operators.posts import POST_KEY, having, row_engagement
-from claque.operators.skew import join_lookup
+from claque.operators.skew import fold_copies, join_lookup
 from claque.plans.workspace import save
 from claque.sources.tables import Receipt, Table
 from claque.streaming.runtime import StreamJob, each_batch
@@ -71,8 +71,7 @@ class BurstAlerts(StreamJob):
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         bursts = (
-            having(stream, *POST_KEY)
-            .select(*POST_KEY)
+            fold_copies(having(stream, *POST_KEY).select(*POST_KEY))
             .dropDuplicates()
             .groupBy("username", self._window.start.alias("window_start"))
             .agg(F.count("*").alias("posts"))

@@ -15,6 +15,7 @@ from claque.maintenance.upserts import tweet_table
 from claque.operators.accounts import BUZZER_FACTOR, TOTALS, account_totals, with_engagement
 from claque.operators.columns import named
 from claque.operators.posts import having, row_engagement
+from claque.plans.sizing import fits_broadcast
 from claque.plans.workspace import cached
 from claque.sources.tables import Receipt, Table
 from claque.streaming.runtime import StreamJob, each_batch
@@ -44,8 +45,8 @@ class ReportRefresh(StreamJob):
 class ActivityWithoutRepeats(StreamJob):
     """Account totals in which a tweet's latest fetch replaces its earlier ones.
 
-    Each tweet's counting fetch lives in a table rather than in executor memory. A batch reads only
-    the ID ranges it touches, and the totals change by the difference it makes.
+    Fetches that counted are kept in a table. A batch looks its tweets up in the ID ranges that it
+    touches, appends the fetches that beat the stored ones, and moves the totals by the difference.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -70,24 +71,27 @@ class ActivityWithoutRepeats(StreamJob):
         return self._totals.activity()
 
     def _apply(self, fetches: DataFrame, receipt: Receipt) -> None:
+        tweet = ["username", "id_str"]
         self._readings.create(fetches.schema)
-        touched = self._readings.partitions_of(fetches)
-        compared = (
-            self._readings.read(touched)
-            .withColumn("earlier", F.col("reading"))
+        stored = self._readings.read(self._readings.partitions_of(fetches))
+        if fits_broadcast(fetched := fetches.select(*tweet)):
+            stored = stored.join(F.broadcast(fetched), tweet, "left_semi")
+        improved = (
+            stored.withColumn("earlier", F.col("reading"))
             .unionByName(fetches, allowMissingColumns=True)
-            .groupBy("username", "id_str")
+            .groupBy(*tweet)
             .agg(*named(reading=F.max("reading"), earlier=F.max("earlier")))
+            .where("reading IS DISTINCT FROM earlier")
         )
         changes = [
             (F.col("reading")[name] - F.zeroifnull(F.col("earlier")[name])).alias(name)
             for name in TOTALS
         ]
         # Totals go first: until the readings are committed, a retry finds the same differences.
-        with cached(compared) as tweets:
-            self._totals.add(tweets.select("username", *changes), receipt)
-            current = self._readings.clustered(tweets.drop("earlier"))
-            self._readings.replace_partitions(current, touched, receipt)
+        with cached(improved):
+            self._totals.add(improved.select("username", *changes), receipt)
+            self._readings.append(self._readings.clustered(improved.drop("earlier")), receipt)
+        self._readings.compact()
 
 
 class WindowTotals(StreamJob):

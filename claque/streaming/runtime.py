@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claque import schemas
-from claque.plans.sizing import use_all_cores
+from claque.plans.sizing import shuffles_sized_for, use_all_cores
 from claque.plans.workspace import cached
 from claque.sources import files
 from claque.sources.tables import Receipt
@@ -94,6 +94,7 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = 3
     progress = (arrival - first) / (last - first) if first != last else F.lit(0)
     delivery = F.least(F.floor(progress * deliveries), F.lit(deliveries - 1)).cast("string")
     with (
+        shuffles_sized_for(rows),
         files.OwnFolder(spark, job.folder, "staged") as staged,
         files.OwnFolder(spark, job.folder, "landing") as landing,
     ):

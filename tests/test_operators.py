@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from claque.operators import ordering, sequences
-from claque.operators.skew import hot_keys, join_lookup
+from claque.operators import ordering
+from claque.operators.sequences import Histories
+from claque.operators.skew import fold_copies, hot_keys, join_lookup
 from claque.sources.dataset import small_frame
 from tests.support.compare import AS_IF_LARGE, assert_rows, settings
 from tests.support.datasets import START
@@ -52,6 +53,12 @@ def test_lookup_join_equals_a_plain_join_but_stays_balanced(spark, skewed, how):
     assert largest_partition(joined) < 200 < 1_000 <= largest_partition(plain)
 
 
+def test_folding_thins_out_copies_and_loses_no_row(skewed):
+    keys = [row.key for row in fold_copies(skewed.select("key")).collect()]
+    assert set(keys) == {row.key for row in skewed.collect()}
+    assert keys.count(0) == keys.count(None) == 12
+
+
 def test_row_numbers_follow_the_order_across_partitions(skewed):
     numbered = ordering.with_row_numbers(skewed, [F.desc("key"), "id"], "row")
     expected = skewed.orderBy(F.desc("key"), "id").collect()
@@ -67,10 +74,19 @@ def test_running_totals_carry_across_partitions(spark):
 def test_previous_rows_are_found_across_slices(histories):
     whole = Window.partitionBy("key").orderBy("time")
     expected = histories.withColumn("previous", F.lag(F.struct("time", "value")).over(whole))
-    assert_rows(sequences.with_previous(histories, "key", "time", "value"), expected.collect())
+    found = Histories(histories, "key", "time").with_previous(histories, "value")
+    assert_rows(found, expected.collect())
 
 
 def test_positions_and_next_times_are_found_across_slices(histories):
     whole = Window.partitionBy("key").orderBy("time")
     expected = histories.select("*", F.row_number().over(whole), F.lead("time").over(whole))
-    assert_rows(sequences.with_succession(histories, "key", "time"), expected.collect())
+    assert_rows(Histories(histories, "key", "time").with_succession(histories), expected.collect())
+
+
+def test_one_key_in_one_second_is_still_spread_over_the_tasks(spark):
+    time = f"TIMESTAMP_NTZ '{START}' + id * INTERVAL 1 MICROSECOND AS time"
+    burst = spark.range(6_000).selectExpr("'relay' AS key", time)
+    linked = Histories(burst, "key", "time").with_previous(burst).where("previous IS NOT NULL")
+    assert linked.count() == 5_999
+    assert largest_partition(linked) < 1_500

@@ -71,6 +71,16 @@ def test_only_the_named_partitions_are_replaced(spark, tmp_path):
     assert (ids(table), ids(table, ["1"]), table.folders(["0"])) == ([0, 3, 7], [7], untouched)
 
 
+@pytest.mark.parametrize(("partitioned", "folders"), [(True, 2), (False, 1)])
+def test_compaction_keeps_rows_and_receipts(spark, tmp_path, partitioned, folders):
+    table = Table(spark, str(tmp_path), partition=F.col("id") % 2 if partitioned else None)
+    for number in (0, 1, 2, 4):
+        table.append(spark.range(number, number + 1), Receipt("stream", number))
+    table.compact(most_folders=2)
+    assert (ids(table), len(table.folders())) == ([0, 1, 2, 4], folders)
+    assert table.has(Receipt("stream", 4))
+
+
 def test_a_writer_clears_up_its_own_folders_and_no_others(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     earlier = Table(spark, str(tmp_path))
