@@ -20,7 +20,7 @@ from claque.operators.accounts import BUZZER_FACTOR
 from claque.plans.session import open_session
 from claque.sources.database import Database
 from claque.sources.tables import CsvTable, Table
-from claque.sources.warehouse import ParquetWarehouse, Warehouse
+from claque.sources.warehouse import CatalogWarehouse, ParquetWarehouse, Warehouse
 from claque.streaming.alerts import BurstAlerts, FlagAlerts, Watchlist
 from claque.streaming.ingest import ProtectedIngest
 from claque.streaming.reports import ActivityWithoutRepeats, ReportRefresh, WindowTotals
@@ -129,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "source": {"help": "a CSV file or folder, or a .parquet table of raw records"},
         "output": {"help": "the job's output folder"},
-        "warehouse": {"help": "a folder, or a JDBC URL"},
+        "warehouse": {"help": "a folder, a JDBC URL, or catalog:NAMESPACE"},
         "buzzers": {"help": "the buzzer report"},
         "activity": {"help": "the activity report"},
         "output_file": {"help": "the CSV file to publish"},
@@ -185,6 +185,8 @@ def _key(name: str) -> FernetKey:
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    if options.warehouse.startswith("catalog:"):
+        return CatalogWarehouse(spark, options.warehouse.removeprefix("catalog:"))
     if not options.warehouse.startswith("jdbc:"):
         return ParquetWarehouse(spark, options.warehouse)
     variables = {"user": "CLAQUE_DB_USER", "password": "CLAQUE_DB_PASSWORD"}

@@ -61,6 +61,7 @@ def rotate(archive: DataFrame, keys: Sequence[Key], next_key: Key) -> DataFrame:
 
     Values that do not open stay as they are, in case their key turns up again.
     """
+    archive = archive.drop("rotated_tokens")
     rows, opened = open_columns(archive, schemas.ID_COLUMNS, keys)
     plaintexts = {f"{name}_fresh": token.plaintext for name, token in opened.items()}
     return (
@@ -89,7 +90,8 @@ def add_unseen(archive: Table, tweets: DataFrame, keys: Sequence[Key], run_at: d
     unseen = protect(latest.join(known, "id_str", "left_anti"), keys[0]).withColumns(
         {"created_at": F.col("created_at").cast("string"), "run_at": time_literal(run_at)}
     )
-    archive.append(unseen.select(*stored.columns))
+    in_stored_layout = stored.limit(0).unionByName(unseen, allowMissingColumns=True)
+    archive.append(in_stored_layout.select(*stored.columns))
 
 
 def count_copies(archive: DataFrame, keys: Sequence[Key], run_at: datetime) -> DataFrame:

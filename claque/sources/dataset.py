@@ -18,7 +18,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table with its declared schema."""
-    return spark.read.schema(schemas.DATASET[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    require_paths(spark, path)
+    return spark.read.schema(schemas.DATASET[name]).parquet(path)
 
 
 def read_tweets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require_paths(spark: SparkSession, *paths: str) -> None:
-    """Raise ``FileNotFoundError`` naming the first path that does not exist."""
+    """Raise ``FileNotFoundError`` naming the first path, or pattern, that matches nothing."""
     for path in paths:
-        if not exists(spark, path):
+        system, location = _locate(spark, path)
+        if not system.globStatus(location):
             raise FileNotFoundError(f"Missing input: {path}")
 
 

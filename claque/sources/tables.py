@@ -12,6 +12,7 @@ file then names the folders that make up the table::
 Folders from earlier jobs are never deleted; ``superseded`` lists those that can be expired.
 """
 
+import re
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
@@ -25,6 +26,7 @@ from claque.sources.csv import csv_writer, own_csv_reader
 from claque.sources.dataset import empty_frame
 
 _PARTITION = "filed_under"
+_WRITE_NAME = re.compile(r"(?P<version>\d{8})-[0-9a-f]{32}")
 
 
 class Receipt(NamedTuple):
@@ -80,12 +82,14 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The folders that were replaced or never committed, and hold no current row."""
-        current = _writes_in(self._head)
-        return [
-            f"{self.path}/{name}"
-            for name in files.list_names(self.spark, self.path)
-            if name not in current and 0 < _version_of(name) <= self._head.version
-        ]
+        in_use, found = _writes_in(self._head), []
+        for name in files.list_names(self.spark, self.path):
+            write = _WRITE_NAME.fullmatch(name)
+            if write and int(write["version"]) <= self._head.version:
+                is_partly_current = name in in_use and name not in self._head.folders
+                found += self._partition_folders(name) if is_partly_current else [name]
+        current = set(self._head.folders)
+        return [f"{self.path}/{folder}" for folder in found if folder not in current]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong to."""
@@ -101,10 +105,9 @@ class Table:
         """The current rows. The result stays readable through one further change."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        schema = T.StructType.fromJson(self._head.schema)
         if folders := self.folders(partitions):
-            return self._reader().schema(schema).load(folders)
-        return empty_frame(self.spark, schema)
+            return self._reader().schema(self._schema()).load(folders)
+        return empty_frame(self.spark, self._schema())
 
     def create(self, schema: T.StructType) -> None:
         """Make an empty table unless one exists."""
@@ -117,12 +120,14 @@ class Table:
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Add rows."""
+        self._require_same_columns(rows)
         self._change(rows, receipt, kept=self._head.folders)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], receipt: Receipt | None = None
     ) -> None:
         """Put these rows in the place of the given partitions; other files stay as they are."""
+        self._require_same_columns(rows)
         kept = [folder for folder in self._head.folders if _partition_of(folder) not in partitions]
         self._change(rows, receipt, kept)
 
@@ -145,8 +150,8 @@ class Table:
     def _change(self, rows: DataFrame, receipt: Receipt | None, kept: list[str]) -> None:
         if receipt and self.has(receipt):
             return
-        if kept:
-            self._require_same_columns(rows.schema)
+        if self.partition is None and any(map(_partition_of, self._head.folders)):
+            raise ValueError(f"{self.path} is partitioned; open it with its partition to change it")
         previous = self._head
         self._commit(rows.schema, kept + self._write(rows), receipt)
         # A stream replaces its tables again and again, so it clears up after itself.
@@ -157,10 +162,17 @@ class Table:
             folder.remove()
             self._written.remove(folder)
 
-    def _require_same_columns(self, schema: T.StructType) -> None:
-        stored = T.StructType.fromJson(self._head.schema).simpleString()
-        if schema.simpleString() != stored:
-            raise ValueError(f"{self.path} holds {stored}, not {schema.simpleString()}")
+    def _require_same_columns(self, rows: DataFrame) -> None:
+        offered = rows.schema.simpleString()
+        stored = self._schema().simpleString() if self.exists() else offered
+        if offered != stored:
+            raise ValueError(f"{self.path} holds {stored}, not {offered}")
+
+    def _schema(self) -> T.StructType:
+        return T.StructType.fromJson(self._head.schema)
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in files.list_names(self.spark, f"{self.path}/{write}")]
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = files.OwnFolder(self.spark, self.path, f"{self._head.version + 1:08d}")
@@ -175,9 +187,7 @@ class Table:
             folder.remove()
             raise
         self._written.append(folder)
-        if self.partition is None:
-            return [folder.name]
-        return [f"{folder.name}/{name}" for name in files.list_names(self.spark, folder.path)]
+        return [folder.name] if self.partition is None else self._partition_folders(folder.name)
 
     def _commit(self, schema: T.StructType, folders: list[str], receipt: Receipt | None) -> None:
         receipts = self._head.receipts | dict([receipt] if receipt else [])
@@ -207,10 +217,5 @@ def _partition_of(folder: str) -> str:
     return folder.partition("=")[2]
 
 
-def _version_of(name: str) -> int:
-    number = name.partition("-")[0]
-    return int(number) if number.isdecimal() else 0
-
-
 def _writes_in(commit: _Commit) -> set[str]:
     return {folder.partition("/")[0] for folder in commit.folders}

@@ -11,7 +11,7 @@ from claque.sources.dataset import read_table, read_tweets
 from claque.sources.tables import Table
 from tests.support import fernet
 from tests.support.compare import AS_IF_LARGE, assert_protects, assert_rows, settings
-from tests.support.datasets import START, read_rows
+from tests.support.datasets import START, read_rows, tweet_frame
 from tests.support.faults import stopped_before
 
 KEYS = [CURRENT, OLD]
@@ -89,6 +89,15 @@ def test_rotation(spark, data_dir):
     assert len(fresh) == sum(row["rotated_tokens"] for row in rotated)
 
 
+def test_a_rotated_archive_can_be_extended_and_rotated_again(spark, awkward_dir, tmp_path):
+    table = stored_copy(spark, awkward_dir, "encrypted_tweets", tmp_path)
+    ids = [row.id_str for row in archive.archived_ids(table.read(), KEYS).collect()]
+    table.replace(archive.rotate(table.read(), KEYS, NEXT))
+    archive.add_unseen(table, tweet_frame(spark, [{"id_str": "new"}]), [NEXT], START)
+    table.replace(archive.rotate(table.read(), [NEXT], OLD))
+    assert_rows(archive.archived_ids(table.read(), [OLD]).select("id_str"), zip([*ids, "new"]))
+
+
 def test_the_merge_counts_copies(spark, data_dir):
     copies = Counter(plain_id(row["id_str"]) for row in read_rows(data_dir, "encrypted_tweets"))
     unseen = {row["id_str"] for row in read_rows(data_dir, "tweets")} - set(copies)

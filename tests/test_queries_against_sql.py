@@ -1,5 +1,6 @@
 """Every query that has a SQL definition returns exactly what DuckDB makes of it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -15,23 +16,31 @@ DEFINITIONS = {
     for name in queries_of(package)
     if (sql := getattr(import_module(f"claque.{package}.sql"), f"{name.upper()}_SQL", None))
 }
+SETTINGS = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
+CASES = [(name, dataset) for dataset in SETTINGS for name in DEFINITIONS]
+CASES.remove(("csv_inferred_scan", "empty_dir"))
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_sample(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, DEFINITIONS[name])
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running side by side, each in a session of its own."""
+    folders = {dataset: request.getfixturevalue(dataset) for dataset in SETTINGS}
 
+    def compare(name, dataset):
+        session, data_dir = spark.newSession(), folders[dataset]
+        with settings(session, SETTINGS[dataset]):
+            assert_matches_sql(QUERIES[name](session, data_dir), data_dir, DEFINITIONS[name])
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_rows_with_the_plans_of_large_data(spark, awkward_dir, name):
-    with settings(spark, AS_IF_LARGE):
-        result = QUERIES[name](spark, awkward_dir)
-        assert_matches_sql(result, awkward_dir, DEFINITIONS[name])
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    selected = [test.callspec.params["case"] for test in tests]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in DEFINITIONS if name != "csv_inferred_scan"])
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, DEFINITIONS[name])
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_definition(comparisons, case):
+    comparisons[case].result()
 
 
 def test_without_rows_every_inferred_type_is_text(spark, empty_dir):

@@ -66,9 +66,12 @@ def test_rows_of_another_layout_are_not_appended(spark, tmp_path):
 def test_only_the_named_partitions_are_replaced(spark, tmp_path):
     table = Table(spark, str(tmp_path), partition=F.col("id") % 3)
     table.replace(spark.range(6))
-    untouched = table.folders(["0"])
+    untouched, replaced = table.folders(["0"]), table.folders(["1", "2"])
     table.replace_partitions(spark.range(7, 8), ["1", "2"])
     assert (ids(table), ids(table, ["1"]), table.folders(["0"])) == ([0, 3, 7], [7], untouched)
+    assert table.superseded() == replaced
+    with pytest.raises(ValueError, match="is partitioned"):
+        Table(spark, str(tmp_path)).replace(spark.range(1))
 
 
 @pytest.mark.parametrize(("partitioned", "folders"), [(True, 2), (False, 1)])
@@ -82,7 +85,7 @@ def test_compaction_keeps_rows_and_receipts(spark, tmp_path, partitioned, folder
 
 
 def test_a_writer_clears_up_its_own_folders_and_no_others(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
+    (tmp_path / "1-notes.txt").write_text("keep")
     earlier = Table(spark, str(tmp_path))
     earlier.replace(spark.range(1))
     table, written = Table(spark, str(tmp_path)), []
@@ -91,7 +94,7 @@ def test_a_writer_clears_up_its_own_folders_and_no_others(spark, tmp_path):
         written += table.folders()
     assert [Path(folder).exists() for folder in written] == [False, False, True, True]
     assert table.superseded() == [*earlier.folders(), written[2]]
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / "1-notes.txt").exists()
 
 
 def test_a_run_resumes_only_if_it_is_unfinished_and_has_the_same_parameters(spark, tmp_path):
