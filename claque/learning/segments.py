@@ -1,62 +1,96 @@
-"""Group accounts by how much they post and how much they draw."""
+"""Group accounts by how much they post and how much they draw.
 
+Most accounts are small and share their point with many others, so k-means runs on the different
+points, weighted. MLlib ignores weights when it picks starting centres, which with only a few
+segments can end far from the optimum. It therefore finds many fine clusters, and those few dozen
+means are then merged into the segments.
+"""
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claque.learning.features import log_count
 from claque.operators.accounts import TOTALS, account_totals
-from claque.plans.parallel import side_by_side
-from claque.plans.workspace import cached, checkpoint
+from claque.plans.workspace import checkpoint
 from claque.sources.dataset import small_frame
 from claque.sources.tables import Table
 
 AXES = ("log_tweets", "log_retweets", "log_replies")
 
-Point = list[float]
+_CLUSTERS_PER_SEGMENT = 16
+_MERGE_ATTEMPTS = 100
+_STEPS = 10
 
 
 def segment_accounts(
-    tweets: DataFrame, centres_table: Table, segments: int = 5, restarts: int = 6
+    tweets: DataFrame, centres_table: Table, segments: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Each account's point and its k-means ``segment``, numbered by rising mean retweets.
+    """Each account's point and its ``segment``, numbered from 1 by rising mean retweets.
 
-    The segments' mean points and sizes replace ``centres_table``. Most accounts are small and
-    share their point with many others, so k-means runs on the different points, weighted.
+    The segments' mean points and sizes replace ``centres_table``.
     """
-    spark = tweets.sparkSession
     axes = (log_count(F.col(name)).alias(axis) for name, axis in zip(TOTALS, AXES, strict=True))
     accounts = checkpoint(account_totals(tweets).select("username", *axes))
-    with cached(checkpoint(accounts.groupBy(*AXES).count())) as points:
-        group = _nearest(_find_centres(points, segments, restarts))
-        size = F.sum("count")
-        means = ((F.sum(F.col(axis) * F.col("count")) / size).alias(axis) for axis in AXES)
-        groups = points.groupBy(group.alias("group")).agg(*means, size).collect()
+    points = checkpoint(accounts.groupBy(*AXES).count())
+    clusters = _fine_clusters(points, segments * _CLUSTERS_PER_SEGMENT, seed)
+    group = _nearest(_merge(clusters, segments, seed))
 
-    groups.sort(key=lambda row: (row.log_retweets, row.log_replies, row.log_tweets))
+    groups = sorted(_means(points, group), key=lambda row: (row.log_retweets, row))
     numbers = {row.group: number for number, row in enumerate(groups, 1)}
     columns = f"segment int, {', '.join(f'{axis} double' for axis in AXES)}, accounts bigint"
-    centres_table.replace(small_frame(spark, [(numbers[r.group], *r[1:]) for r in groups], columns))
+    centres = [(numbers[row.group], *row[1:]) for row in groups]
+    centres_table.replace(small_frame(tweets.sparkSession, centres, columns))
     by_group = F.lit([numbers.get(index) for index in range(segments)]).cast("array<int>")
     return accounts.withColumn("segment", F.get(by_group, group))
 
 
-def _find_centres(points: DataFrame, segments: int, restarts: int) -> list[Point]:
-    """The centres of the best of several k-means runs; with few points, the points themselves."""
-    few = points.select(*AXES).take(segments + 1)
-    if len(few) <= segments:
-        return [list(point) for point in few]
+def _means(points: DataFrame, group: Column) -> list[Row]:
+    """For each of a few groups: its number, its mean point and its accounts."""
+    size = F.sum("count")
+    means = ((F.sum(F.col(axis) * F.col("count")) / size).alias(axis) for axis in AXES)
+    return points.groupBy(group.alias("group")).agg(*means, size).collect()
+
+
+def _fine_clusters(points: DataFrame, most: int, seed: int) -> list[tuple]:
+    """At most this many points, each followed by its weight, that stand for all points."""
+    few = points.take(most + 1)
+    if len(few) <= most:
+        return sorted(few)
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
+    model = KMeans(k=most, weightCol="count", maxIter=_STEPS, seed=seed).fit(vectors)
+    return sorted(row[1:] for row in _means(model.transform(vectors), F.col("prediction")))
+
+
+def _merge(clusters: list[tuple], count: int, seed: int) -> list[list[float]]:
+    """The centres of the best of many weighted k-means runs on the fine clusters."""
+    if len(clusters) <= count:
+        return [list(cluster[:-1]) for cluster in clusters]
+    table, rng = np.array(clusters), np.random.default_rng(seed)
+    return min(_k_means(table[:, :-1], table[:, -1], count, rng) for _ in range(_MERGE_ATTEMPTS))[1]
+
+
+def _k_means(
+    points: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator
+) -> tuple[float, list[list[float]]]:
+    """The cost and the centres of one run, seeded by weight times squared distance."""
 
-    def attempt(seed: int) -> tuple[float, list[Point]]:
-        model = KMeans(k=segments, weightCol="count", seed=seed, tol=0.02).fit(vectors)
-        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+    def squares() -> np.ndarray:
+        return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
 
-    return min(side_by_side(points.sparkSession, attempt, range(restarts)))[1]
+    centres = []
+    while len(centres) < count:
+        odds = weights * (squares().min(axis=1) if centres else 1)
+        centres.append(rng.choice(points, p=odds / odds.sum()))
+    for _ in range(_STEPS):
+        nearest = squares().argmin(axis=1)
+        centres = [np.average(points, 0, weights * (nearest == n)) for n in np.unique(nearest)]
+    return weights @ squares().min(axis=1), np.array(centres).tolist()
 
 
-def _nearest(centres: list[Point]) -> Column:
+def _nearest(centres: list[list[float]]) -> Column:
     """The position, from 0, of the centre closest to a row's point."""
     squares = (sum((F.col(a) - at) ** 2 for a, at in zip(AXES, c, strict=True)) for c in centres)
     distances = F.array(*squares).cast("array<double>")

@@ -130,6 +130,13 @@ def test_segments_are_ordered_saved_and_nearly_optimal(spark, request, tmp_path,
     assert scatter(points, labels) <= 1.25 * least_scatter(points)
 
 
+def test_crowded_points_get_centres_before_lone_outliers_do(spark, tmp_path):
+    retweets = [*[0] * 300, *[1] * 300, *[3] * 300, *(10**power for power in (3, 4, 7, 8))]
+    accounts = ({"username": str(name), "retweet_count": n} for name, n in enumerate(retweets))
+    result = segments.segment_accounts(tweet_frame(spark, accounts), Table(spark, str(tmp_path)))
+    assert_rows(result.groupBy("segment").count(), enumerate([300, 300, 300, 2, 2], 1))
+
+
 def test_few_points_are_a_segment_each(spark, tmp_path):
     retweets = {"a": 50, "b": 0, "c": -3, "d": 7}
     tweets = tweet_frame(spark, ({"username": u, "retweet_count": n} for u, n in retweets.items()))
