@@ -14,10 +14,9 @@ from claque.operators.accounts import find_buzzers, join_activity, user_activity
 from claque.plans.sizing import use_all_cores
 from claque.plans.workspace import checkpoint, new_folder, save
 from claque.privacy import sample_keys
-from claque.sources.csv import csv_writer, read_csv, read_csv_inferred, write_single_csv
+from claque.sources.csv import read_csv, write_single_csv
 from claque.sources.database import Database
 from claque.sources.dataset import read_table, read_tweets, table_path
-from claque.sources.exports import read_records
 from claque.sources.tables import CsvTable
 from claque.sources.warehouse import ParquetWarehouse, Warehouse
 
@@ -39,15 +38,6 @@ def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.tweets().select("record_id", *schemas.TWEET.names, "image_url")
 
 
-def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the tweets as CSV files and ingest those, as a detection on real exports does."""
-    export = new_folder(spark, "export")
-    csv_writer(use_all_cores(read_tweets(spark, data_dir).drop("fetched_at"))).save(export)
-    snapshot = Snapshot(spark, new_folder(spark, "snapshot"))
-    snapshot.ingest(read_records(spark, export))
-    return snapshot.tweets().drop("record_id")
-
-
 def user_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every account's totals, most engagement first, and return them with their place."""
     reports = Reports(spark, new_folder(spark, "reports"))
@@ -143,13 +133,6 @@ def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, export.folders(), schemas.FETCHED_TWEET)
 
 
-def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the activity report and read it as a consumer without the schema would."""
-    export = CsvTable(spark, new_folder(spark, "export"))
-    export.replace(user_activity(read_tweets(spark, data_dir)))
-    return read_csv_inferred(spark, export.folders())
-
-
 def single_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the buzzer report as one named file in username order, and read that file."""
     path = f"{new_folder(spark, 'export')}/potential_buzzers.csv"

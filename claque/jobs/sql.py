@@ -92,8 +92,6 @@ INGEST_SNAPSHOT_SQL = f"WITH {RECORDS} SELECT * FROM readable"
 
 DETECT_BUZZERS_JOB_SQL = f"WITH {RECORDS} {buzzers_of('readable')}"
 
-CSV_INFERRED_SCAN_SQL = activity_of("tweets")
-
 USER_ACTIVITY_REPORT_SQL = f"""
     SELECT *, row_number() OVER (ORDER BY engagement DESC, tweet_count DESC, username) AS report_row
     FROM ({activity_of("tweets")})"""
@@ -138,5 +136,3 @@ _TEXTS_WITHOUT_MARKERS = ", ".join(
 )
 
 CSV_EXPORT_ROUNDTRIP_SQL = f"SELECT * REPLACE ({_TEXTS_WITHOUT_MARKERS}) FROM tweets"
-
-INGEST_CSV_FILES_SQL = f"SELECT * EXCLUDE (fetched_at) FROM ({CSV_EXPORT_ROUNDTRIP_SQL})"

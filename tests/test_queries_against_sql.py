@@ -18,7 +18,6 @@ DEFINITIONS = {
 }
 SETTINGS = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 CASES = [(name, dataset) for dataset in SETTINGS for name in DEFINITIONS]
-CASES.remove(("csv_inferred_scan", "empty_dir"))
 
 
 @pytest.fixture(scope="module")
@@ -43,12 +42,6 @@ def test_query_matches_its_definition(comparisons, case):
     comparisons[case].result()
 
 
-def test_without_rows_every_inferred_type_is_text(spark, empty_dir):
-    result = QUERIES["csv_inferred_scan"](spark, empty_dir)
-    assert result.isEmpty()
-    assert [kind for _, kind in result.dtypes] == ["string"] * 6
-
-
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_the_awkward_rows_give_every_query_something_to_find(awkward_dir, name):
     assert run_sql(awkward_dir, DEFINITIONS[name]).fetchall()
