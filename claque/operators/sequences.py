@@ -10,6 +10,7 @@ from claque.functions.times import micros
 from claque.plans.sizing import shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
+_MOST_SLICES = 20_000
 
 
 class Histories:
@@ -23,7 +24,7 @@ class Histories:
     """
 
     def __init__(self, source: DataFrame, key: str, time: str):
-        slices = _SLICES_PER_PARTITION * shuffle_partitions(source.sparkSession)
+        slices = min(_SLICES_PER_PARTITION * shuffle_partitions(source.sparkSession), _MOST_SLICES)
         shares = [number / slices for number in range(1, slices)]
         cuts = source.select(micros(time).alias("at")).approxQuantile("at", shares, 0.25 / slices)
         splits = sorted({-math.inf, 0.0, *cuts, math.inf})

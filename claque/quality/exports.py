@@ -46,10 +46,14 @@ def infer_types(records: DataFrame) -> DataFrame:
 
 
 def _kind_of(text: Column) -> Column:
+    # Cheap tests come first and spare most fields the regular expressions.
+    may_be_number = F.ascii(text).between(ord("-"), ord("9"))
+    is_long = F.octet_length(text) >= len("2024-03-06 23:05:09")
+    is_integer = text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull()
     return (
         F.when(text.isNull(), "null")
-        .when(text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull(), "integer")
-        .when(text.rlike(_DECIMAL), "decimal")
-        .when(try_parse_timestamp(text).isNotNull(), "time")
+        .when(may_be_number & is_integer, "integer")
+        .when(may_be_number & text.rlike(_DECIMAL), "decimal")
+        .when(is_long & try_parse_timestamp(text).isNotNull(), "time")
         .otherwise("text")
     )

@@ -46,6 +46,8 @@ FETCHED_TWEET = _schema(*TWEET, fetched_at=_TIME)
 PROTECTED_FILE = _retyped(TWEET, _TIME, _TEXT)
 ARCHIVED_TWEET = per_run(PROTECTED_FILE)
 RAW_RECORD = _schema(record_id=_COUNT, file_name=_TEXT, header_line=_TEXT, csv_record=_TEXT)
+INGESTED_TWEET = _schema(RAW_RECORD["record_id"], *TWEET)
+REJECTED_RECORD = _schema(record_id=_COUNT, file_name=_TEXT, reason=_TEXT, csv_record=_TEXT)
 
 ACTIVITY_REPORT = _schema(
     username=_TEXT,

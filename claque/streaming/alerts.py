@@ -22,7 +22,8 @@ class Watchlist(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, buzzer_reports: DataFrame):
         super().__init__(spark, folder)
         self._reports = buzzer_reports
-        self._matches = Table(spark, f"{folder}/matches")
+        day = F.col("fetched_at").cast("date")
+        self._matches = Table(spark, f"{folder}/matches", partition=day)
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         # An account's listings become periods that do not overlap, so a tweet matches at most one.
@@ -39,7 +40,8 @@ class Watchlist(StreamJob):
                 "listed_at <= fetched_at AND (relisted_at IS NULL OR fetched_at < relisted_at)"
             )
             columns = (*tweets.columns, "listed_at", "listed_engagement")
-            self._matches.append(matches.select(*columns), receipt)
+            self._matches.append(self._matches.clustered(matches.select(*columns)), receipt)
+            self._matches.compact()
 
         arrivals = stream.select("id_str", "username", "created_at", "fetched_at")
         return {"matches": each_batch(having(arrivals, "username"), "append", record)}
@@ -144,3 +146,4 @@ class FlagAlerts(StreamJob):
             "overall.threshold",
         )
         self._alerts.append(alerts, receipt)
+        self._alerts.compact()

@@ -6,10 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from claque import schemas
 from claque.functions.fernet import FernetKey, Key
 from claque.operators.records import parse_records, readable, rejected
-from claque.plans.parallel import together
 from claque.privacy.protection import protect
-from claque.sources.tables import Receipt, Table
-from claque.streaming.runtime import StreamJob, each_batch
+from claque.streaming.runtime import StreamJob
 
 
 class ProtectedIngest(StreamJob):
@@ -23,18 +21,17 @@ class ProtectedIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, key: Key):
         super().__init__(spark, folder)
         self._key = FernetKey.of(key)
-        self._store = Table(spark, f"{folder}/protected")
-        self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"protected": each_batch(parse_records(stream), "append", self._append)}
+        parsed = parse_records(stream)
+        return {
+            "protected": self.append_to("protected", protect(readable(parsed), self._key)),
+            "quarantine": self.append_to("quarantine", rejected(parsed)),
+        }
 
     def result(self) -> DataFrame:
-        return self._store.read()
-
-    def _append(self, parsed: DataFrame, receipt: Receipt) -> None:
-        together(
-            self.spark,
-            lambda: self._store.append(protect(readable(parsed), self._key), receipt),
-            lambda: self.quarantine.append(rejected(parsed), receipt),
-        )
+        return self.appended("protected", schemas.INGESTED_TWEET)
+
+    def quarantine(self) -> DataFrame:
+        """The unreadable records, each with its reason."""
+        return self.appended("quarantine", schemas.REJECTED_RECORD)

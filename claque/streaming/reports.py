@@ -108,7 +108,6 @@ class WindowTotals(StreamJob):
         self._window = window
         self._late_hours = late_hours
         self._totals = Table(spark, f"{folder}/totals")
-        self._late_folder = f"{folder}/late_rows"
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         dated = having(stream, "created_at")
@@ -121,10 +120,9 @@ class WindowTotals(StreamJob):
                 engagement=total(F.when(~is_late, row_engagement())),
             )
         )
-        late_rows = dated.where(is_late).writeStream.format("parquet")
         return {
             "totals": each_batch(totals, "complete", self._totals.replace),
-            "late_rows": late_rows.option("path", self._late_folder),
+            "late_rows": self.append_to("late_rows", dated.where(is_late)),
         }
 
     def result(self) -> DataFrame:
@@ -132,4 +130,4 @@ class WindowTotals(StreamJob):
 
     def late_rows(self) -> DataFrame:
         """The rows that were set aside, whole."""
-        return self.spark.read.schema(self.schema).parquet(self._late_folder)
+        return self.appended("late_rows", self.schema)

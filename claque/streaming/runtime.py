@@ -42,6 +42,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The main output as it stands."""
 
+    def append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        """Spark's own exactly-once file sink, on a subfolder of the job."""
+        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+
+    def appended(self, name: str, schema: T.StructType) -> DataFrame:
+        """The rows that such a sink has committed."""
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+
     def start(
         self, landing: str, trigger: Trigger = EVERY_FIVE_MINUTES, **source_options: Any
     ) -> list[StreamingQuery]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -21,3 +22,13 @@ def stopped_before(path_part: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
         patch.setattr(files, "create_json", create_or_stop)
         yield
+
+
+@contextmanager
+def unreadable(file: Path) -> Iterator[None]:
+    """Expect the block to fail on a file that is damaged for as long as it runs."""
+    content = file.read_bytes()
+    file.write_bytes(bytes(len(content)))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        yield
+    file.write_bytes(content)

@@ -21,7 +21,7 @@ from tests.support.compare import (
     settings,
 )
 from tests.support.datasets import START, read_rows, write_rows
-from tests.support.faults import stopped_before
+from tests.support.faults import stopped_before, unreadable
 
 
 @pytest.fixture(autouse=True)
@@ -32,7 +32,10 @@ def few_partitions(spark):
 
 @pytest.fixture
 def run_roughly(awkward_dir, tmp_path):
-    """Delivers rows in random order, fails the second batch, and has the third one repeated."""
+    """Delivers rows in random order, fails the second batch, and has the third one repeated.
+
+    The failure comes just before the commit named by ``stop``, or else while the batch is read.
+    """
 
     def run(new_job, stop, names=("tweets",)):
         rows = [row for name in names for row in read_rows(awkward_dir, name)]
@@ -41,7 +44,7 @@ def run_roughly(awkward_dir, tmp_path):
         for number in range(3):
             write_rows(f"{landing}/{number}.parquet", new_job(folder).schema, rows[number::3])
             if number == 1:
-                with stopped_before(stop):
+                with stopped_before(stop) if stop else unreadable(Path(landing, "1.parquet")):
                     new_job(folder).catch_up(landing)
             new_job(folder).catch_up(landing)
         records_of_last_batch = list(Path(folder).glob("_checkpoints/*/commits/*2*"))
@@ -111,9 +114,9 @@ def test_protected_ingest(spark, awkward_dir, run_roughly):
     def new_job(folder):
         return ProtectedIngest(spark, folder, CURRENT)
 
-    job = run_roughly(new_job, "quarantine/_commits", ["raw_tweets"])
+    job = run_roughly(new_job, None, ["raw_tweets"])
     assert_protects(job.result(), readable_records(awkward_dir))
-    assert_matches_sql(job.quarantine.read(), awkward_dir, REJECTED_RECORDS_SQL)
+    assert_matches_sql(job.quarantine(), awkward_dir, REJECTED_RECORDS_SQL)
 
 
 def test_protected_ingest_of_a_dataset(spark, data_dir):
