@@ -10,7 +10,7 @@ from claque.operators.ordering import Order, greatest_per_key
 from claque.operators.posts import having, row_engagement
 from claque.sources.tables import Table
 
-_ID_GROUPS = 256
+_ID_GROUPS = 64
 _LEADING_DIGITS = 4
 
 
