@@ -17,6 +17,15 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any case of letters."""
+    taken = {name.lower() for rows in frames for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def columns_of_type(rows: DataFrame, data_type: type[T.DataType]) -> list[str]:
     """The names of the columns of one type."""
     return [field.name for field in rows.schema if isinstance(field.dataType, data_type)]

@@ -1,31 +1,38 @@
 """Shuffles that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claque.plans.sizing import fits_broadcast
+from claque.operators.columns import unused_name
+from claque.plans.sizing import fits_broadcast, has_true_size, shuffle_partitions
 from claque.plans.workspace import save
 
 HOT_KEY_SETTING = "spark.claque.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
-_MOST_HOT_KEYS = 2_000
+_HOT_KEYS_PER_PARTITION = 2
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The key values, null included, with too many rows to send to one task.
+def hot_key_rows(rows: DataFrame) -> int:
+    """From how many rows a key is too large to send to one task."""
+    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
-    The list has a fixed greatest length. A key that does not make it holds less than that
-    fraction of the rows, and is joined in the ordinary way.
+
+def hot_keys(rows: DataFrame, key: Column | str) -> dict:
+    """The hot key values, null included, with their numbers of rows.
+
+    There are at most two for each shuffle partition. Any key that is left out therefore holds
+    less than half the rows of an average partition, and needs no splitting.
     """
-    least = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    crowded = rows.groupBy(key).count().where(F.col("count") >= least)
-    return [row[key] for row in crowded.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+    crowded = rows.groupBy(key).count().toDF("key", "n").where(F.col("n") >= hot_key_rows(rows))
+    most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return dict(crowded.orderBy(F.desc("n"), "key").take(most))
 
 
-def is_among(key: str, values: Sequence) -> Column:
+def is_among(key: str, values: Collection) -> Column:
     """Whether the key is one of the values, with null as a value like any other."""
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed
@@ -40,23 +47,29 @@ def join_lookup(
 ) -> DataFrame:
     """Join possibly skewed rows to a table with one row, or a bounded few, per key.
 
-    A lookup within the broadcast limit is broadcast. Beyond it, rows of hot keys stay where they
-    are and receive just their own lookup rows by broadcast, and only the rest is shuffled.
+    A lookup within the broadcast limit is broadcast. Beyond it there is one shuffled join, in
+    which the rows of a hot key are dealt over several tasks and each gets the key's lookup rows.
+    They are dealt by input partition, so a task that is run again deals them the same way.
 
-    Hot keys are values of the first ``on`` column. ``counted_in`` is a cheaper frame to find
-    them in, such as the scan that ``rows`` derives from. ``how`` is inner or any left join.
+    ``counted_in`` is a cheaper frame to find the hot keys in, such as the scan that ``rows``
+    derives from; it needs at least one of the key columns. ``how`` is inner or any left join.
     """
-    if not fits_broadcast(lookup):
+    if not fits_broadcast(lookup) and not has_true_size(lookup):
         lookup = save(lookup).rows
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    key = on if isinstance(on, str) else on[0]
-    hot = hot_keys(rows if counted_in is None else counted_in, key)
+    keys = [on] if isinstance(on, str) else on
+    counted = rows if counted_in is None else counted_in
+    types = {field.name: field.dataType for field in rows.select(*keys).schema}
+    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys if key in counted.columns))
+    hot = hot_keys(counted, key_hash)
     if not hot:
         return rows.join(lookup, on, how)
-    is_hot = is_among(key, hot)
-    crowded = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
-    return rows.where(~is_hot).join(lookup, on, how).unionByName(crowded)
+    tasks = _tasks_per_key(key_hash, hot, hot_key_rows(rows), shuffle_partitions(rows.sparkSession))
+    salt = unused_name("salt", rows, lookup)
+    dealt = rows.withColumn(salt, F.pmod(F.spark_partition_id(), tasks))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def fold_copies(rows: DataFrame) -> DataFrame:
@@ -70,3 +83,12 @@ def fold_copies(rows: DataFrame) -> DataFrame:
             yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
 
     return rows.mapInArrow(fold, rows.schema)
+
+
+def _tasks_per_key(key: Column, hot: dict, rows_per_task: int, most: int) -> Column:
+    """Counts are rounded up to powers of two, so that a few set lookups cover all hot keys."""
+    keys_by_tasks = defaultdict(list)
+    for value, size in hot.items():
+        keys_by_tasks[min(1 << (size // rows_per_task).bit_length(), most)].append(value)
+    choices = (F.when(key.isin(values), tasks) for tasks, values in keys_by_tasks.items())
+    return F.coalesce(*choices, F.lit(1))

@@ -16,6 +16,13 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def has_true_size(rows: DataFrame) -> bool:
+    """Whether the frame has all rows and columns of a stored table, whose files give its size."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    below = plan.child() if plan.nodeName() == "Project" else plan
+    return below.nodeName() == "LogicalRelation" and below.output().size() == len(rows.columns)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,9 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +14,8 @@ from claque.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process."""
@@ -37,7 +41,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return OwnFolder(spark, shared_folder(spark), label).path
+    return _scratch_folder(spark, label).path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate results of a block or a decorated job when it ends, well or not.
+
+    Frames that read them must not leave the block. Outside any scope, results stay.
+    """
+    made: list[OwnFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def keeps_only_its_result(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function save the rows it returns and remove all it saved on the way to them."""
+
+    @wraps(function)
+    def tidy(*arguments: Any, **options: Any) -> DataFrame:
+        caller = copy_context()
+        with scratch_scope():
+            return caller.run(save, function(*arguments, **options)).rows
+
+    return tidy
 
 
 @contextmanager
@@ -82,10 +114,16 @@ def save(rows: DataFrame, **figures: Column) -> Saved:
     matters after joins and in loops, where Spark's estimates multiply at every step.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "saved")
+    folder = _scratch_folder(spark, "saved")
     observation = Observation()
     if figures:
         rows = rows.observe(observation, *(value.alias(name) for name, value in figures.items()))
     rows.write.parquet(folder.path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     return Saved(stored, observation.get if figures else {}, folder)
+
+
+def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), label)
+    _made_in_scope.get([]).append(folder)
+    return folder

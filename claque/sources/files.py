@@ -46,6 +46,12 @@ def require_paths(spark: SparkSession, *paths: str) -> None:
             raise FileNotFoundError(f"Missing input: {path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def parent_of(spark: SparkSession, path: str) -> str:
     """The folder that holds the path."""
     system, location = _locate(spark, path)
