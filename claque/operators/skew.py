@@ -14,6 +14,7 @@ from claque.plans.workspace import save
 HOT_KEY_SETTING = "spark.claque.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _HOT_KEYS_PER_PARTITION = 2
+_PAIRS_PER_HOT_ROW = 20
 
 
 def hot_key_rows(rows: DataFrame) -> int:
@@ -27,9 +28,7 @@ def hot_keys(rows: DataFrame, key: Column | str) -> dict:
     There are at most two for each shuffle partition. Any key that is left out therefore holds
     less than half the rows of an average partition, and needs no splitting.
     """
-    crowded = rows.groupBy(key).count().toDF("key", "n").where(F.col("n") >= hot_key_rows(rows))
-    most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    return dict(crowded.orderBy(F.desc("n"), "key").take(most))
+    return _largest(rows.groupBy(key).count().toDF("key", "n"), hot_key_rows(rows))
 
 
 def is_among(key: str, values: Collection) -> Column:
@@ -60,16 +59,29 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), on, how)
     keys = [on] if isinstance(on, str) else on
     counted = rows if counted_in is None else counted_in
-    types = {field.name: field.dataType for field in rows.select(*keys).schema}
-    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys if key in counted.columns))
+    key_hash = F.xxhash64(*(key for key in keys if key in counted.columns))
     hot = hot_keys(counted, key_hash)
     if not hot:
         return rows.join(lookup, on, how)
     tasks = _tasks_per_key(key_hash, hot, hot_key_rows(rows), shuffle_partitions(rows.sparkSession))
-    salt = unused_name("salt", rows, lookup)
-    dealt = rows.withColumn(salt, F.pmod(F.spark_partition_id(), tasks))
-    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, salt], how).drop(salt)
+    return _salted_join(rows, lookup, keys, how, tasks, F.spark_partition_id())
+
+
+def join_crowds(left: DataFrame, right: DataFrame, on: list[str], dealt_by: str) -> DataFrame:
+    """An inner join in which keys that make very many pairs are cut into blocks.
+
+    Such keys have few rows, so Spark's own skew handling, which goes by bytes, misses them. Their
+    left rows are dealt by the hash of a column, and each block meets all their right rows.
+    """
+    key = F.xxhash64(*on)
+    sides = left.select(key, F.lit(True)).union(right.select(key, F.lit(False)))
+    pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
+    sizes = sides.toDF("key", "is_left").groupBy("key").agg(pairs.alias("n"))
+    limit = hot_key_rows(left) * _PAIRS_PER_HOT_ROW
+    if not (crowded := _largest(sizes, limit)):
+        return left.join(right, on)
+    tasks = _tasks_per_key(key, crowded, limit, shuffle_partitions(left.sparkSession))
+    return _salted_join(left, right, on, "inner", tasks, F.hash(dealt_by))
 
 
 def fold_copies(rows: DataFrame) -> DataFrame:
@@ -85,10 +97,35 @@ def fold_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(fold, rows.schema)
 
 
+def _salted_join(
+    left: DataFrame, right: DataFrame, on: list[str], how: str, tasks: Column, lot: Column
+) -> DataFrame:
+    """Deal a key's left rows over its ``tasks`` by ``lot``, and copy its right rows to them all.
+
+    Split keys take consecutive partitions in a range of their own; hashed salts would collide.
+    """
+    if left.select(*on).dtypes != right.select(*on).dtypes:
+        raise TypeError(f"The keys {', '.join(on)} must have the same types on both sides")
+    count, name = shuffle_partitions(left.sparkSession), unused_name("salt", left, right)
+
+    def placed(rows: DataFrame, salt: Column) -> DataFrame:
+        place = (F.pmod(F.hash(*on), count) + F.col(name)) % count
+        place += F.when(tasks > 1, count).otherwise(0)
+        return rows.withColumn(name, salt).withColumn(name, place).repartitionById(2 * count, name)
+
+    copied = placed(right, F.explode(F.sequence(F.lit(0), tasks - 1))).hint("merge")
+    return placed(left, F.pmod(lot, tasks)).join(copied, [*on, name], how).drop(name)
+
+
+def _largest(sizes: DataFrame, least: int) -> dict:
+    most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
+    return dict(sizes.where(F.col("n") >= least).orderBy(F.desc("n"), "key").take(most))
+
+
 def _tasks_per_key(key: Column, hot: dict, rows_per_task: int, most: int) -> Column:
     """Counts are rounded up to powers of two, so that a few set lookups cover all hot keys."""
     keys_by_tasks = defaultdict(list)
     for value, size in hot.items():
-        keys_by_tasks[min(1 << (size // rows_per_task).bit_length(), most)].append(value)
+        keys_by_tasks[min(1 << int(size // rows_per_task).bit_length(), most)].append(value)
     choices = (F.when(key.isin(values), tasks) for tasks, values in keys_by_tasks.items())
     return F.coalesce(*choices, F.lit(1))

@@ -89,6 +89,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_free(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows and release their shuffles now, not at some later garbage collection."""
+    stored, lineage = checkpoint(rows), rows.rdd
+    # Spark cleans only the dependencies that it has resolved, which describing them does.
+    lineage.toDebugString()
+    lineage.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
 @dataclass(frozen=True)
 class Saved:
     """Rows written to the shared folder, with the figures measured while writing them.

@@ -104,12 +104,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def create_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file that appears whole or not at all. The path must be free."""
+    create_file(spark, path, json.dumps(value).encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. The path must be free."""
     with OwnFolder(spark, parent_of(spark, path), "_pending") as pending:
-        draft = f"{pending.path}/draft.json"
+        draft = f"{pending.path}/draft"
         system, location = _locate(spark, draft)
         stream = system.create(location, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         move(spark, draft, path)

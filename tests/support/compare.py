@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 from py4j.protocol import Py4JJavaError
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from claque import schemas
 from claque.operators.skew import HOT_KEY_SETTING
 from claque.privacy.sample_keys import CURRENT
-from claque.sources.dataset import table_path
 from tests.support import fernet
 
 # Makes small data take the paths of large data: shuffled joins, hot keys and many partitions.
@@ -48,8 +48,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run SQL over a dataset's tables."""
     connection = duckdb.connect()
-    for name in schemas.DATASET:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection.sql(sql)
 
 

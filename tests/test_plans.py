@@ -8,10 +8,14 @@ from claque.analytics import moderation
 from claque.operators.accounts import flagged_accounts, user_activity
 from claque.operators.records import parse_records
 from claque.operators.skew import join_lookup
+from claque.plans.parallel import together
 from claque.plans.sizing import use_all_cores
+from claque.plans.workspace import keeps_only_its_result, save
 from claque.privacy.protection import protect
 from claque.privacy.sample_keys import CURRENT
+from claque.sources import files
 from claque.sources.dataset import read_table, read_tweets
+from tests.support.compare import AS_IF_LARGE, settings
 
 
 @pytest.fixture
@@ -57,6 +61,25 @@ def test_only_a_small_lookup_is_broadcast(spark, plan_of):
     assert "Broadcast" not in plan_of(join_lookup(rows, large, "id"))
 
 
+def test_a_skewed_join_scans_its_rows_once_and_broadcasts_nothing(spark, sample_dir, plan_of):
+    lookup = read_table(spark, sample_dir, "activity_reports").groupBy("username").count()
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(join_lookup(read_tweets(spark, sample_dir), lookup, "username"))
+    assert "_salt" in plan and "Broadcast" not in plan
+    assert (plan.count("tweets.parquet"), plan.count("Exchange")) == (1, 2)
+
+
+def test_a_scope_removes_what_its_threads_saved_but_not_a_result(spark):
+    @keeps_only_its_result
+    def doubled():
+        steps.extend(together(spark, lambda: save(spark.range(2)), lambda: save(spark.range(2))))
+        return steps[0].rows.union(steps[1].rows)
+
+    steps = []
+    assert doubled().count() == 4
+    assert not any(files.exists(spark, step.folder.path) for step in steps)
+
+
 def test_a_large_input_is_not_shuffled_to_spread_it(spark):
     large = spark.range(10**12)
     assert use_all_cores(large) is large
