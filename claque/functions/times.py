@@ -1,5 +1,6 @@
 """Wall-clock time: nothing here depends on the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -21,19 +22,20 @@ _NAMED_FORM = (
 )
 
 
-def try_parse_timestamp(text: Column) -> Column:
+def try_parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
     """The time as written, or null for other text and for dates that do not exist.
 
     Reads ``Wed Mar 06 23:05:09 +0700 2024`` and ``2024-03-06 23:05:09[.ffffff][+07:00]``.
-    The weekday and the offset are ignored.
+    The weekday and the offset are ignored. ``formats`` are Spark datetime patterns to try next.
     """
     month = F.find_in_set(F.substring(text, 5, 3), F.lit(",".join(_MONTHS))).cast("string")
     reordered = F.concat_ws("-", F.substring(text, 27, 4), month, F.substring(text, 9, 11))
-    return (
+    time = (
         F.when(text.rlike(_NAMED_FORM), reordered)
         .when(text.rlike(_NUMERIC_FORM), F.regexp_extract(text, _NUMERIC_FORM, 1))
         .try_cast("timestamp_ntz")
     )
+    return F.coalesce(time, *(_try_format(text, pattern) for pattern in formats))
 
 
 def time_literal(moment: datetime | None) -> Column:
@@ -59,3 +61,9 @@ def time_slice(time: Column | str, length: int) -> Column:
 def is_night(hour: Column) -> Column:
     """Whether an hour of day lies between midnight and six."""
     return hour < 6
+
+
+def _try_format(text: Column, pattern: str) -> Column:
+    """``try_to_timestamp`` goes through the session's zone, so it only tests the text."""
+    is_valid = F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
+    return F.to_timestamp_ntz(F.when(is_valid, text), F.lit(pattern))

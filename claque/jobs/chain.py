@@ -1,16 +1,18 @@
 """Detection, join and load as one job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from claque import schemas
 from claque.functions.fernet import Key
 from claque.jobs.detect import Detection
 from claque.jobs.join import join_reports
-from claque.jobs.load import LoadOutcome, load_files, output_files
+from claque.jobs.load import LOADED, LoadOutcome, load_files, output_files
 from claque.operators.accounts import BUZZER_FACTOR
 from claque.plans.parallel import side_by_side
 from claque.plans.runs import Run
-from claque.sources.warehouse import Warehouse
+from claque.sources.warehouse import KNOWN_KEY, Warehouse
 
 
 def raw_to_warehouse(
@@ -20,23 +22,34 @@ def raw_to_warehouse(
     warehouse: Warehouse,
     key: Key,
     factor: float = BUZZER_FACTOR,
+    time_formats: Sequence[str] = (),
 ) -> list[LoadOutcome]:
     """Take raw exports through the CSV outputs in ``folder`` into the four warehouse tables.
 
-    After a stop, the same call goes on with the unfinished stages. No table is loaded twice: a
-    finished load is skipped, and one that committed just before the stop is refused for its
-    keys, because the stored protected copy keeps its tokens.
+    After a stop, the same call goes on with the unfinished stages, unless the source has changed.
+    No table is loaded twice. A finished load is skipped. One that committed just before the stop
+    counts as loaded: its keys are known, and the table has grown by exactly its rows.
     """
-    detection = Detection(spark, source, folder, key, factor, key_every_tweet=True)
+    detection = Detection(
+        spark, source, folder, key, factor, key_every_tweet=True, time_formats=time_formats
+    )
     paths = output_files(folder)
 
     def join() -> None:
         reports = paths[schemas.POTENTIAL_BUZZERS], paths[schemas.USER_ACTIVITY]
         join_reports(spark, *reports, paths[schemas.BUZZERS_USER_ACTIVITY])
 
+    def append(spec: schemas.TableSpec, rows_before: int) -> list[LoadOutcome]:
+        def is_own(load: LoadOutcome) -> bool:
+            return load.outcome == KNOWN_KEY and load.table_rows == rows_before + load.batch_rows
+
+        loads = load_files(spark, warehouse, {spec: paths[spec]})
+        return [load._replace(outcome=LOADED) if is_own(load) else load for load in loads]
+
     def load(spec: schemas.TableSpec) -> list[LoadOutcome]:
-        file = {spec: paths[spec]}
-        return run.stage(f"load_{spec.name}", lambda: load_files(spark, warehouse, file))
+        warehouse.create(spec)
+        rows_before = run.stage(f"count_{spec.name}", lambda: warehouse.size(spec))
+        return run.stage(f"load_{spec.name}", lambda: append(spec, rows_before))
 
     with Run(spark, f"{folder}/_runs", {"job": "chain", **detection.parameters}) as run:
         detection.run_stages(run)

@@ -1,5 +1,7 @@
 """The detection job: from raw exports to a protected copy and the two reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claque import schemas
@@ -11,7 +13,7 @@ from claque.operators.tokens import MISSING_ID
 from claque.plans.parallel import together
 from claque.plans.runs import Run
 from claque.privacy.protection import protect
-from claque.sources.exports import read_records
+from claque.sources.exports import listing_digest
 from claque.sources.tables import CsvTable
 
 
@@ -20,6 +22,7 @@ class Detection:
 
     With ``key_every_tweet``, a missing conversation ID is encrypted as a placeholder rather than
     left null, so that the protected copy can be loaded into a table keyed by that token.
+    ``time_formats`` are Spark datetime patterns for posting times in further forms.
     """
 
     def __init__(
@@ -30,13 +33,17 @@ class Detection:
         key: Key,
         factor: float = BUZZER_FACTOR,
         key_every_tweet: bool = False,
+        time_formats: Sequence[str] = (),
     ):
         self._spark = spark
         self._source = source
         self._key = FernetKey.of(key)
         self._key_every_tweet = key_every_tweet
+        self._time_formats = list(time_formats)
         self.parameters = {
             "source": source,
+            "source_files": listing_digest(spark, source),
+            "time_formats": self._time_formats,
             "factor": factor,
             "key": self._key.fingerprint(),
             "key_every_tweet": key_every_tweet,
@@ -47,7 +54,7 @@ class Detection:
 
     def run_stages(self, run: Run) -> None:
         """Ingest, then protect and report at once, as both read only the snapshot."""
-        run.stage("ingest", lambda: self.snapshot.ingest(read_records(self._spark, self._source)))
+        run.stage("ingest", lambda: self.snapshot.ingest_export(self._source, self._time_formats))
         together(
             self._spark,
             lambda: run.stage("protect", self._protect),
@@ -71,14 +78,15 @@ def detect_buzzers(
     key: Key,
     factor: float = BUZZER_FACTOR,
     key_every_tweet: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Run a detection on the exports at ``source`` and return the published buzzer report.
 
     ``folder`` receives ``snapshot``, ``encrypted_data``, ``user_activity`` and
     ``potential_buzzers``, each replacing the earlier one. After a failure, the same call skips
-    the stages that were finished.
+    the stages that were finished, unless the files of the source have changed since.
     """
-    detection = Detection(spark, source, folder, key, factor, key_every_tweet)
+    detection = Detection(spark, source, folder, key, factor, key_every_tweet, time_formats)
     with Run(spark, f"{folder}/_runs", {"job": "detect", **detection.parameters}) as run:
         detection.run_stages(run)
     return detection.reports.buzzers.read()

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claque.operators.records import extra_columns, parse_records, rejected
+from claque.operators.records import MOST_EXTRA_COLUMNS, extra_columns, parse_records, rejected
 from claque.plans.sizing import use_all_cores
+from claque.plans.workspace import scratch_scope
+from claque.sources.exports import read_export
 from claque.sources.tables import Table
 
 
@@ -17,14 +19,30 @@ class Snapshot:
         outcome = F.when(F.col("rejection").isNull(), "readable").otherwise("rejected")
         self._table = Table(spark, path, partition=outcome)
 
-    def ingest(self, records: DataFrame, expected_extras: Sequence[str] = ()) -> None:
+    def ingest(
+        self,
+        records: DataFrame,
+        expected_extras: Sequence[str] = (),
+        headers: DataFrame | None = None,
+        time_formats: Sequence[str] = (),
+        most_extras: int = MOST_EXTRA_COLUMNS,
+    ) -> None:
         """Replace the snapshot in one pass over the records, without a shuffle.
 
-        Columns beyond the tweet's own are carried through as text. ``expected_extras`` exist in
-        the snapshot even if no file has them.
+        Columns beyond the tweet's own are carried through as text, and are looked for in
+        ``headers`` if given. ``expected_extras`` exist in the snapshot even if no file has them.
+        The records of files whose columns go beyond ``most_extras`` are set aside whole.
         """
-        extras = list(dict.fromkeys([*expected_extras, *extra_columns(records)]))
-        self._table.replace(parse_records(use_all_cores(records), extras))
+        found, are_all = extra_columns(records if headers is None else headers, most_extras)
+        extras = list(dict.fromkeys([*expected_extras, *found]))
+        parsed = parse_records(use_all_cores(records), extras, time_formats, not are_all)
+        self._table.replace(parsed)
+
+    @scratch_scope()
+    def ingest_export(self, path: str, time_formats: Sequence[str] = ()) -> None:
+        """Replace the snapshot with the CSV files, or the Parquet table of records, at a path."""
+        records, headers = read_export(self._table.spark, path)
+        self.ingest(records, headers=headers, time_formats=time_formats)
 
     def tweets(self) -> DataFrame:
         """One row per readable record."""

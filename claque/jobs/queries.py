@@ -15,7 +15,7 @@ from claque.plans.sizing import use_all_cores
 from claque.plans.workspace import checkpoint, new_folder, save
 from claque.privacy import sample_keys
 from claque.sources.csv import read_csv, write_single_csv
-from claque.sources.database import Database
+from claque.sources.database import Database, login_from_environment
 from claque.sources.dataset import read_table, read_tweets, table_path
 from claque.sources.tables import CsvTable
 from claque.sources.warehouse import ParquetWarehouse, Warehouse
@@ -112,7 +112,7 @@ def load_database(spark: SparkSession, data_dir: str, url: str | None = None) ->
     The database is ``url``, else the setting ``spark.claque.jdbc.url``, else an embedded one.
     """
     url = url or spark.conf.get(JDBC_URL_SETTING, None)
-    database = Database(spark, url) if url else Database.embedded(spark)
+    database = Database(spark, url, login_from_environment()) if url else Database.embedded(spark)
     return _loaded(database, schemas.USER_ACTIVITY, read_table(spark, data_dir, "activity_reports"))
 
 

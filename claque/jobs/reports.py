@@ -7,25 +7,33 @@ from claque.operators.accounts import BUZZER_FACTOR, activity_order, find_buzzer
 from claque.operators.ordering import with_row_numbers
 from claque.plans.parallel import together
 from claque.plans.workspace import save
-from claque.sources.tables import CsvTable
+from claque.sources.tables import Report
 
 
 class Reports:
-    """The two reports in a folder. Read in name order, each one's CSV files are sorted."""
+    """The two reports in a folder, each current in its subfolder ``latest``.
+
+    Read in name order, a report's CSV files are sorted.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, factor: float = BUZZER_FACTOR):
-        self.activity = CsvTable(spark, f"{folder}/{schemas.USER_ACTIVITY.name}")
-        self.buzzers = CsvTable(spark, f"{folder}/{schemas.POTENTIAL_BUZZERS.name}")
+        self.activity = Report(spark, f"{folder}/{schemas.USER_ACTIVITY.name}")
+        self.buzzers = Report(spark, f"{folder}/{schemas.POTENTIAL_BUZZERS.name}")
         self.factor = factor
 
     def publish(self, activity: DataFrame) -> None:
         """Replace both reports from one computation of the activity."""
         with save(activity.select(*schemas.ACTIVITY_REPORT.names)) as accounts:
-            together(
-                activity.sparkSession,
-                lambda: self.activity.replace(accounts.orderBy(*activity_order())),
-                lambda: self._replace_buzzers(accounts),
-            )
+            self.publish_computed(accounts)
+
+    def publish_computed(self, activity: DataFrame) -> None:
+        """Replace both reports from activity that is already cached or stored."""
+        accounts = activity.select(*schemas.ACTIVITY_REPORT.names)
+        together(
+            activity.sparkSession,
+            lambda: self.activity.replace(accounts.orderBy(*activity_order())),
+            lambda: self._replace_buzzers(accounts),
+        )
 
     def publish_buzzers(self, activity: DataFrame) -> None:
         """Replace the buzzer report alone."""

@@ -10,7 +10,8 @@ from claque.functions import csv_fields
 from claque.functions.times import try_parse_timestamp
 from claque.operators.columns import evaluate_once
 
-_MOST_COLUMNS = 1_000
+MOST_EXTRA_COLUMNS = 1_000
+
 _OWN_COLUMNS = ("record_id", "rejection")
 _TYPED_COLUMNS = (*schemas.COUNTERS, "created_at")
 
@@ -35,29 +36,52 @@ def split_records(records: DataFrame) -> DataFrame:
     return split.withColumns({"texts": texts, "flaw": flaw}).drop("fields")
 
 
-def extra_columns(records: DataFrame) -> list[str]:
-    """The header names, over all files, that are no tweet columns."""
-    headers = records.select("header_line").distinct()
-    names = headers.select(F.explode(csv_fields.header_names("header_line")).alias("name"))
-    extras = names.where(~F.col("name").isin("", *schemas.TWEET.names)).distinct()
-    found = extras.orderBy("name").take(_MOST_COLUMNS + 1)
-    if len(found) > _MOST_COLUMNS:
-        raise ValueError(f"Over {_MOST_COLUMNS} different column names; do all files have headers?")
-    return [row.name for row in found]
+def extra_columns(headers: DataFrame, most: int = MOST_EXTRA_COLUMNS) -> tuple[list[str], bool]:
+    """The names in any ``header_line`` that are no tweet columns, and whether these are all.
 
+    Files without a header can bring any number of names, which no table can hold. Beyond ``most``,
+    those count that stand beside the most tweet columns, and then in the shortest header.
+    """
+    names = headers.select("header_line").distinct().select(csv_fields.header_names("header_line"))
+    names = names.toDF("names").withColumn("name", F.explode("names"))
+    tweet_columns = F.size(F.array_intersect("names", F.lit(schemas.TWEET.names)))
+    found = (
+        names.where(~F.col("name").isin("", *schemas.TWEET.names))
+        .groupBy("name")
+        .agg(F.min(F.struct(-tweet_columns, F.size("names"))).alias("oddness"))
+        .orderBy("oddness", "name")
+        .take(most + 1)
+    )
+    return sorted(row.name for row in found[:most]), len(found) <= most
 
-def parse_records(records: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+
+def parse_records(
+    records: DataFrame,
+    extras: Sequence[str] = (),
+    time_formats: Sequence[str] = (),
+    reject_other_columns: bool = False,
+    carried: Sequence[str] = (),
+) -> DataFrame:
     """One row per record: ``record_id``, the tweet columns, the extras and ``rejection``.
 
     Fields bind to the first header name that equals the column's, and a column that the header
     lacks is null. ``rejection`` is null for a readable record, and otherwise holds its file, the
     reason and its text. An extra named like one of these two columns gets the prefix ``source_``.
+
+    ``time_formats`` are further Spark datetime patterns for ``created_at``. Columns that are not
+    asked for are dropped, or with ``reject_other_columns`` get their records rejected whole.
+    ``carried`` names columns of ``records`` to keep.
     """
     values = {name: csv_fields.try_parse_counter(_text_of(name)) for name in schemas.COUNTERS}
     bound = split_records(records).withColumn("time_text", _text_of("created_at"))
-    typed = evaluate_once(bound, **values, created_at=try_parse_timestamp(F.col("time_text")))
+    time = try_parse_timestamp(F.col("time_text"), time_formats)
+    typed = evaluate_once(bound, **values, created_at=time)
+    flaws = [F.col("flaw")]
+    if reject_other_columns:
+        others = F.array_except("names", F.lit(["", *schemas.TWEET.names, *extras]))
+        flaws.append(F.when(F.size(others) > 0, "too_many_columns"))
     reason = F.coalesce(
-        "flaw",
+        *flaws,
         *(F.when(_failed_to_parse(name), "bad_counter") for name in schemas.COUNTERS),
         F.when(_failed_to_parse("created_at"), "bad_time"),
     )
@@ -66,6 +90,7 @@ def parse_records(records: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
         "record_id",
         *(n if n in _TYPED_COLUMNS else _text_of(n).alias(n) for n in schemas.TWEET.names),
         *(_text_of(n).alias(f"source_{n}" if n in _OWN_COLUMNS else n) for n in extras),
+        *carried,
         rejection.alias("rejection"),
     )
 

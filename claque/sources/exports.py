@@ -1,163 +1,272 @@
 """Raw exports as records: ``record_id``, ``file_name``, ``header_line`` and ``csv_record``.
 
 Spark's CSV reader gives a whole file to one task as soon as fields may hold line breaks. Here
-files are read as lines, in splits, and lines are put together again where a quoted field spans
-them. Whether a split begins inside quotes is not known while it is read, so each is worked out
-for both cases, and a pass over one summary row per split settles which case holds.
+files are read as lines, in splits, and each task joins the lines that a quoted field spans.
+
+Only *marked* lines matter for that, those that would not leave an open quote open. A *run* is a
+series of them in which each could close the quote that the one before could open, and runs are
+resolved on their own. A first pass sums every split up in one row, which shows the runs that cross
+from split to split. The lines of these *seams* are all that is shuffled, and no text is stored.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claque import schemas
 from claque.functions.csv_fields import INSIDE_QUOTES
-from claque.operators.columns import named
+from claque.operators.columns import named, stack
 from claque.operators.ordering import with_running_totals
-from claque.operators.skew import join_lookup
+from claque.plans.tasks import Columns, map_partitions
 from claque.plans.workspace import save
+from claque.sources.dataset import empty_frame
 from claque.sources.files import require_paths
 
 _FIELD = rf'(?:"{INSIDE_QUOTES}"|[^",]*+)'
 _LEAVES_QUOTE_OPEN = rf'\A(?:{_FIELD},)*+"{INSIDE_QUOTES}\z'
 _ENDS_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
-_NO_PART_OF_A_NAME = r'["\r﻿]'
-_CASES = {"outside": False, "inside": True}
+_NO_PART_OF_A_NAME = '["\r﻿]'
+_BLANK = " \t\r﻿"
+
+# The splits' summaries are broadcast in portions of about this size.
+_BYTES_PER_PORTION = 16 * 1024 * 1024
+_BYTES_PER_SUMMARY = 64
+
+
+class Export(NamedTuple):
+    """Raw ``records``, and a cheaper frame that has each of their ``header_line`` values."""
 
+    records: DataFrame
+    headers: DataFrame
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records at a path: a Parquet table of records if it ends in ``.parquet``, else CSV."""
+
+def read_export(spark: SparkSession, path: str) -> Export:
+    """The export at a path: a Parquet table of records if it ends in ``.parquet``, else CSV."""
     require_paths(spark, path)
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(schemas.RAW_RECORD).parquet(path)
-    return read_csv_records(spark, path)
+        records = spark.read.schema(schemas.RAW_RECORD).parquet(path)
+        return Export(records, records)
+    return read_csv_export(spark, [path])
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A value that changes with the names, sizes or modification times of the files at a path."""
+    require_paths(spark, path)
+    listing = spark.read.option("recursiveFileLookup", True).format("binaryFile").load(path)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_export(spark: SparkSession, paths: Sequence[str]) -> Export:
     """Every non-blank record of some CSV files, unparsed and with its own file's header.
 
-    ``record_id`` is the number of the record's first line, counting through the files in name
-    order. Lines are joined only if their quote closes properly, so a record that was cut short
-    inside quotes stays a bad record of its own and does not swallow those after it.
+    The header is the first line that is not blank. ``record_id`` is the number of the record's
+    first line, counting through the files in name order. A record that was cut short inside quotes
+    stays a bad record of its own and does not swallow those after it. The files are read more than
+    once and must not change meanwhile.
     """
-    lines = save(_read_lines(spark, path)).rows
-    numbered = join_lookup(lines, _describe_splits(lines), ["split", "file_name"]).withColumn(
-        "line", F.col("line") + F.col("shift")
+    lines = _read_lines(spark, paths)
+    splits = save(_describe_splits(lines)).rows
+    portions = splits.groupBy("portion").agg(
+        F.min("file_name"), F.max("file_name"), F.bool_or("has_seam")
     )
-    body = numbered.where(F.col("line") > F.col("header_at"))
-    placed = body.join(_lines_of_long_records(body), "line", "left")
+    parts, seams = [], []
+    for portion, first_file, last_file, has_seams in portions.collect():
+        in_portion = splits.where(F.col("portion") == portion)
+        in_files = lines.where(F.col("file_name").between(first_file, last_file))
+        in_files = in_files.drop("file_name", "offset")
+        parts.append(_own_records(in_files, in_portion))
+        if has_seams:
+            seams.append(_seam_lines(in_files, in_portion.where("has_seam")))
+    if seams:
+        parts.append(_seam_records(stack(seams)))
+    records = stack(parts) if parts else empty_frame(spark, schemas.RAW_RECORD)
+    trimmed = records.withColumn("csv_record", F.rtrim("csv_record", F.lit("\r")))
+    return Export(trimmed.where(F.col("csv_record") != ""), splits.select("header_line"))
 
-    origin = ("file_name", "header_line")
-    texts = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
-    long = placed.where("head IS NOT NULL").groupBy("head", *origin).agg(F.array_join(texts, "\n"))
-    return (
-        placed.where("head IS NULL")
-        .select("line", *origin, "text")
-        .union(long)
-        .toDF(*schemas.RAW_RECORD.names)
-        .withColumn("csv_record", F.rtrim("csv_record", F.lit("\r")))
-        .where(F.col("csv_record") != "")
-    )
 
-
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, and whether a quote is open after it if it starts outside or inside one."""
-    text = F.col("value")
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line in file order, and whether it could open a quote or close one."""
+    text = F.make_valid_utf8("value")
     resumed = F.concat(F.lit('"'), text)
     has_quote = text.contains('"')
-    opens = has_quote & text.rlike(_LEAVES_QUOTE_OPEN)
-    stays_open = ~has_quote | resumed.rlike(_LEAVES_QUOTE_OPEN)
-    closes = has_quote & resumed.rlike(_ENDS_RECORD)
-    return spark.read.text(path, lineSep="\n").select(
+    file_name, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return spark.read.text(list(paths), lineSep="\n").select(
         *named(
-            file_name=F.col("_metadata.file_path"),
-            split=F.col("_metadata.file_block_start"),
-            line=F.monotonically_increasing_id(),
+            file_name=file_name,
+            offset=offset,
+            split=F.xxhash64(file_name, offset),
             text=text,
-            has_quote=has_quote,
-            opens=opens,
-            stays_open=stays_open,
-            closes=closes,
+            is_marked=has_quote & ~resumed.rlike(_LEAVES_QUOTE_OPEN),
+            opens=has_quote & text.rlike(_LEAVES_QUOTE_OPEN),
+            closes=has_quote & resumed.rlike(_ENDS_RECORD),
         )
     )
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
-    """Per split: the ``shift`` that numbers its lines consecutively, and its file's header."""
-    sizes = lines.groupBy("file_name", "split").agg(*named(size=F.count("*"), line=F.min("line")))
-    first_lines = join_lookup(lines.select("line", "text"), sizes, "line")
-    splits = with_running_totals(first_lines, ["file_name", "split"], lines_so_far=F.col("size"))
-    starts_at = F.col("lines_so_far") - F.col("size") + 1
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    return splits.select(
-        "file_name",
-        "split",
+    """Per split: its file's header, the number of its first line, and where its seams lie.
+
+    The split's own records begin from ``own_start`` up to ``own_stop``. The lines before belong to
+    ``head_seam`` and those after to ``tail_seam``.
+    """
+    summaries = map_partitions(
+        lines,
+        _summarize,
+        "file_name string, offset long, split long, size long, filled_at long, filled string, "
+        "first_closes boolean, head_stop long, last_opens boolean, tail_start long",
+    )
+    in_file = Window.partitionBy("file_name").orderBy("offset")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    from_here_on = Window.partitionBy("file_name").orderBy(F.desc("offset"))
+    was_open = F.last("last_opens", ignorenulls=True).over(earlier)
+    will_close = F.last("first_closes", ignorenulls=True).over(from_here_on)
+    is_joined, joins_next = F.col("is_joined"), F.lead("is_joined", 1, False).over(in_file)
+    lines_before = F.sum("size").over(in_file) - F.col("size")
+    header = F.regexp_replace(F.first("filled", True).over(in_file), _NO_PART_OF_A_NAME, "")
+    passes_through = is_joined & (F.col("head_stop") > F.col("tail_start"))
+    described = summaries.withColumn("is_joined", (was_open & will_close).eqNullSafe(True)).select(
+        *("file_name", "offset", "split", "size"),
         *named(
-            starts_at=starts_at,
-            shift=starts_at - F.col("line"),
-            header_at=F.first(starts_at).over(in_file),
-            header_line=F.regexp_replace(F.first("text").over(in_file), _NO_PART_OF_A_NAME, ""),
+            header_line=header,
+            header_at=F.min(lines_before + F.col("filled_at")).over(in_file) - lines_before,
+            own_start=F.when(is_joined, F.col("head_stop")).otherwise(0),
+            own_stop=F.when(joins_next, F.col("tail_start")).otherwise(F.col("size")),
+            has_seam=is_joined | joins_next,
+            new_seam=F.when(joins_next & ~passes_through, F.col("split")),
         ),
     )
+    seam = F.last("new_seam", ignorenulls=True)
+    seams = {"head_seam": seam.over(earlier), "tail_seam": seam.over(in_file)}
+    with save(described.withColumns(seams)) as splits:
+        room = F.octet_length(F.concat_ws("", "file_name", "header_line")) + _BYTES_PER_SUMMARY
+        totals = with_running_totals(splits, ["file_name", "offset"], end=F.col("size"), room=room)
+    return totals.withColumns(
+        {
+            "first_line": F.col("end") - F.col("size") + 1,
+            "portion": F.floor(F.col("room") / _BYTES_PER_PORTION),
+        }
+    )
 
 
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """Each ``line`` of a record that has several, with the record's first line as ``head``.
+def _own_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for place, some in _stretches(batches, "split"):
+            bounds, texts = _join_lines(some)
+            yield some["split"][: len(texts)], place + bounds[:-1], place + bounds[1:], texts
 
-    Only lines with a quote can open or close one, and their text is no longer needed.
-    """
-    walked = save(_walk_splits(lines.where("has_quote"))).rows
-    head = F.coalesce(_actual("head"), "earlier_head").alias("head")
-    tails = join_lookup(walked, _split_openings(walked), "starts_at").where(~_actual("open"))
-    spans = tails.select(head, "line").where("head < line")
-    return save(spans.withColumn("line", F.explode(F.sequence("head", "line")))).rows
-
-
-def _walk_splits(lines: DataFrame) -> DataFrame:
-    """For both cases: whether a quote is open after each line, and its record's first line."""
-    in_split = Window.partitionBy("starts_at").orderBy("line")
-    outside, inside = F.col("opens"), F.expr("stays_open OR (opens AND NOT closes)")
-    states = {case: _open_after(outside, inside, _CASES[case], in_split) for case in _CASES}
-
-    def head(case: str) -> Column:
-        was_open = F.lag(f"open_{case}", 1, _CASES[case]).over(in_split)
-        starts_record = ~(was_open & F.expr("stays_open OR closes"))
-        return F.last(F.when(starts_record, F.col("line")), ignorenulls=True).over(in_split)
-
-    return lines.withColumns({f"open_{case}": state for case, state in states.items()}).select(
-        "header_at",
-        "starts_at",
-        "line",
-        *(f"open_{case}" for case in _CASES),
-        *(head(case).alias(f"head_{case}") for case in _CASES),
+    records = map_partitions(lines, assemble, "split long, line long, stop long, text string")
+    return (
+        records.join(F.broadcast(splits), "split")
+        .where("line >= own_start AND line < own_stop AND stop > header_at + 1")
+        .select(F.col("first_line") + F.col("line"), "file_name", "header_line", "text")
+        .toDF(*schemas.RAW_RECORD.names)
     )
 
 
-def _split_openings(walked: DataFrame) -> DataFrame:
-    """Per split: whether it begins inside quotes, and the first line of the record before it."""
-    outcomes = [f"{kind}_{case}" for kind in ("open", "head") for case in _CASES]
-    in_file = Window.partitionBy("header_at").orderBy("starts_at")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    ends_inside = _open_after(F.col("open_outside"), F.col("open_inside"), False, in_file)
+def _seam_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for place, some in _stretches(batches, "split"):
+            yield *some.columns, place + np.arange(len(some))
+
+    numbered = map_partitions(
+        lines.join(F.broadcast(splits), "split", "left_semi"),
+        number,
+        "split long, text string, is_marked boolean, opens boolean, closes boolean, line long",
+    )
     return (
-        walked.groupBy("header_at", "starts_at")
-        .agg(*(F.max_by(name, "line").alias(name) for name in outcomes))
-        .withColumn("begins_inside", F.lag(ends_inside, 1, False).over(in_file))
-        .withColumn("earlier_head", F.last(_actual("head"), ignorenulls=True).over(earlier))
-        .select("starts_at", "begins_inside", "earlier_head")
+        numbered.join(F.broadcast(splits), "split")
+        .where("(line < own_start OR line >= own_stop) AND line > header_at")
+        .select(
+            F.expr("if(line < own_start, head_seam, tail_seam)").alias("seam"),
+            (F.col("first_line") + F.col("line")).alias("record_id"),
+            *("file_name", "header_line", "text", "is_marked", "opens", "closes"),
+        )
     )
 
 
-def _open_after(outside: Column, inside: Column, begins_inside: bool, order: WindowSpec) -> Column:
-    """Whether a quote is open after each row, given the row's outcome from either state.
+def _seam_records(lines: DataFrame) -> DataFrame:
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, some in _stretches(batches, "seam"):
+            bounds, texts = _join_lines(some)
+            origins = some.select(["record_id", "file_name", "header_line"]).take(bounds[:-1])
+            yield *origins.columns, texts
+
+    ordered = lines.repartition("seam").sortWithinPartitions("seam", "record_id")
+    return map_partitions(ordered, assemble, schemas.RAW_RECORD.simpleString())
+
+
+def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Per split: its first line that is not blank, and the ends of its first and last run."""
+    for split, stretches in groupby(_stretches(batches, "split"), lambda each: each[1]["split"][0]):
+        filled, head, tail = None, None, (None, 0)
+        for place, some in stretches:
+            at = pc.index(pc.equal(pc.utf8_trim(some["text"], _BLANK), ""), False).as_py()
+            if at >= 0:
+                filled = filled or (place + at, some["text"][at].as_py())
+            marked, runs = _runs(some)
+            if len(marked):
+                head = head or (some["closes"][marked[0]].as_py(), place + marked[runs[1] - 1] + 1)
+                tail = some["opens"][marked[-1]].as_py(), place + marked[runs[-2]]
+        size = place + len(some)
+        row = some["file_name"][0].as_py(), some["offset"][0].as_py(), split.as_py(), size
+        yield [[value] for value in row + (filled or (None, None)) + (head or (None, size)) + tail]
+
+
+def _join_lines(lines: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+    """Where the records among some lines begin and the last one ends, and their texts.
+
+    The lines of a run pair up. If one is left over, it is a record that was cut short: the last,
+    unless that one can only close a quote, and then the first.
+    """
+    marked, runs = _runs(lines)
+    sizes = np.diff(runs)
+    skips_first = (sizes % 2 == 1) & ~np.asarray(lines["opens"])[marked[runs[1:] - 1]]
+    places = np.arange(len(marked)) - np.repeat(runs[:-1] + skips_first, sizes)
+    closing = np.flatnonzero((places > 0) & (places % 2 == 1))
+    depth = np.zeros(len(lines) + 1, np.int64)
+    depth[marked[closing - 1] + 1], depth[marked[closing] + 1] = 1, -1
+    bounds = np.flatnonzero(np.cumsum(depth) == 0)
+    return bounds, pc.binary_join(pa.ListArray.from_arrays(bounds, lines["text"]), "\n")
+
+
+def _runs(lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the marked lines, and the offsets between the runs among them."""
+    marked = np.flatnonzero(lines["is_marked"])
+    opens, closes = (np.asarray(lines[flag])[marked] for flag in ("opens", "closes"))
+    breaks = np.ones(len(marked) + 1, bool)
+    breaks[1:-1] = ~(opens[:-1] & closes[1:])
+    return marked, np.flatnonzero(breaks)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The lines of each key in batches that cut no run, with the place of each batch's first line.
 
-    A row fixes the state, keeps it or flips it. So the state after a row is the one fixed last,
-    flipped as often as rows have done since.
+    Lines are held back only while a quote may be open, so a split can be of any size.
     """
-    flipped = F.count_if(outside & ~inside).over(order) % 2 == 1
-    fixed = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(order)
-    return F.coalesce(fixed, F.lit(begins_inside)) != flipped
 
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch[key]).run_ends.to_pylist()
+            yield from (batch[start:stop] for start, stop in pairwise([0, *ends]))
 
-def _actual(kind: str) -> Column:
-    inside, outside = F.col(f"{kind}_inside"), F.col(f"{kind}_outside")
-    return F.when(F.col("begins_inside"), inside).otherwise(outside)
+    for _, group in groupby(pieces(), lambda piece: piece[key][0]):
+        place, held = 0, []
+        for piece in group:
+            held.append(piece)
+            if len(held) > 1 and not piece["is_marked"].true_count:
+                continue
+            lines = pa.concat_batches(held)
+            marked, runs = _runs(lines)
+            may_go_on = len(marked) and lines["opens"][marked[-1]].as_py()
+            stop = int(marked[runs[-2]]) if may_go_on else len(lines)
+            if stop:
+                yield place, lines[:stop]
+            place, held = place + stop, [lines[stop:]] if may_go_on else []
+        if held:
+            yield place, pa.concat_batches(held)

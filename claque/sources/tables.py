@@ -21,6 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
+from claque.plans.workspace import cached
 from claque.sources import files
 from claque.sources.csv import csv_writer, own_csv_reader
 from claque.sources.dataset import empty_frame
@@ -207,6 +208,35 @@ class CsvTable(Table):
         return csv_writer(rows)
 
 
+class Report(CsvTable):
+    """A CSV table that also keeps a copy of its current rows at the fixed path ``latest``.
+
+    The copy is swapped by two renames, between which the path is absent; it never mixes versions.
+    The copy it replaces becomes one more superseded folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.latest = f"{path}/latest"
+        self._own_copy: files.OwnFolder | None = None
+
+    def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
+        """Make these rows the whole table, and then its copy."""
+        with cached(rows):
+            super().replace(rows, receipt)
+            copy = self._version_folder()
+            self._writer(rows).save(copy.path)
+        if files.exists(self.spark, self.latest):
+            files.move(self.spark, self.latest, (self._own_copy or self._version_folder()).path)
+        files.move(self.spark, copy.path, self.latest)
+        if self._own_copy:
+            self._own_copy.remove()
+        self._own_copy = copy
+
+    def _version_folder(self) -> files.OwnFolder:
+        return files.OwnFolder(self.spark, self.path, f"{self._head.version:08d}")
+
+
 def data_paths(spark: SparkSession, path: str) -> list[str]:
     """The current folders of a published table, or the path itself if it holds plain files."""
     table = Table(spark, path)

@@ -16,11 +16,12 @@ from claque import schemas
 from claque.functions.csv_fields import NULL_MARKERS
 from claque.jobs.ingest import Snapshot
 from claque.operators.records import parse_records, rejected
+from claque.sources import exports
 from claque.sources.csv import read_csv, read_csv_inferred, write_single_csv
 from claque.sources.dataset import empty_frame, small_frame
-from claque.sources.exports import read_csv_records
+from claque.sources.exports import read_csv_export
 from claque.sources.tables import CsvTable
-from tests.support.compare import FAILURES, assert_rows, settings
+from tests.support.compare import AS_IF_LARGE, FAILURES, assert_rows, settings
 
 
 def read_text(spark, folder, content, columns, **options):
@@ -151,7 +152,7 @@ def test_files_split_into_the_same_records_wherever_they_are_cut(spark, tmp_path
         (tmp_path / name).write_text(ending.join([header, *records, ""]), newline="")
         expected += [(name, header, record) for record in records]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        found = read_csv_records(spark, str(tmp_path)).collect()
+        found = read_csv_export(spark, [str(tmp_path)]).records.collect()
     assert_rows([(Path(r.file_name).name, r.header_line, r.csv_record) for r in found], expected)
     assert len({row.record_id for row in found}) == len(found)
 
@@ -160,6 +161,49 @@ def test_a_record_cut_inside_quotes_does_not_swallow_the_next(spark, tmp_path):
     records = ['1,"cut', "2,plain", '3,"two\nlines"', '4,stray"quote', '5,"cut again', "6,last"]
     content = "\n".join(['﻿"id","text"', *records[:4], "", *records[4:]])
     (tmp_path / "export.csv.gz").write_bytes(gzip.compress(content.encode()))
-    found = read_csv_records(spark, str(tmp_path))
+    found = read_csv_export(spark, [str(tmp_path)]).records
     assert found.columns == schemas.RAW_RECORD.names
     assert_rows(found.select("header_line", "csv_record"), [("id,text", r) for r in records])
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [("5", "100"), ("23", "2"), ("999", "1")])
+def test_blank_first_lines_and_fields_that_open_with_a_line_break(
+    spark, tmp_path, monkeypatch, split_bytes, batch_rows
+):
+    records = ['1,"cut', "2,plain", '3,"\nmore\ntext"', '4,"ends with,\n"', '5,"\n,"', "6,last"]
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text("\n".join(["", " \r", "", "id,text", *records]))
+    monkeypatch.setattr(exports, "_BYTES_PER_PORTION", 3000)
+    cuts = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
+    }
+    with settings(spark, cuts):
+        found = sorted(read_csv_export(spark, [str(tmp_path)]).records.collect())
+    assert [row[2:] for row in found] == [("id,text", record) for record in records * 2]
+    assert [row.record_id for row in found[:7]] == [5, 6, 7, 10, 12, 14, 19]
+
+
+def test_records_within_a_split_are_never_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "export.csv").write_text('id,text\n0,"two\nlines"\n' + "1,plain\n" * 20_000)
+    with settings(spark, AS_IF_LARGE):
+        records = read_csv_export(spark, [str(tmp_path)]).records
+        records.explain()
+        assert "partitioning(" not in capsys.readouterr().out
+        assert records.count() == 20_001
+
+
+def test_files_with_too_many_column_names_are_set_aside(spark, tmp_path):
+    good, headless = ("username,mood", ["ann,glad"]), ("1,bob,hello", ["2,cal,hi"])
+    snapshot = Snapshot(spark, str(tmp_path))
+    snapshot.ingest(record_frame(spark, *good).union(record_frame(spark, *headless)), most_extras=2)
+    assert_rows(snapshot.tweets().select("username", "mood"), [("ann", "glad")])
+    assert_rows(snapshot.rejected(), [(0, "file", "too_many_columns", "2,cal,hi")])
+
+
+def test_further_time_forms_are_read_as_written(spark):
+    times = ["2024-03-10T02:30:00Z", "2024-03-10T02:30:00+07:00", "2024-02-30T00:00:00Z", "soon"]
+    records = record_frame(spark, "created_at", times)
+    parsed = parse_records(records, time_formats=["yyyy-MM-dd'T'HH:mm:ssXXX"])
+    expected = [(datetime(2024, 3, 10, 2, 30), None), (None, "bad_time")] * 2
+    assert_rows(parsed.select("created_at", "rejection.reason"), expected)

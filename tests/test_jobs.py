@@ -12,6 +12,7 @@ from claque.jobs.ingest import Snapshot
 from claque.jobs.join import join_reports
 from claque.jobs.reports import Reports
 from claque.operators.accounts import user_activity
+from claque.plans.workspace import shared_folder
 from claque.privacy.sample_keys import CURRENT
 from claque.sources.dataset import read_tweets
 from claque.sources.tables import Table
@@ -90,6 +91,17 @@ def test_detection_resumes_at_the_failed_stage(spark, source, output):
     assert len(published_rows(spark, f"{output}/encrypted_data")) == 5
 
 
+def test_a_changed_source_starts_a_new_run_with_reports_at_a_fixed_path(spark, source, output):
+    scratch_before = set(Path(shared_folder(spark).removeprefix("file:")).glob("saved-*"))
+    with stopped_before("encrypted_data/_commits"):
+        detect_buzzers(spark, source, output, CURRENT)
+    Path(source).write_text(EXPORT.replace("o'neil", "zed"))
+    assert_rows(detect_buzzers(spark, source, output, CURRENT), [("zed", *BUZZER[1:])])
+    plainly_read = spark.read.csv(f"{output}/potential_buzzers/latest", header=True)
+    assert_rows(plainly_read.select("username"), [["zed"]])
+    assert set(Path(shared_folder(spark).removeprefix("file:")).glob("saved-*")) == scratch_before
+
+
 def test_detection_without_a_key_writes_nothing(spark, source, output):
     with pytest.raises(ValueError, match="key is required"):
         detect_buzzers(spark, source, output, None)
@@ -144,6 +156,7 @@ def test_the_chain_resumes_without_loading_a_table_twice(spark, source, output,
     outcomes = raw_to_warehouse(spark, source, output, ParquetWarehouse(spark, tables), CURRENT)
     assert table_sizes(spark, tables) == TABLE_SIZES
     assert [outcome.table_rows for outcome in outcomes] == list(TABLE_SIZES.values())
+    assert {outcome.outcome for outcome in outcomes} == {"loaded"}
 
 
 def test_the_three_commands_in_a_row(spark, source, output, tmp_path, monkeypatch, capsys):
@@ -158,7 +171,8 @@ def test_the_three_commands_in_a_row(spark, source, output, tmp_path, monkeypatc
     assert cli.main(["load", output, tables]) == cli.BAD_INPUT
     assert cli.main(["join", *reports, f"{output}/buzzers_user_activity.csv"]) == 0
     assert cli.main(["load", output, tables]) == cli.LOAD_REFUSED
-    assert "encrypted_data: null_key" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "encrypted_data: null_key" in printed and "--key-every-tweet" in printed
     assert table_sizes(spark, tables) == TABLE_SIZES | {schemas.ENCRYPTED_DATA: 0}
 
 
