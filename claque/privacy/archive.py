@@ -85,7 +85,8 @@ def add_unseen(archive: Table, tweets: DataFrame, keys: Sequence[Key], run_at: d
     appended in one commit, and repeating the call adds nothing.
     """
     stored = archive.read()
-    known = archived_ids(stored, keys).select("id_str").distinct()
+    rows, opened = open_columns(stored, ["id_str"], keys)
+    known = rows.select(opened["id_str"].text.alias("id_str")).distinct()
     latest = greatest_per_key(having(tweets, "id_str"), ["id_str"], ["fetched_at"])
     unseen = protect(latest.join(known, "id_str", "left_anti"), keys[0]).withColumns(
         {"created_at": F.col("created_at").cast("string"), "run_at": time_literal(run_at)}

@@ -1,6 +1,8 @@
 """Remove the posts of authors who asked for it."""
 
+import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +13,36 @@ from claque.operators.posts import having
 from claque.operators.skew import join_lookup
 from claque.operators.tokens import open_columns
 from claque.plans.parallel import together
-from claque.plans.workspace import checkpoint
+from claque.plans.workspace import checkpoint, save, scratch_scope
 from claque.sources.tables import Table
 
+log = logging.getLogger(__name__)
 
+
+class Erasure(NamedTuple):
+    """One receipt per author, and the ``pending_folders`` of earlier versions that still exist."""
+
+    receipts: DataFrame
+    pending_folders: list[str]
+
+    @property
+    def is_complete(self) -> bool:
+        """Whether no version of the tables holds the erased rows any more."""
+        return not self.pending_folders
+
+
+@scratch_scope()
 def erase_authors(
     requests: DataFrame, snapshot: Table, archive: Table, keys: Sequence[Key]
-) -> DataFrame:
+) -> Erasure:
     """Rewrite both tables without the requesting authors and return one receipt per author.
 
     A receipt counts the author's requests and the rows removed from each table. An archive row
     belongs to the ID its token opens to, or to the bare ID that some runs left unencrypted. The
     remaining rows keep their tokens.
 
-    Versions that earlier jobs wrote still hold the rows until the tables' ``superseded`` folders
-    are expired; only then is the erasure complete.
+    Versions that earlier jobs wrote are never deleted here. They are logged and returned, and the
+    erasure stays pending until they have been expired.
     """
     authors = (
         having(requests, "user_id_str")
@@ -37,24 +54,28 @@ def erase_authors(
     author = F.coalesce(opened["user_id_str"].plain_id, "user_id_str")
     in_snapshot = plain.withColumn("author", F.col("user_id_str"))
     in_archive = opened_rows.select(*protected.columns, author.alias("author"))
+    wanted = save(authors.select("author", F.lit(True).alias("is_erased"))).rows
 
-    def matched(rows: DataFrame, how: str) -> DataFrame:
-        return join_lookup(rows, authors.select("author"), "author", how)
-
-    def removed(rows: DataFrame, name: str) -> DataFrame:
-        return matched(rows, "left_semi").groupBy("author").agg(F.count("*").alias(name))
+    def rewrite(table: Table, rows: DataFrame, count_name: str) -> DataFrame:
+        marked = join_lookup(rows, wanted, "author", "left")
+        # Only IDs that the requests already name reach the scratch folder.
+        marked = save(marked.withColumn("author", F.when(F.col("is_erased"), F.col("author")))).rows
+        table.replace(marked.where("is_erased IS NULL").select(*rows.drop("author").columns))
+        table.remove_own_superseded()
+        return marked.where("is_erased").groupBy("author").agg(F.count("*").alias(count_name))
 
+    from_snapshot, from_archive = together(
+        requests.sparkSession,
+        lambda: rewrite(snapshot, in_snapshot, "snapshot_rows"),
+        lambda: rewrite(archive, in_archive, "archive_rows"),
+    )
     receipts = checkpoint(
-        authors.join(removed(in_snapshot, "snapshot_rows"), "author", "left")
-        .join(removed(in_archive, "archive_rows"), "author", "left")
+        authors.join(from_snapshot, "author", "left")
+        .join(from_archive, "author", "left")
         .fillna(0, ["snapshot_rows", "archive_rows"])
         .withColumnRenamed("author", "user_id_str")
     )
-
-    def rewrite(table: Table, rows: DataFrame) -> None:
-        table.replace(matched(rows, "left_anti").drop("author"))
-        table.remove_own_superseded()
-
-    spark = requests.sparkSession
-    together(spark, lambda: rewrite(snapshot, in_snapshot), lambda: rewrite(archive, in_archive))
-    return receipts
+    pending = [*snapshot.superseded(), *archive.superseded()]
+    for folder in pending:
+        log.warning("The erasure is pending until %s is expired", folder)
+    return Erasure(receipts, pending)

@@ -86,7 +86,8 @@ def erase_accounts(
     copies = side_by_side(
         spark, lambda name: _stored_copy(spark, data_dir, name), ["tweets", "encrypted_tweets"]
     )
-    return erase_authors(read_table(spark, data_dir, "erasure_requests"), *copies, [key, old_key])
+    requests = read_table(spark, data_dir, "erasure_requests")
+    return erase_authors(requests, *copies, [key, old_key]).receipts
 
 
 def _read_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,3 +152,18 @@ def test_erasure_keeps_every_other_row_as_it_is(spark, awkward_dir, tmp_path):
         assert 0 < len(kept) < len(rows)
         assert_rows(tables[name].read(), kept)
         assert tables[name].superseded() == []
+
+
+def test_erasure_names_the_earlier_versions_that_hold_the_rows(spark, awkward_dir, tmp_path):
+    written = [stored_copy(spark, awkward_dir, n, tmp_path) for n in ("tweets", "encrypted_tweets")]
+    reopened = (Table(spark, table.path) for table in written)
+    erasure = erase_authors(read_table(spark, awkward_dir, "erasure_requests"), *reopened, KEYS)
+    assert not erasure.is_complete
+    assert erasure.pending_folders == [folder for table in written for folder in table.folders()]
+
+
+def test_an_id_that_reads_like_a_missing_one_is_merged_once(spark, empty_dir, tmp_path):
+    table = stored_copy(spark, empty_dir, "encrypted_tweets", tmp_path)
+    for _ in range(2):
+        archive.add_unseen(table, tweet_frame(spark, [{"id_str": "nan"}]), KEYS, START)
+    assert table.read().count() == 1
