@@ -1,18 +1,14 @@
 """The maintenance jobs, run on a dataset folder: store the tweets, then apply the updates."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claque import schemas
-from claque.functions.times import time_literal
-from claque.jobs.load import runs_in
 from claque.jobs.reports import Reports
 from claque.maintenance import upserts
 from claque.maintenance.totals import RunningTotals, refresh
 from claque.operators.accounts import account_totals
 from claque.plans.workspace import new_folder
 from claque.sources.dataset import read_table, read_tweets
-from claque.sources.tables import Receipt, Table
+from claque.sources.tables import Receipt
 
 
 def upsert_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +20,9 @@ def upsert_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per account, after merging the activity reports run by run."""
-    reports = read_table(spark, data_dir, "activity_reports")
-    table = Table(spark, new_folder(spark, "current-activity"))
-    table.create(schemas.CURRENT_ACTIVITY)
-    for run_at in runs_in(reports):
-        upserts.merge_activity(table, reports.where(F.col("run_at") == time_literal(run_at)))
+    """One current row per account, after merging the backlog of activity reports."""
+    table = upserts.activity_table(spark, new_folder(spark, "current-activity"))
+    upserts.merge_activity(table, read_table(spark, data_dir, "activity_reports"))
     return table.read()
 
 

@@ -12,6 +12,7 @@ from claque.sources.tables import Table
 
 _ID_GROUPS = 64
 _LEADING_DIGITS = 4
+_ACCOUNT_BUCKETS = 16
 
 
 def tweet_table(spark: SparkSession, path: str) -> Table:
@@ -29,6 +30,11 @@ def daily_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition=F.col("post_date"))
 
 
+def activity_table(spark: SparkSession, path: str, buckets: int = _ACCOUNT_BUCKETS) -> Table:
+    """A table of accounts filed by hashed name. Always open it with the same ``buckets``."""
+    return Table(spark, path, partition=F.pmod(F.xxhash64("username"), buckets))
+
+
 def upsert(table: Table, delivery: DataFrame, key: Order, precedence: Order) -> list[str]:
     """Keep the greatest row per key, rewriting only the partitions that the delivery touches.
 
@@ -71,8 +77,9 @@ def daily_changes(before: DataFrame, after: DataFrame, touched: list[str]) -> Da
 def merge_activity(table: Table, reports: DataFrame) -> None:
     """Keep each account's row of its latest run, with the first and the last run it was in.
 
-    ``reports`` holds one or more runs. Totals are replaced, never added, and accounts that the
-    new runs lack stay.
+    ``reports`` holds any number of runs, which are merged in one pass. Totals are replaced, never
+    added, and accounts that the new runs lack stay. Of an ``activity_table`` only the buckets that
+    the runs touch are rewritten.
     """
     incoming = with_finite_ratios(having(reports, "username")).select(
         *schemas.ACTIVITY_REPORT.names,
@@ -80,11 +87,16 @@ def merge_activity(table: Table, reports: DataFrame) -> None:
     )
     table.create(schemas.CURRENT_ACTIVITY)
     latest = F.max(F.struct("last_run_at", "engagement", *TOTALS, "engagement_rate"))
+    touched = None if table.partition is None else table.partitions_of(incoming)
     merged = (
-        table.read()
+        table.read(touched)
         .unionByName(incoming)
         .groupBy("username")
         .agg(*named(first_run_at=F.min("first_run_at"), latest=latest))
         .select("username", "first_run_at", "latest.*")
+        .select(*schemas.CURRENT_ACTIVITY.names)
     )
-    table.replace(merged.select(*schemas.CURRENT_ACTIVITY.names))
+    if touched is None:
+        table.replace(merged)
+    else:
+        table.replace_partitions(table.clustered(merged), touched)

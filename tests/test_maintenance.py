@@ -4,13 +4,13 @@ from datetime import timedelta
 from pathlib import Path
 
 from claque.jobs.reports import Reports
-from claque.maintenance import sql, upserts
+from claque.maintenance import queries, sql, upserts
 from claque.maintenance.totals import RunningTotals, refresh
 from claque.operators.sql import FETCHES, activity_of, buzzers_of
 from claque.sources.dataset import read_table
 from claque.sources.tables import Table
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.datasets import RUNS, START, tweet_frame
+from tests.support.datasets import RUNS, START, tweet_frame, write_dataset
 from tests.support.faults import stopped_before
 
 
@@ -36,6 +36,16 @@ def test_activity_merges_in_any_order_and_repeatedly(spark, awkward_dir, tmp_pat
     assert_matches_sql(table.read(), awkward_dir, sql.UPSERT_USER_ACTIVITY_SQL)
 
 
+def test_a_backlog_of_a_thousand_runs_is_one_change(spark, tmp_path):
+    runs = [START + timedelta(minutes=5 * n) for n in range(1_000)]
+    history = [{"username": str(n % 2), "engagement": n, "run_at": at} for n, at in enumerate(runs)]
+    data_dir = write_dataset(tmp_path, {"activity_reports": history})
+    merged = queries.upsert_user_activity(spark, data_dir)
+    expected = [("0", 998, runs[0], runs[998]), ("1", 999, runs[1], runs[999])]
+    assert_rows(merged.select("username", "engagement", "first_run_at", "last_run_at"), expected)
+    assert all("/00000002-" in file for file in merged.inputFiles())
+
+
 def test_a_backfill_leaves_the_files_of_other_dates_alone(spark, tmp_path):
     def tweet(name, day, retweets):
         return {"id_str": name, "created_at": START + timedelta(day), "retweet_count": retweets}
