@@ -7,12 +7,12 @@ means are then merged into the segments.
 """
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claque.learning.features import log_count
+from claque.learning.k_means import converged_k_means
 from claque.operators.accounts import TOTALS, account_totals
 from claque.plans.workspace import checkpoint
 from claque.sources.dataset import small_frame
@@ -22,7 +22,7 @@ AXES = ("log_tweets", "log_retweets", "log_replies")
 
 _CLUSTERS_PER_SEGMENT = 16
 _MERGE_ATTEMPTS = 100
-_STEPS = 10
+_TOLERANCE = 0.01
 
 
 def segment_accounts(
@@ -56,11 +56,10 @@ def _means(points: DataFrame, group: Column) -> list[Row]:
 
 def _fine_clusters(points: DataFrame, most: int, seed: int) -> list[tuple]:
     """At most this many points, each followed by its weight, that stand for all points."""
-    few = points.take(most + 1)
-    if len(few) <= most:
-        return sorted(few)
+    if points.isEmpty():
+        return []
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
-    model = KMeans(k=most, weightCol="count", maxIter=_STEPS, seed=seed).fit(vectors)
+    model = converged_k_means(vectors, most, _TOLERANCE, seed, weightCol="count", initSteps=5)
     return sorted(row[1:] for row in _means(model.transform(vectors), F.col("prediction")))
 
 
@@ -84,10 +83,11 @@ def _k_means(
     while len(centres) < count:
         odds = weights * (squares().min(axis=1) if centres else 1)
         centres.append(rng.choice(points, p=odds / odds.sum()))
-    for _ in range(_STEPS):
-        nearest = squares().argmin(axis=1)
+    cost = np.inf
+    while (lower := weights @ squares().min(axis=1)) < cost:
+        cost, nearest = lower, squares().argmin(axis=1)
         centres = [np.average(points, 0, weights * (nearest == n)) for n in np.unique(nearest)]
-    return weights @ squares().min(axis=1), np.array(centres).tolist()
+    return lower, np.array(centres).tolist()
 
 
 def _nearest(centres: list[list[float]]) -> Column:

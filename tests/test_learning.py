@@ -4,13 +4,14 @@ import json
 import math
 import random
 from datetime import datetime, timedelta
+from itertools import product
 from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claque.learning import anomalies, classifier, expectation, queries, segments, topics
+from claque.learning import anomalies, classifier, expectation, k_means, queries, segments, topics
 from claque.learning.features import account_features, post_features
 from claque.operators.sql import ACCOUNTS, POSTS
 from claque.schemas import COUNTERS
@@ -186,6 +187,26 @@ def test_the_subject_that_buzzers_push_comes_first(spark):
     assert_rows([first[2:], second[2:]], [(370, 300, 1.0, 0.1, 10.0), (630, 0, 0.0, 0.9, 0.0)])
 
 
+def test_a_campaign_in_rare_words_is_not_credited_to_another_topic(spark):
+    rng = random.Random(0)
+    words = ["".join(letters) for letters in product("abcdefghijklm", repeat=4)][:21_000]
+    texts = [" ".join(words[start : start + 300]) for start in range(0, len(words), 300)] * 6
+    rng.shuffle(texts)
+    rows = [{"username": f"user{n}", "full_text": text} for n, text in enumerate(texts)]
+    campaign = {"username": "amp", "full_text": "zebra quartz", "retweet_count": 50}
+    rows += [campaign | {"id_str": str(n)} for n in range(5)]
+    found = topics.buzzer_topics(tweet_frame(spark, rows), topics=3).collect()
+    [pushed] = (row for row in found if row.buzzer_posts)
+    assert pushed.topic == 0 or "zebra" in pushed.top_words
+    assert sum(row.posts for row in found) == len(rows)
+
+
+def test_k_means_that_has_not_converged_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(k_means, "MOST_STEPS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        queries.account_segments(spark, sample_dir)
+
+
 def test_topic_shares_add_up(spark, awkward_dir):
     rows = queries.buzzer_topics(spark, awkward_dir).collect()
     assert sum(row.share_of_buzzer_posts for row in rows) == pytest.approx(1)
