@@ -1,8 +1,9 @@
 """Accounts that act together.
 
-Pairing everyone in a thread would be quadratic in a viral one. Both searches are exact, but draw
-their candidates only from the quieter threads of each account, and then look just those
-candidates up in the busy ones.
+Pairing everyone in a crowded thread would be quadratic. Both searches are exact, and rest on a pair
+having to share two threads. Each account takes the cheaper of two ways to its partners. One in
+quiet company is paired directly with those around it. One in crowds is *keyed*: it is listed under
+each two of its threads, and meets only other keyed accounts that share both.
 """
 
 from fractions import Fraction
@@ -13,69 +14,102 @@ from pyspark.sql import functions as F
 from claque.functions.numbers import floor_div
 from claque.functions.times import SECOND, micros, time_slice
 from claque.operators import graph
-from claque.operators.columns import named, suffix_columns
+from claque.operators.columns import named, stack, suffix_columns
 from claque.operators.posts import REPLY_TARGET, having
-from claque.operators.skew import join_lookup
-from claque.plans.workspace import checkpoint, save
+from claque.operators.skew import join_crowds, join_lookup
+from claque.plans.workspace import keeps_only_its_result, save
 
 _PAIR = ("username_a", "username_b")
+# A cell is a slot of time in one thread together with a slot in another.
+_CELL = ["thread_1", "slot_1", "thread_2", "slot_2"]
+_JOIN_KEYS = {"thread", "slot", *_CELL}
+_CELLS_AROUND = 9
+_STEPS_TO_LATER_CELLS = [[0, 1], [1, -1], [1, 0], [1, 1]]
 _THREADS_PER_SHARD = 100_000
+_LARGEST_FOLDED_SET = 256
+_TIERS_PER_SIZE = 256
 
 
+@keeps_only_its_result
 def co_repliers(tweets: DataFrame, seconds: int = 60, least_threads: int = 2) -> DataFrame:
-    """Pairs that replied within ``seconds`` of each other in at least ``least_threads`` threads.
-
-    Of two threads in which a pair meets, the quieter one is the busiest thread of neither
-    account. So leaving out every account's busiest thread loses no pair.
-    """
+    """Pairs that replied within ``seconds`` of each other in at least ``least_threads`` threads."""
     if least_threads < 2:
         raise ValueError("Meeting once is no coordination; least_threads must be at least 2")
     moments = _reply_moments(tweets, seconds)
-    quieter = moments.where("thread != busiest")
-    # Side a is the less active account, because its moments are fetched once per candidate.
-    candidates = _meetings(_side(quieter, "a"), _side(quieter, "b"), [], seconds).where(
-        _precedes("moments")
-    )
-    busiest = F.array_distinct(F.array("busiest_a", "busiest_b"))
-    met = named(threads=F.count_distinct("thread"), gap=F.min("gap"))
-    in_quieter = save(candidates.groupBy(*_PAIR, busiest.alias("unchecked")).agg(*met)).rows
-
-    probes = in_quieter.select(*_PAIR, F.explode("unchecked").alias("thread"))
-    probes = probes.join(_side(moments, "a"), ["username_a", "thread"])
-    in_busiest = _meetings(probes, _side(moments, "b"), ["username_b"], seconds)
-    return (
-        in_quieter.drop("unchecked")
-        .unionByName(in_busiest.groupBy(*_PAIR).agg(*met))
-        .groupBy(*_in_name_order())
-        .agg(
-            F.sum("threads").alias("shared_threads"),
-            floor_div(F.min("gap"), SECOND).alias("closest_seconds"),
-        )
-        .where(F.col("shared_threads") >= least_threads)
-    )
+    partial_counts = [_direct_meetings(moments, seconds), _keyed_meetings(_cells(moments), seconds)]
+    return _totals(stack(partial_counts)).where(F.col("shared_threads") >= least_threads)
 
 
+@keeps_only_its_result
 def rings(tweets: DataFrame, seconds: int = 60, least_threads: int = 2) -> DataFrame:
-    """Accounts linked by any chain of co-replying pairs; a ring is named by its lowest member."""
-    pairs = co_repliers(tweets, seconds, least_threads).select(*_PAIR).toDF("source", "target")
-    members = save(graph.components(save(pairs).rows)).rows
+    """Accounts linked by any chain of co-replying pairs; a ring is named by its lowest member.
+
+    Only for more than two ``least_threads`` are all the pairs listed on the way.
+    """
+    if least_threads == 2:
+        links = ring_links(tweets, seconds)
+    else:
+        links = co_repliers(tweets, seconds, least_threads).select(*_PAIR).toDF("source", "target")
+    members = save(graph.components(links)).rows
     groups = members.groupBy("component").agg(*named(ring=F.min("node"), ring_size=F.count("*")))
     named_members = join_lookup(members, groups, "component")
     return named_members.select(F.col("node").alias("username"), "ring", "ring_size")
 
 
+@keeps_only_its_result
+def ring_links(tweets: DataFrame, seconds: int) -> DataFrame:
+    """Enough links to connect all pairs that meet in two threads, without listing those of crowds.
+
+    The members of a cell have all met twice, so each is linked to the cell's lowest, its *hub*.
+    """
+    moments = _reply_moments(tweets, seconds)
+    direct = _totals(_direct_meetings(moments, seconds)).where("shared_threads > 1").select(*_PAIR)
+    cells = _cells(moments)
+    hubs = cells.groupBy(*_CELL).agg(F.min("username").alias("hub"))
+    members = save(join_lookup(cells, hubs, _CELL)).rows
+    links = direct.union(members.select("hub", "username")).union(_touching(members, seconds))
+    return graph.undirected(links.toDF("source", "target").where("source != target"))
+
+
+@keeps_only_its_result
 def similar_accounts(
     tweets: DataFrame, least_similarity: float = 0.5, least_threads: int = 3
 ) -> DataFrame:
-    """All pairs whose sets of replied-to threads reach a Jaccard similarity, by prefix filtering.
+    """All pairs whose sets of replied-to threads reach a Jaccard similarity.
 
-    Threads are ranked in tiers from quiet to busy. A similar pair shares so many threads that one
-    of them lies early in both rankings, and candidates come only from there.
+    Accounts with the same threads are searched as one, their *model*.
     """
-    members = _thread_members(tweets)
     threshold = Fraction(str(least_similarity))
-    account = Window.partitionBy("username")
-    tiers = checkpoint(
+    members = ranked_threads(tweets, least_threads)
+    twins = save(_with_models(members)).rows
+    models = twins.where("username = model").select("username")
+    members = save(join_lookup(members, models, "username", "left_semi")).rows
+    overlap, sizes = F.col("shared_threads"), (F.col("size_a"), F.col("size_b"))
+    with_itself = twins.where("username != model").select(
+        *named(username_a=F.col("model"), username_b=F.col("model")),
+        *named(size_a=F.col("size"), size_b=F.col("size"), shared_threads=overlap),
+    )
+    with_others = _count_shared(candidates(members, threshold), members)
+    counted = with_others.unionByName(with_itself.distinct())
+    similar = save(counted.where(_reaches(threshold, overlap, *sizes))).rows
+    pairs = similar.withColumnsRenamed({"username_a": "model_a", "username_b": "model_b"})
+    accounts = twins.select("model", "username")
+    pairs = pairs.join(_side(accounts, "a"), "model_a")
+    return (
+        join_crowds(pairs, _side(accounts, "b"), ["model_b"], "username_a")
+        .where("model_a != model_b OR username_a < username_b")
+        .select(*_in_name_order(), overlap, (overlap / (sum(sizes) - overlap)).alias("similarity"))
+    )
+
+
+def ranked_threads(tweets: DataFrame, least_threads: int) -> DataFrame:
+    """The threads that each ``username`` shares with anyone, ranked in tiers from quiet to busy.
+
+    ``size`` counts all the account's threads, ``left`` those from this one's tier on, and ``crowd``
+    the thread's accounts.
+    """
+    members, account = _thread_members(tweets), Window.partitionBy("username")
+    tiers = (
         members.groupBy("username", "tier")
         .count()
         .select(
@@ -86,27 +120,37 @@ def similar_accounts(
         )
         .where((F.col("size") >= least_threads) & (F.col("tier") > 0))
     )
-    shared = save(join_lookup(members, tiers, ["username", "tier"]).drop("tier")).rows
+    return save(join_lookup(members, tiers, ["username", "tier"]).drop("tier")).rows
+
 
-    def reaches(overlap: Column, size_a: Column, size_b: Column) -> Column:
-        return overlap * threshold.denominator >= (size_a + size_b - overlap) * threshold.numerator
+def candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of ``ranked_threads`` that can reach a similarity, by prefix filtering.
 
-    # ``left`` counts an account's threads from a tier on, so it bounds what a pair can share if
-    # it shares nothing earlier. Side a is the smaller set, whose best partner is as large as it.
+    A pair shares at most the threads ``left`` at its first shared one, and at most one more than
+    those left at its second. Side a is the smaller set, whose best partner is as large as it.
+    """
     size, left, sizes = F.col("size"), F.col("left"), (F.col("size_a"), F.col("size_b"))
-    candidates = (
-        _side(shared.where(reaches(left, size, size)), "a")
-        .join(_side(shared.where(reaches(left, size, left)), "b"), "thread")
-        .where(_precedes("size") & reaches(F.least("left_a", "left_b"), *sizes))
-        .select(*_PAIR, *sizes)
-        .distinct()
-    )
-    overlap = F.col("shared_threads")
-    return (
-        _count_shared(candidates, shared)
-        .where(reaches(overlap, *sizes))
-        .select(*_in_name_order(), overlap, (overlap / (sum(sizes) - overlap)).alias("similarity"))
-    )
+
+    def paired(rows_a: DataFrame, rows_b: DataFrame, *on: str) -> DataFrame:
+        side_a = _side(rows_a.where(_reaches(threshold, left, size, size)), "a")
+        side_b = _side(rows_b.where(_reaches(threshold, left, size, left)), "b")
+        return (
+            join_crowds(side_a, side_b, list(on), "username_a")
+            .where(_precedes("size") & _reaches(threshold, F.least("left_a", "left_b"), *sizes))
+            .select(*_PAIR, *sizes)
+        )
+
+    early = members.where(_reaches(threshold, left + 1, size, left + 1))
+    needs_two = ~_reaches(threshold, F.lit(1), F.max(size), F.lit(1))
+    is_keyed = needs_two & (F.sum("crowd") > F.pow(F.count("*"), 2))
+    ways = early.groupBy("username").agg(is_keyed.alias("is_keyed"))
+    early = save(join_lookup(early, ways, "username")).rows
+    direct, keyed = early.where("NOT is_keyed"), early.where("is_keyed")
+    twice = _in_two_threads(keyed.select("username", "size", "thread", "left"), "username", "size")
+    lefts = ("left_1", "left_2")
+    twice = save(twice.withColumn("left", F.least(F.greatest(*lefts), F.least(*lefts) + 1))).rows
+    found = [paired(direct, early, "thread"), paired(keyed, direct, "thread")]
+    return stack([*found, paired(twice, twice, "thread_1", "thread_2")]).distinct()
 
 
 def _thread_replies(tweets: DataFrame) -> DataFrame:
@@ -117,69 +161,165 @@ def _thread_replies(tweets: DataFrame) -> DataFrame:
 def _reply_moments(tweets: DataFrame, seconds: int) -> DataFrame:
     """One row per thread, account and second, for accounts with company in several threads."""
     time = micros("created_at")
-    moments = checkpoint(
+    moments = save(
         having(_thread_replies(tweets), "created_at")
         .groupBy("thread", "username", time_slice("created_at", SECOND).alias("second"))
         .agg(*named(first=F.min(time), last=F.max(time)))
         .withColumn("slot", floor_div(F.col("second"), seconds))
         .drop("second")
+    ).rows
+    crowds = (
+        _around(moments.select("thread", "slot"), "slot")
+        .groupBy("thread", "slot")
+        .agg(F.count("*").alias("crowd"))
+        .where("crowd > 1")
     )
-    threads = (
-        moments.groupBy("thread", "slot")
-        .count()
-        .groupBy("thread")
-        .agg(F.sum(F.pow("count", 2)).alias("crowding"))
-        .where(F.col("crowding") > 1)
-    )
-    in_company = join_lookup(moments, threads, "thread")
+    in_company = save(join_lookup(moments, crowds, ["thread", "slot"])).rows
+    direct_cost = F.sum("crowd") - F.max("crowd")
     accounts = (
-        in_company.groupBy("username")
+        in_company.groupBy("username", "thread")
+        .agg(*named(moments=F.count("*"), crowd=F.sum("crowd")))
+        .groupBy("username")
         .agg(
-            F.max_by("thread", F.struct("crowding", "thread")).alias("busiest"),
-            *named(moments=F.count("*"), has_several=F.min("thread") != F.max("thread")),
+            F.max_by("thread", F.struct("crowd", "thread")).alias("busiest"),
+            (direct_cost > _CELLS_AROUND * F.pow(F.sum("moments"), 2)).alias("is_keyed"),
+            *named(moments=F.sum("moments"), has_several=F.count("*") > 1),
         )
         .where("has_several")
     )
-    described = join_lookup(in_company, accounts, "username", counted_in=moments)
-    return save(described.drop("crowding", "has_several")).rows
+    return save(join_lookup(in_company, accounts, "username").drop("crowd", "has_several")).rows
+
+
+def _direct_meetings(moments: DataFrame, seconds: int) -> DataFrame:
+    """Partial counts for the pairs with an account that is not keyed, which is their side a.
+
+    Of two threads in which a pair meets, one is not that account's busiest. So candidates come
+    from its other threads, and just they are looked up in the busiest.
+    """
+    quieter = _around(_side(moments.where("NOT is_keyed AND thread != busiest"), "a"), "slot")
+    near = join_crowds(quieter, _side(moments, "b"), ["thread", "slot"], "username_a")
+    near = near.where(F.col("is_keyed_b") | _precedes("moments"))
+    in_quieter = save(_count_meetings(near.withColumn("gap", _gap()), seconds, "busiest_a")).rows
+    probes = in_quieter.select(*_PAIR, F.col("busiest_a").alias("thread"))
+    probes = _around(probes.join(_side(moments, "a"), ["username_a", "thread"]), "slot")
+    in_busiest = probes.join(_side(moments, "b"), ["thread", "slot", "username_b"])
+    in_busiest = _count_meetings(in_busiest.withColumn("gap", _gap()), seconds)
+    return in_quieter.drop("busiest_a").unionByName(in_busiest)
+
+
+def _cells(moments: DataFrame) -> DataFrame:
+    keyed = moments.where("is_keyed").select("username", "thread", "slot", "first", "last")
+    return save(_in_two_threads(keyed, "username")).rows
+
+
+def _keyed_meetings(cells: DataFrame, seconds: int) -> DataFrame:
+    """The counts for the pairs of keyed accounts that meet in two threads or more."""
+    nearby = _around(_around(_side(cells, "a"), "slot_1"), "slot_2")
+    near = join_crowds(nearby, _side(cells, "b"), _CELL, "username_a")
+    near = near.where(F.greatest(_gap("_1"), _gap("_2")) <= seconds * SECOND)
+    both = (F.struct(*named(thread=F.col(f"thread{n}"), gap=_gap(n))) for n in ("_1", "_2"))
+    meetings = near.where("username_a < username_b").select(*_PAIR, F.inline(F.array(*both)))
+    return _count_meetings(meetings, seconds)
+
+
+def _touching(members: DataFrame, seconds: int) -> DataFrame:
+    """The hubs of neighbouring cells that have two members who meet in both threads.
+
+    Times are measured in the direction of the step between the cells, so that a member of the first
+    cell *reaches* all that lie below its own times plus ``seconds``. A sweep along the first time
+    keeps the furthest reach in the second.
+    """
+    steps = members.withColumn("step", F.explode(F.lit(_STEPS_TO_LATER_CELLS)))
+    sides = steps.withColumn("reaches", F.explode(F.lit([True, False])))
+    reaches = F.col("reaches")
+    for n in (1, 2):
+        step, first, last = F.col("step")[n - 1], F.col(f"first_{n}"), F.col(f"last_{n}")
+        reach = F.greatest(step * first, step * last) + seconds * SECOND
+        sides = sides.withColumns(
+            {
+                f"slot_{n}": F.col(f"slot_{n}") + F.when(reaches, step).otherwise(0),
+                f"time_{n}": F.when(reaches, reach).otherwise(F.least(step * first, step * last)),
+            }
+        )
+    points = sides.groupBy(*_CELL, "step", "time_1").agg(
+        F.max(F.when(reaches, F.struct("time_2", "hub"))).alias("reach"),
+        F.min(F.when(~reaches, F.struct("time_2", "hub"))).alias("nearest"),
+    )
+    sweep = Window.partitionBy(*_CELL, "step").orderBy(F.desc("time_1"))
+    swept = points.withColumn("reach", F.max("reach").over(sweep))
+    return swept.where("nearest.time_2 <= reach.time_2").select("reach.hub", "nearest.hub")
+
+
+def _in_two_threads(rows: DataFrame, *account: str) -> DataFrame:
+    """Each two of an account's rows that are in different threads."""
+    others = set(rows.columns) - set(account)
+    first, second = (suffix_columns(rows, others, number) for number in ("_1", "_2"))
+    return first.join(second, list(account)).where("thread_1 < thread_2")
+
+
+def _around(rows: DataFrame, slot: str) -> DataFrame:
+    return rows.withColumn(slot, F.explode(F.sequence(F.col(slot) - 1, F.col(slot) + 1)))
+
+
+def _gap(number: str = "") -> Column:
+    """The least time between the moments of the two sides."""
+    leads = (F.col(f"first{number}_{a}") - F.col(f"last{number}_{b}") for a, b in ("ab", "ba"))
+    return F.greatest(*leads, F.lit(0))
 
 
-def _meetings(side_a: DataFrame, side_b: DataFrame, also_on: list[str], seconds: int) -> DataFrame:
-    """Moments of one thread that are at most ``seconds`` apart, with that ``gap``."""
-    slot = F.col("slot")
-    nearby = side_a.withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
-    gap = F.greatest(
-        F.col("first_a") - F.col("last_b"), F.col("first_b") - F.col("last_a"), F.lit(0)
+def _count_meetings(near: DataFrame, seconds: int, *also_by: str) -> DataFrame:
+    meetings = near.where(F.col("gap") <= seconds * SECOND).groupBy(*_PAIR, *also_by)
+    return meetings.agg(*named(threads=F.count_distinct("thread"), gap=F.min("gap")))
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_in_name_order()).agg(
+        F.sum("threads").alias("shared_threads"),
+        floor_div(F.min("gap"), SECOND).alias("closest_seconds"),
     )
-    paired = nearby.join(side_b, ["thread", "slot", *also_on])
-    return paired.withColumn("gap", gap).where(F.col("gap") <= seconds * SECOND)
 
 
 def _thread_members(tweets: DataFrame) -> DataFrame:
     """Each account's threads, with a ``tier`` that is 0 for a thread that it has to itself."""
-    members = checkpoint(_thread_replies(tweets).select("username", "thread").distinct())
-    tier = F.floor(4 * F.log2("count")).alias("tier")
-    tiers = members.groupBy("thread").count().where("count > 1").select("thread", tier)
-    return join_lookup(members, tiers, "thread", "left").fillna(0, ["tier"])
+    members = save(_thread_replies(tweets).select("username", "thread").distinct()).rows
+    crowds = members.groupBy("thread").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    among_equals = F.pmod(F.hash("thread"), _TIERS_PER_SIZE)
+    tier = F.floor(2 * F.log2("crowd")) * _TIERS_PER_SIZE + among_equals
+    return join_lookup(members, crowds, "thread", "left").withColumn("tier", F.zeroifnull(tier))
+
 
+def _with_models(members: DataFrame) -> DataFrame:
+    """Each account with the lowest that has the same size and ``shared_threads``, its ``model``."""
+    is_small = F.col("size") <= _LARGEST_FOLDED_SET
+    threads = F.sort_array(F.collect_list(F.when(is_small, F.col("thread"))))
+    content = F.to_json(F.struct("size", threads, F.when(~is_small, F.col("username"))))
+    sets = members.groupBy("username", "size").agg(*named(set=content, shared_threads=F.count("*")))
+    sets = save(sets).rows
+    models = sets.groupBy("set").agg(F.min("username").alias("model"))
+    return join_lookup(sets, models, "set").drop("set")
 
-def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
+
+def _count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Look each thread of the smaller account up in the larger; huge accounts go in shards."""
     shards = F.ceil(F.col("size_a") / _THREADS_PER_SHARD)
     threads_a = _side(members, "a").select(
         "username_a", "thread", F.pmod(F.xxhash64("thread"), shards).alias("shard")
     )
     return (
-        candidates.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        pairs.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
         .join(threads_a, ["username_a", "shard"])
         .join(_side(members, "b").select("username_b", "thread"), ["username_b", "thread"], "semi")
-        .groupBy(*candidates.columns)
+        .groupBy(*pairs.columns)
         .agg(F.count("*").alias("shared_threads"))
     )
 
 
+def _reaches(threshold: Fraction, overlap: Column, size_a: Column, size_b: Column) -> Column:
+    return overlap * threshold.denominator >= (size_a + size_b - overlap) * threshold.numerator
+
+
 def _side(rows: DataFrame, side: str) -> DataFrame:
-    return suffix_columns(rows, set(rows.columns) - {"thread", "slot"}, f"_{side}")
+    return suffix_columns(rows, set(rows.columns) - _JOIN_KEYS, f"_{side}")
 
 
 def _precedes(measure: str) -> Column:

@@ -108,15 +108,15 @@ def buzzer_distance(tweets: DataFrame, factor: float = BUZZER_FACTOR) -> DataFra
 def communities(
     tweets: DataFrame,
     factor: float = BUZZER_FACTOR,
-    most_passes: int = 30,
-    settled_share: float = 0.95,
+    tolerance: float = 1e-3,
+    most_passes: int = 500,
 ) -> DataFrame:
     """Each handle with its community, which is named after its best-connected member.
 
     ``buzzer_share`` is the part of the community that is flagged, and ``buzzer_lift`` compares it
     with the whole network: buzzers gather where it is well above 1.
     """
-    found = graph.communities(_partners(tweets), most_passes, settled_share)
+    found = graph.communities(_partners(tweets), tolerance, most_passes)
     members = save(
         with_buzzer_flag(found.toDF("username", "degree", "label"), tweets, factor),
         buzzer_share=F.avg(F.col("is_buzzer").cast("double")),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claque.operators.columns import evaluate_once, named, stack
 from claque.operators.skew import hot_keys, is_among, join_lookup
-from claque.plans.sizing import shuffles_sized_for
+from claque.plans.sizing import partitions_for, shuffle_partitions
 from claque.plans.workspace import Saved, save
 
 
@@ -19,20 +19,24 @@ class Edges:
     """Edges laid out once, so that each step of a loop shuffles only the messages.
 
     Most edges are cached by source. Those of hubs, the few sources with very many edges, stay
-    spread over the cluster and get their source's state by broadcast.
+    spread over the cluster and get their source's state by broadcast, which is one row for each of
+    a bounded number of hubs. ``sized_like`` is a stored frame about as large as the edges.
     """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, sized_like: DataFrame):
         hubs = hot_keys(edges, "source")
         self._is_hub = is_among("source", hubs)
-        by_source = edges.where(~self._is_hub).repartition("source").sortWithinPartitions("source")
-        self._regular = by_source.persist()
+        self._partitions = partitions_for(sized_like)
+        by_source = edges.where(~self._is_hub).repartition(self._partitions, "source")
+        self._regular = by_source.sortWithinPartitions("source").persist()
         self._regular.count()
         self._of_hubs = edges.where(self._is_hub).persist() if hubs else None
 
     def send(self, states: DataFrame, how: str = "inner") -> DataFrame:
         """Pass each ``node``'s other columns along its edges; the receiver becomes ``node``."""
         senders = states.withColumnRenamed("node", "source")
+        if self._partitions != shuffle_partitions(states.sparkSession):
+            senders = senders.repartition(self._partitions, "source")
         messages = self._regular.join(senders.hint("merge"), "source", how)
         if self._of_hubs is not None:
             hub_states = F.broadcast(senders.where(self._is_hub))
@@ -131,7 +135,7 @@ def core(links: DataFrame, least_degree: int) -> DataFrame:
         return supported.agg(F.count("*").alias("degree")).where(is_dense)
 
     is_dense = F.col("degree") >= least_degree
-    with shuffles_sized_for(links), Edges(both_ways(links)) as edges:
+    with Edges(both_ways(links), links) as edges:
         start, size = degrees(links).where(is_dense), None
         for state in iterate(start, survivors, edges.steps_per_save(3), size=F.count("*")):
             if state.figures["size"] in (size, 0):
@@ -163,7 +167,7 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     def step(state: DataFrame) -> DataFrame:
         return graph.send(state, "left").groupBy("node").agg(*inflows)
 
-    with shuffles_sized_for(edges), Edges(join_lookup(edges, shares, "source")) as graph:
+    with Edges(join_lookup(edges, shares, "source"), edges) as graph:
         start = nodes.select("node", *named(received=F.lit(0.0), wave=F.lit(1.0)))
         states = iterate(start, step, graph.steps_per_save(6), wave=F.zeroifnull(F.max("wave")))
         settled = next(s for s in states if s.figures["wave"] <= tolerance / (1 + tolerance))
@@ -184,7 +188,7 @@ def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
         folders = (layer.folder.path for layer in layers)
         return edges.sparkSession.read.schema(start.schema).parquet(*folders)
 
-    with shuffles_sized_for(edges), Edges(edges) as graph:
+    with Edges(edges, edges) as graph:
         while layers[-1].figures["size"]:
             nearest = named(hops=F.min("hops") + 1, origin=F.min("origin"))
             offered = graph.send(layers[-1].rows).groupBy("node").agg(*nearest)
@@ -219,13 +223,16 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def communities(links: DataFrame, most_passes: int, settled_share: float) -> DataFrame:
+def communities(links: DataFrame, tolerance: float, most_passes: int) -> DataFrame:
     """Each ``node`` with its ``degree`` and ``community``, by modularity-guided label propagation.
 
     A node joins the community in which it has the most links beyond what chance would give, which
     keeps hubs from swallowing the network. Gains count in whole links and ties go to the larger
     community, so that small groups merge fast. A fifth of the nodes sit out each pass; otherwise
     neighbours would swap places for ever.
+
+    Passes go on until no node wants to move or the modularity has twice failed to rise by more
+    than ``tolerance``. Raises ``RuntimeError`` if that takes over ``most_passes``.
     """
     nodes = save(degrees(links), link_ends=F.sum("degree"))
     own_links = nodes.rows.select(*named(source=F.col("node"), target=F.col("node")))
@@ -247,14 +254,22 @@ def communities(links: DataFrame, most_passes: int, settled_share: float) -> Dat
         best = F.max_by("community", F.struct(gain, "volume", "community"))
         own = F.max(F.when(F.col("is_own"), F.col("community")))
         sits_out = F.pmod(F.xxhash64(F.lit(str(next(passes))), "node"), 5) == 0
+        expected = F.col("degree") * (F.col("volume") / nodes.figures["link_ends"])
+        surplus = F.max(F.when(F.col("is_own"), F.col("links") - expected))
         return offers.groupBy("node", "degree").agg(
-            *named(community=F.when(sits_out, own).otherwise(best), is_restless=best != own)
+            F.when(sits_out, own).otherwise(best).alias("community"),
+            *named(measured=own, surplus=surplus, is_restless=best != own),
         )
 
-    with shuffles_sized_for(links), Edges(receivers) as graph:
+    modularity = F.sum("surplus") / F.sum("degree")
+    figures = {"restless": F.count_if("is_restless"), "modularity": modularity}
+    with Edges(receivers, links) as graph:
         start = nodes.rows.withColumn("community", F.col("node"))
-        restless = F.zeroifnull(F.avg(F.col("is_restless").cast("double")))
-        for state in islice(iterate(start, step, 1, restless=restless), most_passes):
-            if state.figures["restless"] <= 1 - settled_share:
-                break
-    return state.rows.drop("is_restless")
+        highest, stalls = -1.0, 0
+        for state in islice(iterate(start, step, 1, **figures), most_passes):
+            if state.figures["restless"]:
+                stalls = 0 if state.figures["modularity"] > highest + tolerance else stalls + 1
+                highest = max(highest, state.figures["modularity"])
+            if stalls == 2 or not state.figures["restless"]:
+                return state.rows.select("node", "degree", F.col("measured").alias("community"))
+    raise RuntimeError(f"The communities still improved after {most_passes} passes")

@@ -1,8 +1,5 @@
 """Decisions that depend on how large a frame is."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -46,22 +43,24 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_BYTES_PER_CORE else rows
 
 
-@contextmanager
-def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
-    """Lower the session's shuffle partitions during a block if the input is too small for them.
+def partitions_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer if the input is too small for them.
 
     Spark merges small partitions by itself, except in a stream's state and in joins with a cached,
-    partitioned table. For a large input the setting is left alone.
+    partitioned table.
     """
     spark, size = rows.sparkSession, planned_bytes(rows)
-    configured = shuffle_partitions(spark)
     for_cores = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_PARTITION + 2)
-    enough = max(for_cores, size // _AMPLE_BYTES_PER_CORE)
-    if enough >= configured:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, enough)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+    return min(max(for_cores, size // _AMPLE_BYTES_PER_CORE), shuffle_partitions(spark))
+
+
+def session_sized_for(rows: DataFrame) -> SparkSession:
+    """A copy of the frame's session that shuffles into ``partitions_for`` the frame."""
+    parent = rows.sparkSession
+    child = parent.newSession()
+    inherited = child.conf.getAll
+    for name, value in parent.conf.getAll.items():
+        if inherited.get(name) != value:
+            child.conf.set(name, value)
+    child.conf.set(_SHUFFLE_PARTITIONS, partitions_for(rows))
+    return child

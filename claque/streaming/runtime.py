@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claque import schemas
-from claque.plans.sizing import shuffles_sized_for, use_all_cores
-from claque.plans.workspace import cached
+from claque.plans.sizing import session_sized_for, use_all_cores
+from claque.plans.workspace import cached, scratch_scope
 from claque.sources import files
 from claque.sources.tables import Receipt
 
@@ -81,11 +81,12 @@ def each_batch(
     """A sink that hands over each batch with a receipt, which a repeated batch gets again.
 
     The batch is computed first and cached. So a handler may read it several times, or skip it as
-    already applied, and the stream's state is still updated exactly once.
+    already applied, and the stream's state is still updated exactly once. What the handler saves
+    on its way is removed after the batch.
     """
 
     def handle_cached(batch: DataFrame, number: int) -> None:
-        with cached(batch):
+        with cached(batch), scratch_scope():
             handle(batch, Receipt("stream", number))
 
     return rows.writeStream.outputMode(mode).foreachBatch(handle_cached)
@@ -95,14 +96,13 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = 3
     """Feed stored rows to a job as they once arrived, and return its result.
 
     The range of the numeric ``arrival`` is cut into equal parts. Each lands as one delivery, and
-    the job is stopped and resumed in between.
+    the job is stopped and resumed in between. The job moves to a session sized for the rows.
     """
-    spark = job.spark
+    spark = job.spark = session_sized_for(rows)
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     progress = (arrival - first) / (last - first) if first != last else F.lit(0)
     delivery = F.least(F.floor(progress * deliveries), F.lit(deliveries - 1)).cast("string")
     with (
-        shuffles_sized_for(rows),
         files.OwnFolder(spark, job.folder, "staged") as staged,
         files.OwnFolder(spark, job.folder, "landing") as landing,
     ):

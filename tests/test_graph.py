@@ -1,16 +1,19 @@
 """Graph algorithms against direct solutions, also on the shapes that take them longest."""
 
+import random
+from datetime import timedelta
+from fractions import Fraction
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
-from claque.network import coordination, queries, replies
+from claque.network import coordination, queries, replies, sql
 from claque.operators import graph
 from claque.operators.sql import ACCOUNTS
 from claque.sources.dataset import small_frame
-from tests.support.compare import AS_IF_LARGE, assert_rows, run_sql, settings
-from tests.support.datasets import START, tweet_frame
+from tests.support.compare import AS_IF_LARGE, assert_matches_sql, assert_rows, run_sql, settings
+from tests.support.datasets import START, tweet_frame, write_dataset
 
 EDGES_SQL = """SELECT DISTINCT username, in_reply_to_screen_name_1 FROM tweets
                WHERE username <> in_reply_to_screen_name_1"""
@@ -89,6 +92,11 @@ def test_communities_cover_the_network_with_high_modularity(spark, sample_dir):
     assert (ends[:, 0] == ends[:, 1]).mean() - (volumes**2).sum() > 0.45
 
 
+def test_communities_that_have_not_settled_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="after 2 passes"):
+        graph.communities(edge_frame(spark, pairwise(range(100))), 1e-3, most_passes=2)
+
+
 def test_no_replies_give_no_communities(spark, empty_dir):
     assert queries.reply_communities(spark, empty_dir).isEmpty()
 
@@ -110,3 +118,60 @@ def test_a_viral_thread_is_not_paired_up(spark, search, expected):
         "'star' AS in_reply_to_screen_name_1",
     )
     assert_rows(search(tweets), [expected])
+
+
+def crowd(spark, accounts, **seconds):
+    """Every account replies once in each thread, at a second computed from its ``id``."""
+    times = ", ".join(f"'{thread}', bigint({second})" for thread, second in seconds.items())
+    return (
+        spark.range(accounts)
+        .selectExpr("string(id) AS username", f"explode(map({times})) AS (conversation_id_str, at)")
+        .selectExpr(
+            "*",
+            f"TIMESTAMP_NTZ '{START}' + at * INTERVAL 1 SECOND AS created_at",
+            "'star' AS in_reply_to_screen_name_1",
+        )
+    )
+
+
+def reply(account, thread, second=0):
+    return {
+        "username": str(account),
+        "conversation_id_str": str(thread),
+        "created_at": START + timedelta(seconds=second),
+        "in_reply_to_screen_name_1": "star",
+    }
+
+
+def test_crowds_that_share_no_second_thread_are_not_paired_up(spark):
+    """All 60,000 burst in one thread, and each in one row and one column of a grid of bursts."""
+    tweets = crowd(spark, 60_000, burst=0, rows="id div 250 * 300", columns="id % 250 * 300")
+    assert coordination.co_repliers(tweets).isEmpty()
+
+
+def test_a_huge_ring_needs_about_one_link_per_member(spark):
+    links = coordination.ring_links(crowd(spark, 60_000, a="id % 100", b="id % 77"), 60)
+    assert links.count() < 60_010
+    assert_rows(graph.components(links).groupBy("component").count().select("count"), [[60_000]])
+
+
+@pytest.mark.parametrize("name", ["co_reply_pairs", "coordination_rings", "similar_accounts"])
+def test_the_searches_stay_exact_in_crowds(spark, tmp_path, name):
+    """Strangers who reply once make the threads crowded, while few accounts meet twice."""
+    rng = random.Random(1)
+    seconds = [15 * step + fraction for step in range(60) for fraction in (0, 0, 0.5)]
+    rows = [reply(f"stranger{n}", n % 5, rng.choice(seconds)) for n in range(1_000)]
+    for account in range(110):
+        threads = rng.choices(range(7), k=rng.choice([2, 2, 2, 3, 3, 4, 8]))
+        rows += [reply(account, thread, rng.choice(seconds)) for thread in threads]
+    data_dir = write_dataset(tmp_path, {"tweets": rows})
+    with settings(spark, AS_IF_LARGE):
+        result = getattr(queries, name)(spark, data_dir)
+    assert_matches_sql(result, data_dir, getattr(sql, f"{name.upper()}_SQL"))
+
+
+def test_equally_busy_threads_give_few_candidates(spark):
+    rng = random.Random(1)
+    rows = [reply(n, thread) for n in range(1_000) for thread in rng.sample(range(100), 10)]
+    members = coordination.ranked_threads(tweet_frame(spark, rows), 3)
+    assert coordination.candidates(members, Fraction(1, 2)).count() < 30_000
