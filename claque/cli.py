@@ -18,10 +18,11 @@ from claque.jobs.join import join_reports
 from claque.jobs.load import LOADED, LoadOutcome, load_files, output_files
 from claque.operators.accounts import BUZZER_FACTOR
 from claque.plans.session import open_session
-from claque.sources.database import Database
+from claque.sources.database import Database, login_from_environment
 from claque.sources.tables import CsvTable, Table
 from claque.sources.warehouse import CatalogWarehouse, ParquetWarehouse, Warehouse
 from claque.streaming.alerts import BurstAlerts, FlagAlerts, Watchlist
+from claque.streaming.csv_feed import CsvFeed
 from claque.streaming.ingest import ProtectedIngest
 from claque.streaming.reports import ActivityWithoutRepeats, ReportRefresh, WindowTotals
 from claque.streaming.runtime import EVERY_FIVE_MINUTES, StreamJob
@@ -57,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _detect(options: Options) -> None:
     """Ingest raw exports, write the protected copy and publish both reports."""
     key, spark = _key("key"), _spark(options)
-    choices = options.factor, options.key_every_tweet
+    choices = options.factor, options.key_every_tweet, options.time_format
     detect_buzzers(spark, options.source, options.output, key, *choices).show()
 
 
@@ -76,15 +77,16 @@ def _chain(options: Options) -> int:
     """Detect, join and load in one go."""
     key, spark = _key("key"), _spark(options)
     target = _warehouse(spark, options)
-    return _report(
-        raw_to_warehouse(spark, options.source, options.output, target, key, options.factor)
-    )
+    choices = options.factor, options.time_format
+    return _report(raw_to_warehouse(spark, options.source, options.output, target, key, *choices))
 
 
 def _stream(options: Options) -> None:
     """Follow a landing folder with one of the streaming jobs."""
     spark = _spark(options)
     job = _STREAMS[options.job](spark, options)
+    if options.from_csv:
+        job = CsvFeed(job, options.time_format)
     if options.once:
         job.catch_up(options.landing)
     else:
@@ -143,6 +145,12 @@ def _parser() -> argparse.ArgumentParser:
             "action": "store_true",
             "help": "give tweets without a conversation ID a token too, so that they can be loaded",
         },
+        "--time-format": {
+            "action": "append",
+            "default": [],
+            "help": "a further Spark datetime pattern for posting times; may be repeated",
+        },
+        "--from-csv": {"action": "store_true", "help": "the arriving files are CSV exports"},
         "--every": {"default": EVERY_FIVE_MINUTES["processingTime"], "help": "refresh interval"},
         "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
         "--listed": {"help": "the Parquet history of buzzer reports, for the watchlist"},
@@ -150,12 +158,12 @@ def _parser() -> argparse.ArgumentParser:
         "--csv": {"action": "store_true", "help": "publish as CSV rather than Parquet"},
         "--superseded": {"action": "store_true", "help": "list those that can be expired instead"},
     }
-    stream_options = ("--every", "--once", "--factor", "--listed")
+    stream_options = ("--every", "--once", "--factor", "--listed", "--from-csv", "--time-format")
     commands = {
-        "detect": (_detect, "source", "output", "--factor", "--key-every-tweet"),
+        "detect": (_detect, "source", "output", "--factor", "--key-every-tweet", "--time-format"),
         "join": (_join, "buzzers", "activity", "output_file"),
         "load": (_load, "output", "warehouse"),
-        "all": (_chain, "source", "output", "warehouse", "--factor"),
+        "all": (_chain, "source", "output", "warehouse", "--factor", "--time-format"),
         "stream": (_stream, "job", "landing", "output", *stream_options),
         "query": (_query, "name", "dataset", "--publish", "--csv"),
         "list": (_list,),
@@ -189,9 +197,7 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
         return CatalogWarehouse(spark, options.warehouse.removeprefix("catalog:"))
     if not options.warehouse.startswith("jdbc:"):
         return ParquetWarehouse(spark, options.warehouse)
-    variables = {"user": "CLAQUE_DB_USER", "password": "CLAQUE_DB_PASSWORD"}
-    login = {name: os.environ[source] for name, source in variables.items() if source in os.environ}
-    return Database(spark, options.warehouse, login)
+    return Database(spark, options.warehouse, login_from_environment())
 
 
 def _watchlist(spark: SparkSession, options: Options) -> Watchlist:
@@ -204,4 +210,6 @@ def _watchlist(spark: SparkSession, options: Options) -> Watchlist:
 def _report(outcomes: Sequence[LoadOutcome]) -> int:
     for table, _, outcome, batch_rows, table_rows in outcomes:
         print(f"{table}: {outcome} ({batch_rows} rows offered, {table_rows} in the table)")
+        if (table, outcome) == (schemas.ENCRYPTED_DATA.name, "null_key"):
+            print("Some tweets have no conversation ID; run detect with --key-every-tweet")
     return 0 if all(load.outcome == LOADED for load in outcomes) else LOAD_REFUSED

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from claque.functions.numbers import exact_mean, mean_cutoff
+from claque.functions.times import HOUR, time_slice
 from claque.maintenance.upserts import upsert
 from claque.operators.accounts import BUZZER_FACTOR
 from claque.operators.columns import named
@@ -26,21 +27,25 @@ class Watchlist(StreamJob):
         self._matches = Table(spark, f"{folder}/matches", partition=day)
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        # An account's listings become periods that do not overlap, so a tweet matches at most one.
-        next_listing = F.lead("listed_at").over(Window.partitionBy("username").orderBy("listed_at"))
-        listings = save(
+        listing = F.struct("listed_at", "listed_engagement")
+        by_hour = save(
             having(self._reports, "username")
             .groupBy("username", F.col("run_at").alias("listed_at"))
             .agg(F.max("engagement").alias("listed_engagement"))
-            .withColumn("relisted_at", next_listing)
+            .groupBy("username", time_slice("listed_at", HOUR).alias("hour"))
+            .agg(F.collect_list(listing).alias("listings"))
         ).rows
 
         def record(tweets: DataFrame, receipt: Receipt) -> None:
-            matches = join_lookup(tweets, listings, "username").where(
-                "listed_at <= fetched_at AND (relisted_at IS NULL OR fetched_at < relisted_at)"
+            timed = tweets.withColumn("hour", time_slice("fetched_at", HOUR))
+            in_force = F.filter("listings", lambda each: each.listed_at <= F.col("fetched_at"))
+            matches = (
+                join_lookup(timed, listings_in_force(by_hour, timed), ["username", "hour"])
+                .withColumn("latest", F.array_max(in_force))
+                .where("latest IS NOT NULL")
+                .select(*tweets.columns, "latest.*")
             )
-            columns = (*tweets.columns, "listed_at", "listed_engagement")
-            self._matches.append(self._matches.clustered(matches.select(*columns)), receipt)
+            self._matches.append(self._matches.clustered(matches), receipt)
             self._matches.compact()
 
         arrivals = stream.select("id_str", "username", "created_at", "fetched_at")
@@ -50,6 +55,25 @@ class Watchlist(StreamJob):
         return self._matches.read()
 
 
+def listings_in_force(by_hour: DataFrame, tweets: DataFrame) -> DataFrame:
+    """For each ``username`` and ``hour`` of the tweets: its ``listings`` and the last one before.
+
+    The latest listing is carried forward, so a tweet is never compared with a whole history.
+    """
+    earlier = Window.partitionBy("username").orderBy("hour")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.array(F.max(F.array_max("listings")).over(earlier))
+    return (
+        tweets.select("username", "hour", F.lit(True).alias("is_asked"))
+        .unionByName(by_hour, allowMissingColumns=True)
+        .groupBy("username", "hour")
+        .agg(*named(is_asked=F.bool_or("is_asked"), listings=F.flatten(F.collect_list("listings"))))
+        .withColumn("listings", F.array_compact(F.concat(carried, "listings")))
+        .where("is_asked AND size(listings) > 0")
+        .drop("is_asked")
+    )
+
+
 class BurstAlerts(StreamJob):
     """Keeps one alert per account and sliding window in which it posted ``least_posts`` times.
 

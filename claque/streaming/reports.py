@@ -34,7 +34,7 @@ class ReportRefresh(StreamJob):
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         def publish(totals: DataFrame, _: Receipt) -> None:
-            self.reports.publish(with_engagement(totals))
+            self.reports.publish_computed(with_engagement(totals))
 
         return {"reports": each_batch(account_totals(stream), "complete", publish)}
 

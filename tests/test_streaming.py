@@ -1,16 +1,19 @@
 """Streams give the batch result for any order of arrival, and across failures."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from claque import schemas
 from claque.operators.sql import RECORDS, activity_of
 from claque.privacy.sample_keys import CURRENT
 from claque.quality.sql import REJECTED_RECORDS_SQL
 from claque.sources.dataset import read_table
-from claque.streaming import queries, sql
+from claque.streaming import alerts, queries, sql
 from claque.streaming.alerts import BurstAlerts, FlagAlerts, Watchlist
+from claque.streaming.csv_feed import CsvFeed
 from claque.streaming.ingest import ProtectedIngest
 from claque.streaming.reports import ActivityWithoutRepeats, ReportRefresh, WindowTotals
 from tests.support.compare import (
@@ -20,7 +23,7 @@ from tests.support.compare import (
     run_sql,
     settings,
 )
-from tests.support.datasets import START, read_rows, write_rows
+from tests.support.datasets import START, frame, read_rows, write_rows
 from tests.support.faults import stopped_before, unreadable
 
 
@@ -143,3 +146,42 @@ def test_an_account_loses_the_flag_without_posting_while_the_streams_run(spark,
         alerts.result().select("refresh", "username", "change", "threshold"),
         [(1, "early", "gained", 9.75), (2, "early", "lost", 607.8), (2, "giant", "gained", 607.8)],
     )
+
+
+def test_a_tweet_meets_an_hour_of_a_thousand_listings_at_most(spark, tmp_path, monkeypatch):
+    def at(minutes):
+        return START + timedelta(minutes=minutes)
+
+    def measured(*frames):
+        lookup = in_force(*frames)
+        sizes.extend(len(row.listings) for row in lookup.collect())
+        return lookup
+
+    sizes, in_force = [], alerts.listings_in_force
+    monkeypatch.setattr(alerts, "listings_in_force", measured)
+    history = [{"username": "ann", "engagement": n, "run_at": at(5 * n)} for n in range(1_000)]
+    tweets = [{"username": "ann", "fetched_at": at(minutes)} for minutes in (-1, 0, 64, 65, 9_000)]
+    write_rows(tmp_path / "landing/0.parquet", schemas.FETCHED_TWEET, tweets)
+    reports = frame(spark, schemas.DATASET["buzzer_reports"], history)
+    job = Watchlist(spark, str(tmp_path / "job"), reports)
+    job.catch_up(str(tmp_path / "landing"))
+    expected = [(at(0), 0), (at(64), 12), (at(65), 13), (at(9_000), 999)]
+    assert_rows(job.result().select("fetched_at", "listed_engagement"), expected)
+    assert max(sizes) == 13
+
+
+def test_csv_files_refresh_both_reports_across_a_restart(spark, tmp_path):
+    def deliver(name, content):
+        (tmp_path / "landing" / name).write_text(content)
+        job = ReportRefresh(spark, str(tmp_path / "job"))
+        CsvFeed(job).catch_up(str(tmp_path / "landing"))
+        return job
+
+    (tmp_path / "landing").mkdir()
+    first = deliver("day [1].csv", 'username,reply_count,full_text\nann,9,"a\nb"\nbo,,\ncy,,\ndi,,')
+    assert [row.username for row in first.result().collect()] == ["ann"]
+    second = deliver("day 2.csv", "RETWEET_COUNT,username\n90,bo\nmany,cy\n")
+    assert [row.username for row in second.result().collect()] == ["bo"]
+    activity = second.reports.activity.read().select("username", "engagement")
+    assert_rows(activity, [("bo", 90), ("ann", 9), ("cy", 0), ("di", 0)])
+    assert_rows(CsvFeed(second).rejected().select("csv_record"), [["many,cy"]])
