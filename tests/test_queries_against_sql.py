@@ -1,6 +1,7 @@
 """Every query that has a SQL definition returns exactly what DuckDB makes of it."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -22,24 +23,29 @@ CASES = [(name, dataset) for dataset in SETTINGS for name in DEFINITIONS]
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
-    """The selected comparisons, running side by side, each in a session of its own."""
-    folders = {dataset: request.getfixturevalue(dataset) for dataset in SETTINGS}
+    """Starts a dataset's selected comparisons side by side, each in a session of its own."""
 
-    def compare(name, dataset):
-        session, data_dir = spark.newSession(), folders[dataset]
+    def compare(name, dataset, data_dir):
+        session = spark.newSession()
         with settings(session, SETTINGS[dataset]):
             assert_matches_sql(QUERIES[name](session, data_dir), data_dir, DEFINITIONS[name])
 
+    @cache
+    def started(dataset, data_dir):
+        names = (name for name, its_dataset in selected if its_dataset == dataset)
+        return {name: pool.submit(compare, name, dataset, data_dir) for name in names}
+
     tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
     selected = [test.callspec.params["case"] for test in tests]
     pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(compare, *case) for case in selected}
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_query_matches_its_definition(comparisons, case):
-    comparisons[case].result()
+def test_query_matches_its_definition(request, comparisons, case):
+    name, dataset = case
+    comparisons(dataset, request.getfixturevalue(dataset))[name].result()
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
