@@ -20,15 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claque.llm.tasks import (
-    Columns,
-    RangeReader,
-    create_file,
-    map_partitions,
-    tuples_of,
-    with_computed,
-)
+from claque.llm.tasks import RangeReader, create_file, tuples_of, with_computed
 from claque.operators.columns import named
+from claque.plans.tasks import Columns, map_partitions
 from claque.sources import files
 
 # The host without login and port, and all that follows up to the fragment.

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from claque.llm import arrays
 from claque.llm.classes import Forest, least_in_class
-from claque.llm.tasks import Columns, with_computed
+from claque.llm.tasks import with_computed
 from claque.operators.columns import named
 from claque.operators.skew import join_lookup
+from claque.plans.tasks import Columns
 from claque.plans.workspace import keeps_only_its_result, save
 
 # Widens the boundary by far more than rounding can move a vector.

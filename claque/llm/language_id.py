@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claque.llm import arrays
-from claque.llm.tasks import Columns, map_partitions, slices, with_computed
+from claque.llm.tasks import slices, with_computed
 from claque.operators.ordering import top_per_group
+from claque.plans.tasks import Columns, map_partitions
 from claque.plans.workspace import save, scratch_scope
 
 UNDETERMINED = "und"

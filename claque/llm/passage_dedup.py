@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from claque.llm import arrays
 from claque.llm.induced_sort import sorted_suffixes
 from claque.llm.spill import Spill, Tape
-from claque.llm.tasks import Columns, map_partitions, slices, with_computed
+from claque.llm.tasks import slices, with_computed
 from claque.operators.columns import named, unused_name
 from claque.plans.sizing import planned_bytes, shuffle_partitions, use_all_cores
+from claque.plans.tasks import Columns, map_partitions
 from claque.plans.workspace import new_folder
 from claque.sources.files import qualified
 

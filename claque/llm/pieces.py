@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from claque.llm import arrays
 from claque.llm.piece_model import MARK, PieceModel
-from claque.llm.tasks import Columns, with_computed
+from claque.llm.tasks import with_computed
+from claque.plans.tasks import Columns
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
 _BYTES_AT_ONCE = 12 << 20

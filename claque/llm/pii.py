@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from claque.llm.feistel import Feistel
 from claque.llm.pii_formats import FORMATS, Format
-from claque.llm.tasks import Columns, with_computed
+from claque.llm.tasks import with_computed
+from claque.plans.tasks import Columns
 
 KINDS = frozenset(each.kind for each in FORMATS)
 

@@ -20,11 +20,12 @@ from xxhash import xxh64_intdigest
 
 from claque.llm.classes import Forest, least_in_class
 from claque.llm.gray_index import GrayIndex, gray_rank, shared_bits
-from claque.llm.tasks import Columns, map_partitions, with_computed
+from claque.llm.tasks import with_computed
 from claque.operators.columns import named, unused_name
 from claque.operators.ordering import top_per_group
 from claque.operators.skew import join_lookup
 from claque.plans.sizing import use_all_cores
+from claque.plans.tasks import Columns, map_partitions
 from claque.plans.workspace import keeps_only_its_result, save
 
 _SEED = 42

@@ -1,31 +1,19 @@
 """Run NumPy and Arrow code inside Spark tasks, on slices of bounded size."""
 
-import io
 import re
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from importlib import resources
-from importlib.resources.abc import Traversable
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claque.operators.columns import column_named
-from claque.plans.workspace import shared_folder
-from claque.sources.files import OwnFolder, qualified
-
-# The columns of some rows, in the order of a schema: Arrow arrays, NumPy arrays or lists.
-Columns = Sequence[Any]
-
-_PACKAGE = "claque"
-_ARCHIVE = "claque-tasks.zip"
+from claque.plans.tasks import Columns, batch_of, ship_package
 
 
 def with_computed(
@@ -46,7 +34,7 @@ def with_computed(
 
     def computed(*arrays: pa.Array) -> pa.Array:
         parts = slices(arrays[0], slice_size, slice_rows)
-        results = [_batch(compute(*(array[part] for array in arrays)), layout) for part in parts]
+        results = [batch_of(compute(*(array[part] for array in arrays)), layout) for part in parts]
         return pa.concat_batches(results).to_struct_array()
 
     result = F.arrow_udf(computed, fields)(*inputs)
@@ -55,21 +43,6 @@ def with_computed(
     return rows.select(*others, F.inline(F.array(result)))
 
 
-def map_partitions(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """Turn the stream of batches of each partition into any number of rows of ``schema``."""
-    ship_package(rows.sparkSession)
-    fields = T.StructType.fromDDL(schema)
-    layout = to_arrow_schema(fields)
-
-    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(columns, layout) for columns in work(batches))
-
-    mapped.__name__ = getattr(work, "func", work).__name__
-    return rows.mapInArrow(mapped, fields)
-
-
 def slices(values: pa.Array, most_size: int, most_rows: int) -> Iterator[slice]:
     """Cut texts or lists into runs of limited total length. A longer value is a run of its own."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -120,34 +93,3 @@ class RangeReader:
 
     def __exit__(self, *_: object) -> None:
         self._file.close()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this library to the executors once per application, so it need not be installed."""
-    context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
-            archive.writestr(name, source)
-    folder = qualified(spark, OwnFolder(spark, shared_folder(spark), "code").path)
-    with create_file(folder, _ARCHIVE) as file:
-        file.write(content.getvalue())
-    context.addPyFile(f"{folder}/{_ARCHIVE}")
-
-
-def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{path}/{entry.name}", entry.read_bytes()
-
-
-def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
-    arrays = [
-        column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
-        for column, field in zip(columns, layout, strict=True)
-    ]
-    return pa.RecordBatch.from_arrays(arrays, schema=layout)

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claque.llm.capture_index import CaptureIndex, url_key
-from claque.llm.tasks import Columns, RangeReader, create_file, map_partitions, tuples_of
+from claque.llm.tasks import RangeReader, create_file, tuples_of
 from claque.operators.columns import named
 from claque.operators.skew import join_lookup
+from claque.plans.tasks import Columns, map_partitions
 from claque.plans.workspace import save, scratch_scope
 from claque.sources import files
 

@@ -6,12 +6,10 @@ from collections.abc import Callable, Sequence
 from itertools import combinations
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from claque.sources.dataset import small_frame
-from tests.support.compare import assert_rows
 
 COLUMNS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -62,16 +60,6 @@ def stored(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*table.to_pydict().values()))
 
 
-def assert_matches_corpus_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The result has the columns and rows of SQL over a corpus's tables."""
-    connection = duckdb.connect()
-    for name in COLUMNS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-    expected = connection.sql(sql)
-    assert result.columns == expected.columns
-    assert_rows(result, expected.fetchall())
-
-
 def all_pairs_classes(items: dict, are_linked: Callable) -> tuple[dict, dict]:
     """Each key's number of links, and the smallest key it can reach."""
     links = [(a, b) for a, b in combinations(items, 2) if are_linked(items[a], items[b])]

@@ -9,8 +9,8 @@ from claque.llm import embedding_dedup, queries
 from claque.llm.embedding_dedup import near_duplicates
 from claque.llm.sql import EMBEDDING_CLASSES_SQL
 from claque.sources.dataset import small_frame
-from tests.llm.corpus import COLUMNS, all_pairs_classes, assert_matches_corpus_sql
-from tests.support.compare import AS_IF_LARGE, assert_rows, settings
+from tests.llm.corpus import COLUMNS, all_pairs_classes
+from tests.support.compare import AS_IF_LARGE, assert_matches_sql, assert_rows, settings
 
 
 def are_linked(a: tuple, b: tuple) -> bool:
@@ -45,7 +45,8 @@ def test_unusable_vectors_link_with_nothing(spark):
     rows = [(n, vector, 1, "x") for n, vector in enumerate(unusable)]
     rows += [(20, [1.0, 1.0], None, "x"), (21, [1.0, 1.0], None, "x"), (None, [1.0, 1.0], 1, "x")]
     alone = [(row[0], 0, row[0], True) for row in rows]
-    rows += [(30, [1e300, 1e300], 1, "x"), (31, [1e-300, 1e-300], 1, "x")] + [(32, [1.0, 1.0], 1, "x")] * 2
+    rows += [(30, [1e300, 1e300], 1, "x"), (31, [1e-300, 1e-300], 1, "x")]
+    rows += [(32, [1.0, 1.0], 1, "x")] * 2
     linked = [(30, 3, 30, True), (31, 3, 30, False), (32, 3, 30, False), (32, 3, 30, False)]
     frame = small_frame(spark, rows, "vec_id long, embedding array<double>, label int, kept string")
     assert_rows(near_duplicates(frame), alone + linked)
@@ -53,4 +54,4 @@ def test_unusable_vectors_link_with_nothing(spark):
 
 def test_the_sample_matches_sql(spark, sample_dir):
     result = queries.embedding_classes(spark, sample_dir)
-    assert_matches_corpus_sql(result, sample_dir, EMBEDDING_CLASSES_SQL)
+    assert_matches_sql(result, sample_dir, EMBEDDING_CLASSES_SQL)

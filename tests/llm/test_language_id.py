@@ -36,10 +36,12 @@ def test_with_every_text_a_landmark_it_is_exact_regression(spark):
 
     unseen = [prose(50, 5), prose(51, 200, "bb"), prose(52, 60_000), prose(52, 60_000)]
     targets = np.eye(2)[[0, 1] * 10]
-    outputs = kernel(unseen, texts) @ np.linalg.solve(kernel(texts, texts) + np.eye(20) / 10, targets)
+    coefficients = np.linalg.solve(kernel(texts, texts) + np.eye(20) / 10, targets)
+    outputs = kernel(unseen, texts) @ coefficients
     expected = [*zip(["aa", "bb", "aa", "aa"], outputs.max(axis=1).clip(0, 1)), *[("und", 0)] * 3]
     docs = documents(spark, list(enumerate([*unseen, None, "", "12 + 3 😀"])), "score")
-    rows = sorted(language_id.identify(docs, model).select("doc_id", "lang_pred", "score").collect())
+    identified = language_id.identify(docs, model)
+    rows = sorted(identified.select("doc_id", "lang_pred", "score").collect())
     assert [row[1:] for row in rows] == [(lang, pytest.approx(s, abs=0.01)) for lang, s in expected]
 
 

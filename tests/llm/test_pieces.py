@@ -28,7 +28,7 @@ def unigram_model() -> bytes:
     names = "▁ a b e t h i n ▁a ab ba aba ▁th the th he in thin ▁the n. e▁t".split()
     special = [("<unk>", 2), ("<s>", 3), ("</s>", 3)]
     entries = (
-        field(1, name.encode()) + b"\x15" + struct.pack("<f", -draw.uniform(1, 9)) + bytes([24, kind])
+        field(1, name.encode()) + struct.pack("<BfBB", 21, -draw.uniform(1, 9), 24, kind)
         for name, kind in special + [(name, 1) for name in names]
     )
     return b"".join(field(1, entry) for entry in entries) + field(3, field(1, b"identity"))

@@ -35,7 +35,8 @@ def test_distances_of_known_histograms():
 def test_odd_texts_and_junk(spark):
     unique = [f"w{n}" for n in range(30)]
     clean = [(n, prose(n, 60 + 20 * n, lang), lang) for n, lang in enumerate(["aa", "bb"] * 12)]
-    clean += [(30, prose(30, 300, "bb"), "aa"), (31, prose(31, 300), None), (32, prose(32, 250_000))]
+    clean += [(30, prose(30, 300, "bb"), "aa"), (31, prose(31, 300), None)]
+    clean += [(32, prose(32, 250_000))]
     # Deliberately corrupted texts, made up for the test.
     junk = [
         (40, " | ".join(word for word in prose(40, 400).split() if len(word) > 4)),

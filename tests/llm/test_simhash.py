@@ -32,7 +32,9 @@ def clustered_codes(count: int) -> list[int]:
     return sorted(codes)
 
 
-@pytest.mark.parametrize("text", ["", " \t\n", "One", "A\vb", "É a\u00a0b C c", "a b c d", "x " * 70_000])
+@pytest.mark.parametrize(
+    "text", ["", " \t\n", "One", "A\vb", "É a\u00a0b C c", "a b c d", "x " * 70_000], ids=len
+)
 def test_fingerprints_of_short_and_odd_texts(text):
     assert SimHash().fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 

@@ -34,7 +34,7 @@ def test_hosts_paths_and_the_longest_rule(spark, tmp_path):
 
 def test_templates_split_off_bad_branches_and_merge_similar_ones(spark, capsys):
     def section(pattern, count, is_bad):
-        return [(f"http://{pattern.format(n=n, word='x' * n)}", is_bad) for n in range(1, count + 1)]
+        return [(f"http://{pattern.format(n=n, word='x' * n)}", is_bad) for n in range(count)]
 
     rows = section("a.com/news/{n}", 30, False) + section("a.com/blog/{word}", 30, False)
     rows += section("a.com/shop/{n}/item", 60, False) + section("a.com/ads/{n}", 12, True)
@@ -52,7 +52,8 @@ def test_templates_split_off_bad_branches_and_merge_similar_ones(spark, capsys):
         "http://once.com/2": ("/*", "allow"),
         "http://unseen.com/ads/1": ("/*/*", "allow"),
     }
-    pages = small_frame(spark, rows + [(url, None) for url in unlabelled], "url string, bad boolean")
+    rows += [(url, None) for url in unlabelled]
+    pages = small_frame(spark, rows, "url string, bad boolean")
     pages = pages.withColumns({name: F.lit(1) for name in ("host", "purity", "_shape", "verdict")})
     with settings(spark, AS_IF_LARGE):
         judged = judge_urls(pages, F.col("bad"), tree=TemplateTree(levels=3))

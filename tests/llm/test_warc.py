@@ -11,8 +11,8 @@ from claque.llm.sql import ARCHIVED_PAGES_SQL
 from claque.llm.tasks import RangeReader
 from claque.llm.warc import Archive, Record
 from claque.sources.dataset import small_frame
-from tests.llm.corpus import COLUMNS, assert_matches_corpus_sql, prose
-from tests.support.compare import AS_IF_LARGE, assert_rows, settings
+from tests.llm.corpus import COLUMNS, prose
+from tests.support.compare import AS_IF_LARGE, assert_matches_sql, assert_rows, settings
 
 
 def test_keys_reverse_the_host(spark):
@@ -47,7 +47,8 @@ def test_odd_pages_round_trip_through_small_files_and_blocks(spark, tmp_path):
         (7, "https://b.org/#again", "x" * 99),
     ]
     revisits = [(n, "http://hot.org/same", shared) for n in range(10, 70)]
-    pages = small_frame(spark, revisits + responses, COLUMNS["pages"]).withColumn("digest", F.lit(1))
+    pages = small_frame(spark, revisits + responses, COLUMNS["pages"])
+    pages = pages.withColumn("digest", F.lit(1))
     archive = Archive(spark, str(tmp_path / "an archive"))
     with settings(spark, AS_IF_LARGE):
         archive.write(pages, file_bytes=2000, block_entries=4)
@@ -78,4 +79,4 @@ def test_a_lookup_reads_one_block_of_many(spark, tmp_path, monkeypatch):
 
 def test_the_sample_matches_sql(spark, sample_dir):
     result = queries.archived_pages(spark, sample_dir)
-    assert_matches_corpus_sql(result, sample_dir, ARCHIVED_PAGES_SQL)
+    assert_matches_sql(result, sample_dir, ARCHIVED_PAGES_SQL)
