@@ -33,7 +33,8 @@ def map_partitions(
     layout = to_arrow_schema(fields)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch_of(columns, layout) for columns in work(batches))
+        yield from (batch_of(columns, layout) for columns in work(batches))
+        release_memory()
 
     mapped.__name__ = getattr(work, "func", work).__name__
     return rows.mapInArrow(mapped, fields)
@@ -48,6 +49,11 @@ def batch_of(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=layout)
 
 
+def release_memory() -> None:
+    """Hand freed Arrow memory back. Workers are reused, and would each keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this library to the executors once per application, so it need not be installed."""
     with _shipping:
