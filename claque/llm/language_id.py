@@ -167,7 +167,8 @@ def _sample(labelled: DataFrame, size: int, most_languages: int) -> tuple[DataFr
     lots = save(texts.select("lang", "lot").distinct()).rows
     largest = lots.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(most_languages)
     languages = sorted(row.lang for row in largest)
-    drawn = top_per_group(lots.where(F.col("lang").isin(languages)), ["lang"], ["lot"], size, "rank")
+    lots = lots.where(F.col("lang").isin(languages))
+    drawn = top_per_group(lots, ["lang"], ["lot"], size, "rank")
     copies = texts.join(F.broadcast(drawn), ["lang", "lot"]).groupBy("lang", "rank")
     return copies.agg(F.min("text").alias("text")), languages
 

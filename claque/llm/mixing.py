@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claque.llm.tasks import tuples_of
+from claque.llm.tasks import spread, tuples_of
 from claque.llm.words import word_count
 from claque.operators.columns import column_named, named, stack, unused_name
 from claque.operators.ordering import with_row_numbers
 from claque.operators.skew import join_lookup
-from claque.plans.sizing import use_all_cores
 from claque.plans.tasks import Columns, map_partitions
 from claque.plans.workspace import keeps_only_its_result, save
 
@@ -70,7 +69,7 @@ class Mix:
 
     @keeps_only_its_result
     def _rounded(self, docs: DataFrame) -> DataFrame:
-        texts = use_all_cores(docs.select("doc_id", F.col("source").cast("string"), "text"))
+        texts = spread(docs).select("doc_id", F.col("source").cast("string"), "text")
         sized = texts.select(
             "doc_id", "source", *named(unit=_identity(), size=word_count(F.col("text")))
         )

@@ -9,10 +9,10 @@ from claque.llm.mixing import Mix
 from claque.llm.passage_dedup import remove_repeats
 from claque.llm.simhash import SimHash
 from claque.llm.tables import read_corpus_table
+from claque.llm.tasks import spread
 from claque.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from claque.llm.warc import Archive
 from claque.operators.columns import named
-from claque.plans.sizing import use_all_cores
 from claque.plans.workspace import new_folder
 from claque.privacy.sample_keys import PSEUDONYM
 
@@ -92,7 +92,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.write(pages)
     return archive.read(pages).select(
         "page_id",
-        *named(payload_bytes=F.length("payload").cast("long"), payload_digest=F.sha2("payload", 256)),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
         "record_type",
         "refers_to",
     )
@@ -119,5 +120,4 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return use_all_cores(docs.select("doc_id", "text", *more))
+    return spread(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "text", *more)

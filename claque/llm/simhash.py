@@ -20,11 +20,10 @@ from xxhash import xxh64_intdigest
 
 from claque.llm.classes import Forest, least_in_class
 from claque.llm.gray_index import GrayIndex, gray_rank, shared_bits
-from claque.llm.tasks import with_computed
+from claque.llm.tasks import spread, with_computed
 from claque.operators.columns import named, unused_name
 from claque.operators.ordering import top_per_group
 from claque.operators.skew import join_lookup
-from claque.plans.sizing import use_all_cores
 from claque.plans.tasks import Columns, map_partitions
 from claque.plans.workspace import keeps_only_its_result, save
 
@@ -70,7 +69,7 @@ class SimHash:
         to. A null text is empty. Rows without an ID link like others but come last, different
         texts under one ID are told apart by their hash, and repeated rows stay repeated.
         """
-        texts = use_all_cores(docs.select("doc_id", "text"))
+        texts = spread(docs).select("doc_id", "text")
         printed = with_computed(
             texts.withColumn("text_hash", F.xxhash64("text")),
             lambda batch: [[self.fingerprint(text or b"") for text in batch.to_pylist()]],

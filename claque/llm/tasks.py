@@ -13,7 +13,16 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claque.operators.columns import column_named
-from claque.plans.tasks import Columns, batch_of, ship_package
+from claque.plans.sizing import planned_bytes, use_all_cores
+from claque.plans.tasks import Columns, batch_of, release_memory, ship_package
+
+_LEAST_SPLIT_BYTES = 4 << 20
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a table over the cores, but only if it is too small for Spark to split its scan."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return use_all_cores(table) if planned_bytes(table) < cores * _LEAST_SPLIT_BYTES else table
 
 
 def with_computed(
@@ -35,6 +44,7 @@ def with_computed(
     def computed(*arrays: pa.Array) -> pa.Array:
         parts = slices(arrays[0], slice_size, slice_rows)
         results = [batch_of(compute(*(array[part] for array in arrays)), layout) for part in parts]
+        release_memory()
         return pa.concat_batches(results).to_struct_array()
 
     result = F.arrow_udf(computed, fields)(*inputs)
