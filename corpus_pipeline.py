@@ -14,9 +14,9 @@ from claque.functions.fernet import FernetKey
 from claque.llm import pieces, pii, quality
 from claque.llm.queries import NEAR_COPIES, SOURCE_MIX
 from claque.llm.tables import read_corpus_table
+from claque.llm.tasks import spread
 from claque.operators.columns import column_named
 from claque.plans.session import open_session
-from claque.plans.sizing import use_all_cores
 from claque.plans.workspace import keeps_only_its_result, save
 from claque.privacy.sample_keys import PSEUDONYM
 
@@ -25,7 +25,7 @@ KEY_VARIABLE = "CLAQUE_PSEUDONYM_KEY"
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules. Null and empty texts go; repeats stay."""
-    rows = use_all_cores(_packed(docs))
+    rows = _packed(spread(docs))
     judged = quality.judge(rows, quality.language_profiles(rows))
     return judged.where("kept").select("row.*")
 
@@ -55,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token IDs, and whether they decode to its text. A null text has null IDs."""
-    texts = use_all_cores(docs.select("doc_id", "lang", "source", "text"))
+    texts = spread(docs).select("doc_id", "lang", "source", "text")
     encoded = pieces.encode(texts, verify=True).drop("text")
     return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("ids")).cast("long"))
 
