@@ -23,23 +23,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from claque.llm import arrays
 from claque.llm.induced_sort import sorted_suffixes
 from claque.llm.spill import Spill, Tape
-from claque.llm.tasks import slices, with_computed
+from claque.llm.tasks import slices, spread, with_computed
 from claque.operators.columns import named, unused_name
-from claque.plans.sizing import planned_bytes, shuffle_partitions, use_all_cores
+from claque.plans.sizing import shuffle_partitions
 from claque.plans.tasks import Columns, map_partitions
-from claque.plans.workspace import new_folder
+from claque.plans.workspace import checkpoint_and_free, new_folder
 from claque.sources.files import qualified
 
 _HASH_FACTOR = 0x9E3779B97F4A7C15
 _WINDOWS_PER_STEP = 1 << 15
-_TEXT_BYTES_PER_STEP = 1 << 21
-_INPUT_BYTES_PER_SHARD = 1 << 25
+_TEXT_BYTES_PER_STEP = 1 << 23
+_PASSAGES_PER_SHARD = 1 << 17
 _MOST_SHARDS = 1 << 19
 # A position in one of several texts is one integer: the text's number above its byte offset.
+# So is a range within one text: its number of windows above its first offset.
 _OFFSET_BITS = 32
 _OFFSET = (1 << _OFFSET_BITS) - 1
 
@@ -52,6 +54,9 @@ class _Passages(NamedTuple):
     stop: np.ndarray
     anchor: np.ndarray
 
+    def take(self, places: np.ndarray) -> "_Passages":
+        return _Passages(*(column[places] for column in self))
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -67,7 +72,7 @@ def remove_repeats(
     inside a character.
 
     Each queue and array of a task holds ``memory_bytes`` and continues in the shared folder. An
-    anchor with more than ``passages_per_anchor`` different passages is dealt out window by window.
+    anchor with more than ``passages_per_anchor`` passages is dealt out window by window.
 
     A null text is empty. A row without an ID takes no part and stays whole. Identical rows are one
     document and get the same result; different texts under one ID are ordered by their hash.
@@ -78,18 +83,21 @@ def remove_repeats(
     version, shared, marks = (unused_name(stem, docs) for stem in ("version", "shared", "marks"))
     content, doc_id = F.col("text").cast("binary"), F.col("doc_id").cast("long")
 
-    ranges = _shared_ranges(docs.where(doc_id.isNotNull()).select(doc_id, content), length)
-    with_ranges = docs.join(ranges.toDF("doc_id", shared).hint("merge"), "doc_id", "left")
+    texts = spread(docs).where(doc_id.isNotNull()).select(doc_id, content)
+    sharing = checkpoint_and_free(_shared_ranges(texts, length, passages_per_anchor))
+    count = sharing.agg(F.zeroifnull(F.sum(F.size("ranges")))).first()[0]
+    shards = max(shuffle_partitions(spark), min(count // _PASSAGES_PER_SHARD, _MOST_SHARDS))
+    ranges = sharing.select("doc_id", F.col("ranges").alias(shared))
+    with_ranges = docs.join(ranges.hint("merge"), "doc_id", "left")
     passages = map_partitions(
         with_ranges.select(content, doc_id, F.hash("text"), shared),
-        partial(_cut_passages, length),
+        partial(_cut_passages, length, _crowded_anchors(sharing, 2 * shards)),
         "anchor long, passage binary, doc_id long, version int, start int",
     )
-    by_size = min(planned_bytes(docs) // _INPUT_BYTES_PER_SHARD, _MOST_SHARDS)
-    shards = max(shuffle_partitions(spark), by_size if docs.inputFiles() else 0)
     in_shards = (
-        _split_crowds(_earliest(passages), length, passages_per_anchor, 2 * shards)
-        .repartition(shards, "anchor")
+        passages.repartition(shards, "anchor")
+        .groupBy("anchor", "passage")
+        .agg(F.min(F.struct("doc_id", "version", "start")).alias("place"))
         .select("passage", "place.*", F.count("*").over(Window.partitionBy("anchor")) > 1)
         .sortWithinPartitions("doc_id", "version", "start")
     )
@@ -111,73 +119,92 @@ def remove_repeats(
     ).drop(version, shared, marks)
 
 
-def _shared_ranges(texts: DataFrame, length: int) -> DataFrame:
-    """Each ID with the ranges of its windows whose anchor is not unique."""
+def _shared_ranges(texts: DataFrame, length: int, crowd: int) -> DataFrame:
+    """Each ID with the ``ranges`` of its windows whose anchor is not unique.
+
+    Every anchor with over ``crowd`` passages is among the ``crowded`` of some ID.
+    """
     anchors = map_partitions(
-        use_all_cores(texts),
-        partial(_list_anchors, length),
-        "anchor long, doc_id long, start int, windows int",
+        texts, partial(_list_anchors, length), "anchor long, uses int, doc_id long, range long"
     )
-    counted = anchors.withColumn("uses", F.count("*").over(Window.partitionBy("anchor")))
-    ranges = F.collect_list(F.struct("start", (F.col("start") + F.col("windows")).alias("stop")))
-    return counted.where("uses > 1").groupBy("doc_id").agg(ranges)
-
+    counted = anchors.withColumn("uses", F.sum("uses").over(Window.partitionBy("anchor")))
+    crowded = F.when(F.col("uses") > crowd, F.struct("anchor", "uses"))
+    lists = named(ranges=F.collect_list("range"), crowded=F.collect_list(crowded))
+    return counted.where("uses > 1").groupBy("doc_id").agg(*lists)
 
-def _earliest(passages: DataFrame) -> DataFrame:
-    place = F.min(F.struct("doc_id", "version", "start")).alias("place")
-    return passages.groupBy("anchor", "passage").agg(place)
 
-
-def _split_crowds(passages: DataFrame, length: int, crowd: int, most_anchors: int) -> DataFrame:
-    """Break the passages of crowded anchors into single windows, which anchor on all their bytes.
-
-    An anchor outside the ``most_anchors`` largest holds less than that fraction of the passages.
-    """
-    sizes = passages.groupBy("anchor").agg(F.count("place").alias("size"))
-    crowded = sizes.where(F.col("size") > crowd).orderBy(F.desc("size"), "anchor")
-    crowded = F.broadcast(crowded.limit(most_anchors).select("anchor"))
-    shifts = F.explode(F.sequence(F.lit(0), F.length("passage") - length))
-    window = F.substring("passage", F.col("shift") + 1, length)
-    windows = (
-        passages.join(crowded, "anchor", "left_semi")
-        .select("passage", "place.*", shifts.alias("shift"))
-        .withColumn("start", F.col("start") + F.col("shift"))
-        .select("doc_id", "version", "start", *named(anchor=F.xxhash64(window), passage=window))
-    )
-    return passages.join(crowded, "anchor", "left_anti").unionByName(_earliest(windows))
+def _crowded_anchors(sharing: DataFrame, most: int) -> np.ndarray:
+    """The ``most`` largest; any other anchor holds less than that fraction of the passages."""
+    crowded = sharing.select(F.inline("crowded")).distinct().orderBy(F.desc("uses"), "anchor")
+    return crowded.limit(most).toArrow()["anchor"].to_numpy()
 
 
 def _list_anchors(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Each passage without its bytes.
 
-    An anchor that repeats within a batch is salted pair by pair. Its passages still count as
-    shared, and however common it is, a batch sends at most three of them to one task.
+    An anchor's first passage in a batch carries its count. The others are known to be shared and
+    are salted, so however common an anchor is, a batch sends one row to its task.
     """
     for batch in batches:
         ids, texts = batch.columns
         passages = _passages_of(texts, length)
         order = np.argsort(passages.anchor)
-        uses = arrays.run_lengths(passages.anchor[order])
-        last_pair = np.repeat(np.maximum(uses // 2 - 1, 0), uses)
-        passages.anchor[order] += np.minimum(arrays.places_in(uses) // 2, last_pair)
-        windows = passages.stop - passages.start
-        yield passages.anchor, ids.take(passages.text), passages.start, windows
+        counts = arrays.run_lengths(passages.anchor[order])
+        salts, uses = np.empty_like(order), np.empty_like(order)
+        salts[order], uses[order] = arrays.places_in(counts), np.repeat(counts, counts)
+        ranges = (passages.stop - passages.start) << _OFFSET_BITS | passages.start
+        yield passages.anchor + salts, np.where(salts, 2, uses), ids.take(passages.text), ranges
 
 
-def _cut_passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The passages of the shared ranges, with their bytes."""
+def _cut_passages(
+    length: int, crowded: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """The passages of the shared ranges with their bytes, copies within a slice already folded."""
     for batch in batches:
         for part in slices(batch.column(0), _TEXT_BYTES_PER_STEP, len(batch)):
             texts, ids, versions, shared = batch[part].columns
             data, offsets = arrays.bytes_of(texts)
             starts, stops = _shared_windows(shared, np.diff(offsets), length)
             rows, firsts = starts >> _OFFSET_BITS, starts & _OFFSET
+            order = np.lexsort([firsts, versions.take(rows), ids.take(rows)])
+            rows, firsts, windows = rows[order], firsts[order], (stops - starts)[order]
             begins = offsets[rows] + firsts
-            regions = arrays.excerpts(data, begins, begins + stops - starts + length - 1)
-            region, start, stop, anchor = _passages_of(regions, length)
-            begins, rows = begins[region], rows[region]
-            content = arrays.excerpts(data, begins + start, begins + stop + length - 1)
-            yield anchor, content, ids.take(rows), versions.take(rows), firsts[region] + start
+            regions = arrays.excerpts(data, begins, begins + windows + length - 1)
+            passages, content = _without_copies(_passages_of(regions, length), regions, length)
+            if np.isin(passages.anchor, crowded).any():
+                passages = _split_crowds(passages, crowded, regions, length)
+                passages, content = _without_copies(passages, regions, length)
+            rows, starts = rows[passages.text], firsts[passages.text] + passages.start
+            yield passages.anchor, content, ids.take(rows), versions.take(rows), starts
+
+
+def _content(passages: _Passages, texts: pa.Array, length: int) -> pa.Array:
+    data, offsets = arrays.bytes_of(texts)
+    begins = offsets[passages.text]
+    return arrays.excerpts(data, begins + passages.start, begins + passages.stop + length - 1)
+
+
+def _without_copies(
+    passages: _Passages, texts: pa.Array, length: int
+) -> tuple[_Passages, pa.Array]:
+    """The first passage of each content, and that content."""
+    encoded = _content(passages, texts, length).dictionary_encode()
+    _, firsts = np.unique(encoded.indices, return_index=True)
+    return passages.take(firsts), encoded.dictionary
+
+
+def _split_crowds(
+    passages: _Passages, crowded: np.ndarray, texts: pa.Array, length: int
+) -> _Passages:
+    """Break the passages of crowded anchors into single windows, anchored on all their bytes."""
+    is_crowded = np.isin(passages.anchor, crowded)
+    parts = np.where(is_crowded, passages.stop - passages.start, 1)
+    split, single = passages.take(arrays.owners_of(parts)), np.repeat(is_crowded, parts)
+    split.start[single] += arrays.places_in(parts)[single]
+    split.stop[single] = split.start[single] + 1
+    windows = _content(split.take(single), texts, length).to_pylist()
+    split.anchor[single] = np.fromiter(map(xxh64_intdigest, windows), np.uint64).view(np.int64)
+    return split
 
 
 def _mark_shard(
@@ -255,11 +282,11 @@ def _shared_windows(
     shared: pa.Array, sizes: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The listed ranges of each text, joined where they touch and cut to the windows it has."""
-    rows, ranges = arrays.owners_of(arrays.list_lengths(shared)), shared.flatten()
-    windows = np.maximum(sizes - length + 1, 0)[rows]
+    rows, ranges = arrays.owners_of(arrays.list_lengths(shared)), shared.flatten().to_numpy()
+    windows, firsts = np.maximum(sizes - length + 1, 0)[rows], ranges & _OFFSET
     starts, stops = (
-        (rows << _OFFSET_BITS) + np.minimum(ranges.field(end).to_numpy(), windows)
-        for end in ("start", "stop")
+        (rows << _OFFSET_BITS) + np.minimum(offsets, windows)
+        for offsets in (firsts, firsts + (ranges >> _OFFSET_BITS))
     )
     return _covered(starts, stops, np.ones_like(starts))
 
