@@ -33,14 +33,18 @@ _GROUP = ["label", "dimensions"]
 
 @keeps_only_its_result
 def near_duplicates(
-    embeddings: DataFrame, cosine: float = 0.93, cell_size: int = 2048, most_pivots: int = 1024
+    embeddings: DataFrame,
+    cosine: float = 0.93,
+    pivot_density: float = 0.1,
+    most_pivots: int = 1024,
+    block_values: int = 1 << 20,
 ) -> DataFrame:
     """Each ``vec_id`` with ``n_links``, ``component_id`` and ``kept``.
 
     Two ``embedding`` values link if they have the same ``label`` and length and at least this
     cosine, in double precision. ``component_id`` is the smallest ID that links lead to, and that
-    vector is kept. A label gets one pivot per ``cell_size`` vectors, up to ``most_pivots``; neither
-    setting changes the result.
+    vector is kept. A label gets ``pivot_density`` times the square root of its size in pivots, up
+    to ``most_pivots``, and a block has about ``block_values`` numbers; these change no result.
 
     A row links with nothing if its ID or label is null, or its vector is null, empty or zero or has
     a null or non-finite component. Repeated rows are separate vectors, which link with each other.
@@ -58,7 +62,7 @@ def near_duplicates(
         )
     ).rows
 
-    tiles = _tiles(_place(nodes, cosine, cell_size, most_pivots), 2 * cell_size)
+    tiles = _tiles(_place(nodes, cosine, pivot_density, most_pivots), block_values)
     found = save(
         tiles.groupBy(*_GROUP, "cell", "row", "column").applyInArrow(
             lambda tile: _join_tile(cosine, tile), "source long, links long, target long"
@@ -91,9 +95,9 @@ def _has_direction(vector: str) -> Column:
     return F.coalesce(is_finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _place(nodes: DataFrame, cosine: float, cell_size: int, most_pivots: int) -> DataFrame:
+def _place(nodes: DataFrame, cosine: float, density: float, most_pivots: int) -> DataFrame:
     """Add ``cells``: each vector's home, followed by the cells that it visits."""
-    wanted = F.least(F.ceil(F.count("*") / cell_size), F.lit(most_pivots))
+    wanted = F.least(F.ceil(density * F.sqrt(F.count("*"))), F.lit(most_pivots))
     groups = save(
         nodes.groupBy(*_GROUP).agg(wanted.alias("pivots")), most=F.zeroifnull(F.max("pivots"))
     )
@@ -133,13 +137,14 @@ def cells_of(
     return [cells]
 
 
-def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
+def _tiles(placed: DataFrame, block_values: int) -> DataFrame:
     """Deal each cell's vectors into blocks, residents first, and copy them to the blocks' tiles.
 
     A tile pairs a block of residents, its ``row``, with the same or a later block, its ``column``.
     """
     members = placed.select("*", F.posexplode("cells").alias("visit", "cell"))
     is_resident, cell = F.col("visit") == 0, [*_GROUP, "cell"]
+    block_size = F.ceil(block_values / F.col("dimensions"))
     sizes = members.groupBy(*cell).agg(
         *named(
             homes=F.ceil(F.count_if(is_resident) / block_size),

@@ -28,7 +28,7 @@ def test_many_cells_and_a_crowd_match_all_pairs(spark):
     degrees, least = all_pairs_classes(items, are_linked)
     rows = small_frame(spark, [(n, *item) for n, item in items.items()], COLUMNS["embeddings"])
     with settings(spark, AS_IF_LARGE):
-        result = near_duplicates(rows, cell_size=10, most_pivots=12)
+        result = near_duplicates(rows, pivot_density=1, most_pivots=12, block_values=80)
     assert_rows(result, [(n, degrees[n], least[n], least[n] == n) for n in items])
 
 
