@@ -18,6 +18,7 @@ from claque.jobs.join import join_reports
 from claque.jobs.load import LOADED, LoadOutcome, load_files, output_files
 from claque.operators.accounts import BUZZER_FACTOR
 from claque.plans.session import open_session
+from claque.plans.workspace import scratch_scope
 from claque.sources.database import Database, login_from_environment
 from claque.sources.tables import CsvTable, Table
 from claque.sources.warehouse import CatalogWarehouse, ParquetWarehouse, Warehouse
@@ -94,6 +95,7 @@ def _stream(options: Options) -> None:
         spark.streams.awaitAnyTermination()
 
 
+@scratch_scope()
 def _query(options: Options) -> None:
     """Run a query on a dataset folder, and show or publish its result."""
     query = QUERIES[options.name]

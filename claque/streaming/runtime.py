@@ -64,6 +64,7 @@ class StreamJob(ABC):
             for name, sink in self.sinks(reader.parquet(landing)).items()
         ]
 
+    @scratch_scope()
     def catch_up(self, landing: str, **source_options: Any) -> None:
         """Process what has arrived since the last stop, and stop again."""
         queries = self.start(landing, UNTIL_CAUGHT_UP, **source_options)

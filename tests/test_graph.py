@@ -143,16 +143,25 @@ def reply(account, thread, second=0):
     }
 
 
-def test_crowds_that_share_no_second_thread_are_not_paired_up(spark):
-    """All 60,000 burst in one thread, and each in one row and one column of a grid of bursts."""
-    tweets = crowd(spark, 60_000, burst=0, rows="id div 250 * 300", columns="id % 250 * 300")
-    assert coordination.co_repliers(tweets).isEmpty()
+@pytest.mark.parametrize(
+    "seconds",
+    [
+        {"burst": "0", "scattered": "id * 200"},
+        {"rows": "id div 250 * 300", "columns": "id % 250 * 300"},
+    ],
+)
+def test_crowds_that_meet_only_once_are_not_paired_up(spark, seconds):
+    assert coordination.co_repliers(crowd(spark, 60_000, **seconds)).isEmpty()
 
 
 def test_a_huge_ring_needs_about_one_link_per_member(spark):
     links = coordination.ring_links(crowd(spark, 60_000, a="id % 100", b="id % 77"), 60)
-    assert links.count() < 60_010
-    assert_rows(graph.components(links).groupBy("component").count().select("count"), [[60_000]])
+    ends = np.array(links.collect(), int)
+    assert len(ends) < 60_010
+    reached = np.arange(60_000) == 0
+    for _ in range(4):
+        reached[ends[reached[ends].any(axis=1)]] = True
+    assert reached.all()
 
 
 @pytest.mark.parametrize("name", ["co_reply_pairs", "coordination_rings", "similar_accounts"])
