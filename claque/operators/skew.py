@@ -59,7 +59,7 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), on, how)
     keys = [on] if isinstance(on, str) else on
     counted = rows if counted_in is None else counted_in
-    key_hash = F.xxhash64(*(key for key in keys if key in counted.columns))
+    key_hash = _key_hash(rows, lookup, [key for key in keys if key in counted.columns])
     hot = hot_keys(counted, key_hash)
     if not hot:
         return rows.join(lookup, on, how)
@@ -73,7 +73,7 @@ def join_crowds(left: DataFrame, right: DataFrame, on: list[str], dealt_by: str)
     Such keys have few rows, so Spark's own skew handling, which goes by bytes, misses them. Their
     left rows are dealt by the hash of a column, and each block meets all their right rows.
     """
-    key = F.xxhash64(*on)
+    key = _key_hash(left, right, on)
     sides = left.select(key, F.lit(True)).union(right.select(key, F.lit(False)))
     pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
     sizes = sides.toDF("key", "is_left").groupBy("key").agg(pairs.alias("n"))
@@ -104,12 +104,11 @@ def _salted_join(
 
     Split keys take consecutive partitions in a range of their own; hashed salts would collide.
     """
-    if left.select(*on).dtypes != right.select(*on).dtypes:
-        raise TypeError(f"The keys {', '.join(on)} must have the same types on both sides")
+    key = _key_hash(left, right, on)
     count, name = shuffle_partitions(left.sparkSession), unused_name("salt", left, right)
 
     def placed(rows: DataFrame, salt: Column) -> DataFrame:
-        place = (F.pmod(F.hash(*on), count) + F.col(name)) % count
+        place = (F.pmod(key, count).cast("int") + F.col(name)) % count
         place += F.when(tasks > 1, count).otherwise(0)
         return rows.withColumn(name, salt).withColumn(name, place).repartitionById(2 * count, name)
 
@@ -117,6 +116,12 @@ def _salted_join(
     return placed(left, F.pmod(lot, tasks)).join(copied, [*on, name], how).drop(name)
 
 
+def _key_hash(left: DataFrame, right: DataFrame, on: list[str]) -> Column:
+    """A hash of the key columns that is the same on both sides even if their types differ."""
+    common = left.select(*on).union(right.select(*on)).schema
+    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+
+
 def _largest(sizes: DataFrame, least: int) -> dict:
     most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
     return dict(sizes.where(F.col("n") >= least).orderBy(F.desc("n"), "key").take(most))

@@ -21,7 +21,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
-from claque.plans.workspace import cached
 from claque.sources import files
 from claque.sources.csv import csv_writer, own_csv_reader
 from claque.sources.dataset import empty_frame
@@ -221,11 +220,10 @@ class Report(CsvTable):
         self._own_copy: files.OwnFolder | None = None
 
     def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        """Make these rows the whole table, and then its copy."""
-        with cached(rows):
-            super().replace(rows, receipt)
-            copy = self._version_folder()
-            self._writer(rows).save(copy.path)
+        """Make these rows the whole table, and then its copy; they are computed for each."""
+        super().replace(rows, receipt)
+        copy = self._version_folder()
+        self._writer(rows).save(copy.path)
         if files.exists(self.spark, self.latest):
             files.move(self.spark, self.latest, (self._own_copy or self._version_folder()).path)
         files.move(self.spark, copy.path, self.latest)
