@@ -22,14 +22,17 @@ MARK = "▁"
 _TRAINER_SPEC, _MODEL_TYPE = 2, 3
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 17
 
 # A cell of the forward table: the score of the best cut up to here, and its last piece.
 Cell = tuple[float, str]
 
 
 class PieceModel:
-    """The pieces of a model file, with the word mark written as a space."""
+    """The pieces of a model file, with the word mark written as a space.
+
+    User-defined symbols count as ordinary pieces.
+    """
 
     def __init__(self, content: bytes):
         self.processor = model = SentencePieceProcessor(model_proto=content)

@@ -21,7 +21,7 @@ from claque.llm.tasks import with_computed
 from claque.plans.tasks import Columns
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
-_BYTES_AT_ONCE = 12 << 20
+_BYTES_AT_ONCE = 4 << 20
 _TEXTS_AT_ONCE = 1 << 20
 _ID_LISTS = pa.list_(pa.int32())
 
