@@ -9,7 +9,8 @@ product of its sparse presence matrix with a matrix of weights.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -166,11 +167,15 @@ def _sample(labelled: DataFrame, size: int, most_languages: int) -> tuple[DataFr
     texts = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("lot"))
     lots = save(texts.select("lang", "lot").distinct()).rows
     largest = lots.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(most_languages)
-    languages = sorted(row.lang for row in largest)
-    lots = lots.where(F.col("lang").isin(languages))
-    drawn = top_per_group(lots, ["lang"], ["lot"], size, "rank")
+    # Hashes are uniform, so a language's least ones lie in a known low part of their range.
+    is_low = [
+        (F.col("lang") == lang) & (F.col("lot") / 2.0**64 + 0.5 <= (2 * size + 50) / count)
+        for lang, count in largest
+    ]
+    low = lots.where(reduce(or_, is_low, F.lit(False)))
+    drawn = top_per_group(low, ["lang"], ["lot"], size, "rank")
     copies = texts.join(F.broadcast(drawn), ["lang", "lot"]).groupBy("lang", "rank")
-    return copies.agg(F.min("text").alias("text")), languages
+    return copies.agg(F.min("text").alias("text")), sorted(row.lang for row in largest)
 
 
 def _gram_lists(longest_gram: int, texts: pa.Array) -> Columns:
