@@ -23,6 +23,7 @@ from claque.llm.capture_index import CaptureIndex, url_key
 from claque.llm.tasks import RangeReader, create_file, tuples_of
 from claque.operators.columns import named
 from claque.operators.skew import join_lookup
+from claque.plans.sizing import shuffle_partitions
 from claque.plans.tasks import Columns, map_partitions
 from claque.plans.workspace import save, scratch_scope
 from claque.sources import files
@@ -130,9 +131,10 @@ class Archive:
     def _fetch(self, found: DataFrame) -> DataFrame:
         entries = found.select(F.from_json("entry", _ENTRY).alias("entry")).select("entry.*")
         stretch = F.floor(F.col("record.offset") / _BYTES_PER_BATCH)
-        in_file_order = entries.repartition("record.file", stretch).sortWithinPartitions("record")
+        # Entries are tiny beside their payloads, so Spark must not merge partitions by their size.
+        tasks = shuffle_partitions(found.sparkSession)
         return map_partitions(
-            in_file_order,
+            entries.repartition(tasks, "record.file", stretch).sortWithinPartitions("record"),
             partial(_read_records, self._records),
             "page_id long, url string, record_type string, refers_to long, payload binary",
         )
