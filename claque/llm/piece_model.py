@@ -11,8 +11,10 @@ what merging their joint text gives, so there the search allows just those trans
 
 import io
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import count, pairwise
 
 from sentencepiece import SentencePieceProcessor
 
@@ -22,7 +24,8 @@ MARK = "▁"
 _TRAINER_SPEC, _MODEL_TYPE = 2, 3
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10
-_REMEMBERED = 1 << 17
+_REMEMBERED_STATES = 1 << 17
+_REMEMBERED_PAIRS = 1 << 20
 
 # A cell of the forward table: the score of the best cut up to here, and its last piece.
 Cell = tuple[float, str]
@@ -49,8 +52,9 @@ class PieceModel:
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._prefixes = {piece[:end] for piece in self.ids for end in range(len(piece) + 1)}
         self._extend = self._likeliest if kind == _UNIGRAM else self._mergeable
-        self._advance = lru_cache(_REMEMBERED)(self._match)
-        self._can_follow = lru_cache(_REMEMBERED)(self._survives_merging)
+        self._advance = lru_cache(_REMEMBERED_STATES)(self._match)
+        self._can_follow: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs_tested = count(1)
 
     def encode_sorted(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The piece IDs of each word. Any order gives the same IDs; sorted order shares most."""
@@ -90,18 +94,25 @@ class PieceModel:
 
     def _mergeable(self, table: list[Cell], endings: tuple[str, ...]) -> Cell:
         for piece in endings[:-1]:
-            if self._can_follow(table[-len(piece)][1], piece):
+            before = table[-len(piece)][1]
+            fits = self._can_follow[piece].get(before)
+            if fits is None:
+                if next(self._pairs_tested) % _REMEMBERED_PAIRS == 0:
+                    self._can_follow.clear()
+                fits = self._can_follow[piece][before] = self._survives_merging(before, piece)
+            if fits:
                 return 0.0, piece
         return 0.0, endings[-1]
 
     def _survives_merging(self, left: str, right: str) -> bool:
-        parts = list(left + right)
-        while len(parts) > 1:
-            ranks = [self._scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
-            if (best := max(ranks)) == -math.inf:
-                break
+        parts, rank, never = list(left + right), self._scores.get, -math.inf
+        ranks = [rank(a + b, never) for a, b in pairwise(parts)]
+        while (best := max(ranks, default=never)) > never:
             at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            for pair in range(max(at - 1, 0), min(at + 1, len(ranks))):
+                ranks[pair] = rank(parts[pair] + parts[pair + 1], never)
         return parts == ([left, right] if left else [right])
 
     def _trace_back(self, table: list[Cell]) -> list[int]:

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from claque.llm import arrays
 from claque.llm.piece_model import MARK, PieceModel
-from claque.llm.tasks import with_computed
+from claque.llm.tasks import slices, with_computed
 from claque.plans.tasks import Columns
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 6 << 20
 _TEXTS_AT_ONCE = 1 << 20
+_IDS_AT_ONCE = 1 << 17
 _ID_LISTS = pa.list_(pa.int32())
 
 
@@ -38,10 +39,12 @@ def encode(docs: DataFrame, model_path: str | None = None, verify: bool = False)
     content = _read_model(model_path)
 
     def encoded(texts: pa.Array) -> Columns:
-        ids = _codec(content).encode(texts)
+        codec = _codec(content)
+        ids = codec.encode(texts)
         if not verify:
             return [ids]
-        return ids, pc.equal(_codec(content).decode(ids), texts).fill_null(True)
+        decoded = [codec.decode(ids[part]) for part in slices(ids, _IDS_AT_ONCE, len(ids))]
+        return ids, pc.equal(pa.concat_arrays(decoded), texts).fill_null(True)
 
     return with_computed(
         docs,
