@@ -40,6 +40,7 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) ->
     Replaces ``text`` and adds ``pii``: the kind and character range [start, stop) of each pseudonym
     in the new text. Anything that fails its check digit or range stays as it is. Rows are
     independent, so repeated ones get the same result; a null text stays null, with no ranges.
+    A date like 03/05/1984 is read month first, and day first only if it cannot be read that way.
     """
     return _rewritten(docs, Feistel(key), kinds)
 

@@ -5,16 +5,21 @@ kind in the same layout, which depends on the key and the value but not on the l
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 from claque.llm.feistel import Feistel
 
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-_MONTHS = (
-    "January February March April May June July August September October November December".split()
+# The names of the months in each language.
+_ENGLISH = "January February March April May June July August September October November December"
+_GERMAN = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember"
+_FRENCH = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"
+_SPANISH = (
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
 )
 # Country calling codes of one or two digits (ITU-T E.164); all others have three.
 _COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
@@ -114,24 +119,35 @@ def _ip_address(cipher: Feistel, match: re.Match) -> str | None:
     return ".".join(str(ord(symbol)) for symbol in image)
 
 
-def _date(cipher: Feistel, match: re.Match) -> str | None:
-    """A day from 1900 to 2099. Day and month are padded unless the text shows they are not."""
-    is_named = not match["month"].isdigit()
-    month = _MONTHS.index(match["month"]) + 1 if is_named else int(match["month"])
+def _date(cipher: Feistel, match: re.Match, months: Sequence[str] = ()) -> str | None:
+    """A day from 1900 to 2099. Day and month are padded unless the text shows they are not.
+
+    A day of the month stays on its side of 12, so a pseudonym is read in the order of its value.
+    """
+    month = months.index(match["month"]) + 1 if months else int(match["month"])
     try:
         day = date(int(match["year"]), month, int(match["day"]))
     except ValueError:
         return None
-    days = cipher.number((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date")
+
+    def reads_alike(days: int) -> bool:
+        return ((_FIRST_DAY + timedelta(days)).day > 12) == (day.day > 12)
+
+    size = (_LAST_DAY - _FIRST_DAY).days + 1
+    days = cipher.number((day - _FIRST_DAY).days, size, "date", reads_alike)
     image = _FIRST_DAY + timedelta(days)
-    width = 1 + match["day"].startswith("0") if is_named else min(map(len, match.groups()))
+    shortest = min(len(match["day"]), len(match["month"]))
+    width = 1 + match["day"].startswith("0") if months else shortest
     parts = {
         "year": str(image.year),
-        "month": _MONTHS[image.month - 1] if is_named else f"{image.month:0{width}}",
+        "month": months[image.month - 1] if months else f"{image.month:0{width}}",
         "day": f"{image.day:0{width}}",
     }
-    in_order = (parts[name] for name in sorted(parts, key=match.start))
-    return re.sub(r"\w+", lambda _: next(in_order), match[0])
+    text, read = "", match.start()
+    for name in sorted(parts, key=match.start):
+        text += match.string[read : match.start(name)] + parts[name]
+        read = match.end(name)
+    return text
 
 
 def _is_american(national: str) -> bool:
@@ -161,7 +177,15 @@ def _alone(pattern: str) -> re.Pattern:
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _AREA_CODE = r"(?:\(\d{3}\) ?|\d{3}[ .-])"
-_MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS)})"
+_MARK, _SAME_MARK = "(?P<mark>[/-])", "(?P=mark)"
+
+
+def _spelled_date(layout: str, months: str) -> Format:
+    """A date whose month is one of twelve names."""
+    names = months.split()
+    pattern = layout.format(day=_DAY, month=f"(?P<month>{'|'.join(names)})", year=_YEAR)
+    return Format("date", _alone(pattern), partial(_date, months=names))
+
 
 # In order of precedence: text that one format has claimed is not offered to later ones.
 FORMATS = (
@@ -178,8 +202,13 @@ FORMATS = (
     Format("ip", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Format("date", re.compile(rf"(?a)(?<![\w-]){_YEAR}-{_MONTH}-{_DAY}(?![^\WT]|-\d)"), _date),
     Format("date", _alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
-    Format("date", _alone(f"{_MONTH}/{_DAY}/{_YEAR}"), _date),
-    Format("date", _alone(f"{_DAY} {_MONTH_NAME} {_YEAR}"), _date),
-    Format("date", _alone(f"{_MONTH_NAME} {_DAY}, {_YEAR}"), _date),
+    Format("date", _alone(f"(?<!/){_YEAR}/{_MONTH}/{_DAY}(?!/)"), _date),
+    Format("date", _alone(f"{_MONTH}{_MARK}{_DAY}{_SAME_MARK}{_YEAR}"), _date),
+    Format("date", _alone(f"{_DAY}{_MARK}{_MONTH}{_SAME_MARK}{_YEAR}"), _date),
+    _spelled_date("{day} {month} {year}", _ENGLISH),
+    _spelled_date("{month} {day}, {year}", _ENGLISH),
+    _spelled_date(r"{day}\. {month} {year}", _GERMAN),
+    _spelled_date("{day} {month} {year}", _FRENCH),
+    _spelled_date("{day} de {month} de {year}", _SPANISH),
     Format("phone", _alone(r"\+[1-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"), _world_phone),
 )

@@ -29,6 +29,10 @@ VALUES = [
     ("date", "2024-02-29"),
     ("date", "31.12.1999"),
     ("date", "07/04/1976"),
+    ("date", "25/03/1984"),
+    ("date", "25-03-1984"),
+    ("date", "03-25-1984"),
+    ("date", "1984/03/25"),
 ]
 
 
@@ -69,6 +73,22 @@ def test_equal_values_stay_linked_across_layouts():
     assert image("1984-03-05T10:00:00") == day.isoformat()
 
 
+@given(st.dates(date(1900, 1, 1), date(2099, 12, 31)))
+def test_dates_are_restored_whichever_part_comes_first(day):
+    for layout in ("%d/%m/%Y", "%m/%d/%Y", "%d-%m-%Y", "%Y/%m/%d"):
+        written = day.strftime(layout)
+        assert found(image(written), inverse=True)[0].pseudonym == written
+    if day.day > 12:
+        assert image(f"{day:%d/%m/%Y}") == f"{date.fromisoformat(image(str(day))):%d/%m/%Y}"
+
+
+@pytest.mark.parametrize("written", ["25. März 1984", "25 mars 1984", "25 de marzo de 1984"])
+def test_spelled_dates_keep_their_language_and_their_link(written):
+    day = date.fromisoformat(image("1984-03-25"))
+    assert re.findall(r"\d+", image(written)) == [str(day.day), str(day.year)]
+    assert found(image(written), inverse=True) == [(0, len(written), "date", written)]
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -77,6 +97,8 @@ def test_equal_values_stay_linked_across_layouts():
         "666-45-6789",
         "300.1.2.3 and version 1.2.3.4.5",
         "2023-02-29",
+        "31/04/1984, 13/13/1984, 25/03-1984 or 30 février 1984",
+        "example.com/2024/03/05/news",
         "id a4111111111111111 costs 1999 under License 2.0 @home",
     ],
 )
