@@ -5,10 +5,11 @@ kind in the same layout, which depends on the key and the value but not on the l
 """
 
 import re
+import unicodedata
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
-from functools import partial
-from string import ascii_lowercase, ascii_uppercase, digits
+from functools import cache, partial
+from string import digits
 from typing import NamedTuple
 
 from claque.llm.feistel import Feistel
@@ -155,12 +156,24 @@ def _is_american(national: str) -> bool:
 
 
 def _within_classes(cipher: Feistel, text: str, tweak: str) -> str:
-    """Permute so that digits and ASCII letters stay in their class and all else stays as it is."""
-    classes = (digits, ascii_lowercase, ascii_uppercase)
-    alphabets = [next((each for each in classes if symbol in each), symbol) for symbol in text]
+    """Permute so that digits and letters stay in their class and all else stays as it is."""
+    alphabets = [_class_of(symbol) for symbol in text]
     return cipher.symbols(text, alphabets, f"{tweak} {''.join(each[0] for each in alphabets)}")
 
 
+@cache
+def _class_of(symbol: str) -> str:
+    """The digits, or the letters of the same case, within a symbol's block of 128 code points."""
+
+    def kind(other: str) -> tuple[str, bool]:
+        return unicodedata.category(other), other.swapcase() != other == other.swapcase().swapcase()
+
+    if not symbol.isalnum():
+        return symbol
+    block = (chr(ord(symbol) & ~0x7F | place) for place in range(128))
+    return "".join(other for other in block if kind(other) == kind(symbol))
+
+
 def _symbols(text: str) -> str:
     return re.sub(r"\W", "", text)
 

@@ -106,6 +106,15 @@ def test_values_that_fail_their_check_stay(text):
     assert found(text) == []
 
 
+@pytest.mark.parametrize("name", ["Иван.Петров", "山田太郎", "Éöüñç", "Γιώργος"])
+def test_names_in_any_script_are_hidden_in_addresses(name):
+    address = f"{name}@example.com"
+    hidden = image(address)
+    assert hidden.index("@") == len(name) and not hidden.startswith(name)
+    assert [each.isupper() for each in hidden] == [each.isupper() for each in address]
+    assert found(hidden, inverse=True) == [(0, len(address), "email", address)]
+
+
 def test_neighbouring_values_are_all_found():
     assert [each.kind for each in found("; ".join(v for _, v in VALUES))] == [k for k, _ in VALUES]
     assert [each.kind for each in found("+1 (269) 555-3296 4111111111111111")] == ["phone", "card"]
