@@ -85,8 +85,9 @@ def test_dates_are_restored_whichever_part_comes_first(day):
 @pytest.mark.parametrize("written", ["25. März 1984", "25 mars 1984", "25 de marzo de 1984"])
 def test_spelled_dates_keep_their_language_and_their_link(written):
     day = date.fromisoformat(image("1984-03-25"))
-    assert re.findall(r"\d+", image(written)) == [str(day.day), str(day.year)]
-    assert found(image(written), inverse=True) == [(0, len(written), "date", written)]
+    hidden = image(written)
+    assert re.findall(r"\d+", hidden) == [str(day.day), str(day.year)]
+    assert found(hidden, inverse=True) == [(0, len(hidden), "date", written)]
 
 
 @pytest.mark.parametrize(
