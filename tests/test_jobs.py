@@ -12,7 +12,7 @@ from claque.jobs.ingest import Snapshot
 from claque.jobs.join import join_reports
 from claque.jobs.reports import Reports
 from claque.operators.accounts import user_activity
-from claque.plans.workspace import shared_folder
+from claque.plans import workspace
 from claque.privacy.sample_keys import CURRENT
 from claque.sources.dataset import read_tweets
 from claque.sources.tables import Table
@@ -50,6 +50,13 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def scratch(tmp_path, monkeypatch):
+    """Where intermediate results go, in place of a folder that other applications write to."""
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "scratch"))
+    return tmp_path / "scratch"
+
+
 def published_rows(spark, path):
     """A published CSV table, read without Spark in the order of its files."""
     (folder,) = Table(spark, path).folders()
@@ -91,15 +98,16 @@ def test_detection_resumes_at_the_failed_stage(spark, source, output):
     assert len(published_rows(spark, f"{output}/encrypted_data")) == 5
 
 
-def test_a_changed_source_starts_a_new_run_with_reports_at_a_fixed_path(spark, source, output):
-    scratch_before = set(Path(shared_folder(spark).removeprefix("file:")).glob("saved-*"))
+def test_a_changed_source_starts_a_new_run_with_reports_at_a_fixed_path(
+    spark, source, output, scratch
+):
     with stopped_before("encrypted_data/_commits"):
         detect_buzzers(spark, source, output, CURRENT)
     Path(source).write_text(EXPORT.replace("o'neil", "zed"))
     assert_rows(detect_buzzers(spark, source, output, CURRENT), [("zed", *BUZZER[1:])])
     plainly_read = spark.read.csv(f"{output}/potential_buzzers/latest", header=True)
     assert_rows(plainly_read.select("username"), [["zed"]])
-    assert set(Path(shared_folder(spark).removeprefix("file:")).glob("saved-*")) == scratch_before
+    assert scratch.exists() and not list(scratch.glob("saved-*"))
 
 
 def test_detection_without_a_key_writes_nothing(spark, source, output):
