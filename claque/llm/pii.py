@@ -46,7 +46,11 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) ->
 
 
 def restore(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) -> DataFrame:
-    """Undo ``pseudonymize``. Only a date's leading zeros may come back differently."""
+    """Undo ``pseudonymize``.
+
+    Only what a pseudonym need not show may come back differently: a date's leading zeros, the
+    abbreviation of its month, and the case of an IPv6 address.
+    """
     return _rewritten(docs, Feistel(key, inverse=True), kinds)
 
 

@@ -9,6 +9,8 @@ import unicodedata
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import cache, partial
+from ipaddress import AddressValueError, IPv6Address
+from itertools import islice
 from string import digits
 from typing import NamedTuple
 
@@ -24,6 +26,30 @@ _SPANISH = (
 )
 # Country calling codes of one or two digits (ITU-T E.164); all others have three.
 _COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+# The countries whose bank account numbers have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_USUAL_CARD_LENGTH = 16
+_HEX_DIGITS = "0123456789abcdef"
+_ORDINALS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 
 
 class Format(NamedTuple):
@@ -64,11 +90,20 @@ def _iban(cipher: Feistel, match: re.Match) -> str | None:
 
 
 def _card(cipher: Feistel, match: re.Match) -> str | None:
-    """The first digit, which tells the network, stays."""
+    """The first digit, which tells the network, stays.
+
+    A longer number begins with a valid one of the usual length only if its value does.
+    """
     plain = _symbols(match[0])
-    if plain[-1] != luhn_digit(plain[:-1]):
+    network, account = plain[0], plain[1:-1]
+    if not _is_card(plain):
         return None
-    body = plain[0] + _within_classes(cipher, plain[1:-1], f"card {plain[0]}")
+
+    def reads_alike(other: str) -> bool:
+        starts = ((network + each)[:_USUAL_CARD_LENGTH] for each in (account, other))
+        return len(plain) <= _USUAL_CARD_LENGTH or len(set(map(_is_card, starts))) == 1
+
+    body = network + _within_classes(cipher, account, f"card {network}", reads_alike)
     return _laid_out(body + luhn_digit(body), match[0])
 
 
@@ -120,6 +155,21 @@ def _ip_address(cipher: Feistel, match: re.Match) -> str | None:
     return ".".join(str(ord(symbol)) for symbol in image)
 
 
+def _ipv6_address(cipher: Feistel, match: re.Match) -> str | None:
+    """The first group stays, and the others keep their zeros in front, so ``::`` still fits."""
+    try:
+        full = IPv6Address(match[0]).exploded
+    except AddressValueError:
+        return None
+    groups = [group.lstrip("0") for group in full.split(":")[1:]]
+    alphabets = [_HEX_DIGITS[place == 0 :] for group in groups for place in range(len(group))]
+    image = cipher.symbols("".join(groups), alphabets, f"ip {full[:4]} {list(map(len, groups))}")
+    remaining = iter(image.upper() if match[0].isupper() else image)
+    return re.sub(
+        r"(:0*+)(\w+)", lambda group: group[1] + "".join(islice(remaining, len(group[2]))), match[0]
+    )
+
+
 def _date(cipher: Feistel, match: re.Match, months: Sequence[str] = ()) -> str | None:
     """A day from 1900 to 2099. Day and month are padded unless the text shows they are not.
 
@@ -144,6 +194,8 @@ def _date(cipher: Feistel, match: re.Match, months: Sequence[str] = ()) -> str |
         "month": months[image.month - 1] if months else f"{image.month:0{width}}",
         "day": f"{image.day:0{width}}",
     }
+    if match.groupdict().get("ordinal"):
+        parts["ordinal"] = _ORDINALS.get(image.day, "th")
     text, read = "", match.start()
     for name in sorted(parts, key=match.start):
         text += match.string[read : match.start(name)] + parts[name]
@@ -151,14 +203,21 @@ def _date(cipher: Feistel, match: re.Match, months: Sequence[str] = ()) -> str |
     return text
 
 
+def _is_card(number: str) -> bool:
+    return number[-1] == luhn_digit(number[:-1])
+
+
 def _is_american(national: str) -> bool:
     return national[0] >= "2" and national[3] >= "2"
 
 
-def _within_classes(cipher: Feistel, text: str, tweak: str) -> str:
+def _within_classes(
+    cipher: Feistel, text: str, tweak: str, allowed: Callable[[str], bool] = lambda _: True
+) -> str:
     """Permute so that digits and letters stay in their class and all else stays as it is."""
     alphabets = [_class_of(symbol) for symbol in text]
-    return cipher.symbols(text, alphabets, f"{tweak} {''.join(each[0] for each in alphabets)}")
+    shape = "".join(each[0] for each in alphabets)
+    return cipher.symbols(text, alphabets, f"{tweak} {shape}", allowed)
 
 
 @cache
@@ -191,12 +250,20 @@ def _alone(pattern: str) -> re.Pattern:
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _AREA_CODE = r"(?:\(\d{3}\) ?|\d{3}[ .-])"
 _MARK, _SAME_MARK = "(?P<mark>[/-])", "(?P=mark)"
+_ORDINAL = "(?P<ordinal>st|nd|rd|th)?"
+_SHORT_ENGLISH = " ".join(name[:3] for name in _ENGLISH.split())
+# Only its country's length tells an account number from a currency or an amount that follows it.
+_IBAN_OF_KNOWN_LENGTH = r"(?=[A-Z]{2}\d\d)(?:%s)" % "|".join(
+    rf"(?:{countries.replace(' ', '|')})(?: ?[A-Z\d]){{{length - 2}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 
 
 def _spelled_date(layout: str, months: str) -> Format:
     """A date whose month is one of twelve names."""
     names = months.split()
-    pattern = layout.format(day=_DAY, month=f"(?P<month>{'|'.join(names)})", year=_YEAR)
+    month = f"(?P<month>{'|'.join(names)})"
+    pattern = layout.format(day=_DAY, th=_ORDINAL, month=month, year=_YEAR)
     return Format("date", _alone(pattern), partial(_date, months=names))
 
 
@@ -207,19 +274,28 @@ FORMATS = (
         re.compile(r"(?<!\w)\w[\w.%+'-]{0,63}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}"),
         _email,
     ),
+    Format("iban", _alone(_IBAN_OF_KNOWN_LENGTH), _iban),
     Format("iban", _alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
     Format("phone", _alone(rf"(?:\+?1[ .-]?)?{_AREA_CODE}\d{{3}}[ .-]\d{{4}}"), _american_phone),
     Format("card", _alone(r"[2-6]\d{12,18}"), _card),
     Format("card", _alone(r"[2-6]\d{3}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
+    Format("card", _alone(r"[2-6]\d{3}([ -])(?:\d{4}\1){2,3}\d{1,3}"), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _social_security),
-    Format("ip", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+    Format("ip", re.compile(r"(?a)\b(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"), _ip_address),
+    Format(
+        "ip",
+        _alone(r"(?i:(?:[23][\da-f]{3}|fe80)(?:::?[\da-f]{1,4}){2,7}+(?:::)?)"),
+        _ipv6_address,
+    ),
     Format("date", re.compile(rf"(?a)(?<![\w-]){_YEAR}-{_MONTH}-{_DAY}(?![^\WT]|-\d)"), _date),
     Format("date", _alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
     Format("date", _alone(f"(?<!/){_YEAR}/{_MONTH}/{_DAY}(?!/)"), _date),
     Format("date", _alone(f"{_MONTH}{_MARK}{_DAY}{_SAME_MARK}{_YEAR}"), _date),
     Format("date", _alone(f"{_DAY}{_MARK}{_MONTH}{_SAME_MARK}{_YEAR}"), _date),
-    _spelled_date("{day} {month} {year}", _ENGLISH),
-    _spelled_date("{month} {day}, {year}", _ENGLISH),
+    _spelled_date("{day}{th} {month} {year}", _ENGLISH),
+    _spelled_date("{month} {day}{th}, {year}", _ENGLISH),
+    _spelled_date("{day}{th}[ -]{month}[ -]{year}", _SHORT_ENGLISH),
+    _spelled_date(r"{month}\.? {day}{th}, {year}", _SHORT_ENGLISH),
     _spelled_date(r"{day}\. {month} {year}", _GERMAN),
     _spelled_date("{day} {month} {year}", _FRENCH),
     _spelled_date("{day} de {month} de {year}", _SPANISH),

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from ipaddress import IPv6Address
 
 import pytest
 from hypothesis import given
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from claque.llm import pii, queries
 from claque.llm.feistel import Feistel
-from claque.llm.pii_formats import FORMATS
+from claque.llm.pii_formats import FORMATS, luhn_digit
 from tests.llm.corpus import documents, prose, stored
 
 KEY = bytes(range(32))
@@ -17,6 +18,8 @@ VALUES = [
     ("card", "4111111111111111"),
     ("card", "5500-0000-0000-0004"),
     ("card", "3782 822463 10005"),
+    ("card", "3056 9309 0259 04"),
+    ("card", "6205 5000 0000 0000 004"),
     ("iban", "DE89 3704 0044 0532 0130 00"),
     ("iban", "GB82WEST12345698765432"),
     ("ssn", "123-45-6789"),
@@ -98,6 +101,7 @@ def test_spelled_dates_keep_their_language_and_their_link(written):
         "666-45-6789",
         "300.1.2.3 and version 1.2.3.4.5",
         "2023-02-29",
+        "rows[1::2] at 2024:12:30:45 or 2001::db8::1",
         "31/04/1984, 13/13/1984, 25/03-1984 or 30 février 1984",
         "example.com/2024/03/05/news",
         "id a4111111111111111 costs 1999 under License 2.0 @home",
@@ -116,6 +120,46 @@ def test_names_in_any_script_are_hidden_in_addresses(name):
     assert found(hidden, inverse=True) == [(0, len(address), "email", address)]
 
 
+@pytest.mark.parametrize("following", ["EUR", "500 EUR", "BIC GKCCBEBB", "2024"])
+@pytest.mark.parametrize("iban", ["BE68 5390 0754 7034", "ES9121000418450200051332"])
+def test_an_account_number_ends_where_its_country_says(iban, following):
+    assert found(f"{iban} {following}") == [(0, len(iban), "iban", image(iban))]
+
+
+def test_a_card_is_not_joined_with_the_code_after_it():
+    card = "4111 1111 1111 1111"
+    assert {image(f"{card} {code}") for code in range(100, 120)} == {image(card)}
+
+
+@given(st.integers(6 * 10**17, 7 * 10**17 - 1))
+def test_long_cards_in_groups_are_restored(body):
+    card = " ".join(re.findall(r"\d{1,4}", f"{body}{luhn_digit(str(body))}"))
+    hidden = image(card)
+    assert found(hidden + card[len(hidden) :], inverse=True)[0].pseudonym == card[: len(hidden)]
+
+
+def test_both_ends_of_an_address_range_are_hidden():
+    ends = ["192.0.2.1", "192.0.2.99"]
+    assert [each.pseudonym for each in found("-".join(ends))] == list(map(image, ends))
+
+
+@pytest.mark.parametrize("address", ["2001:db8:85a3::8a2e:370:7334", "fe80::1ff:fe23:4567:890a"])
+def test_ipv6_addresses_stay_linked_across_their_spellings(address):
+    hidden = image(address)
+    assert hidden != address and re.sub(r"\w", "0", hidden) == re.sub(r"\w", "0", address)
+    assert image(IPv6Address(address).exploded.upper()) == IPv6Address(hidden).exploded.upper()
+    assert found(f"[{hidden}]:80", inverse=True) == [(1, 1 + len(hidden), "ip", address)]
+
+
+def test_short_months_and_ordinals_keep_their_link():
+    day = date.fromisoformat(image("1984-03-22"))
+    assert image("Mar 22, 1984") == f"{day:%b} {day.day}, {day.year}"
+    assert image("22-Mar-1984") == f"{day:%d-%b-%Y}"
+    hidden = image("March 22nd, 1984")
+    assert re.fullmatch(rf"{day:%B} {day.day}(st|nd|rd|th), {day.year}", hidden)
+    assert found(hidden, inverse=True)[0].pseudonym == "March 22nd, 1984"
+
+
 def test_neighbouring_values_are_all_found():
     assert [each.kind for each in found("; ".join(v for _, v in VALUES))] == [k for k, _ in VALUES]
     assert [each.kind for each in found("+1 (269) 555-3296 4111111111111111")] == ["phone", "card"]
