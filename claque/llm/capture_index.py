@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from claque.llm.tasks import RangeReader, create_file, tuples_of, with_computed
 from claque.operators.columns import named
+from claque.plans.sizing import shuffle_partitions
 from claque.plans.tasks import Columns, map_partitions
 from claque.sources import files
 
@@ -81,7 +82,10 @@ class CaptureIndex:
             F.col("high"),
         )
         lookups = routed.select(F.explode("shards").alias("shard"), "low", "high")
-        ordered = lookups.repartition("shard").sortWithinPartitions("shard", "low")
+        # Ranges split a shard that many lookups ask for. One lookup may also read whole shards, so
+        # Spark must not merge partitions by their size.
+        dealt = lookups.repartitionByRange(shuffle_partitions(self._spark), "shard", "low")
+        ordered = dealt.sortWithinPartitions("shard", "low")
         return map_partitions(ordered, partial(_search, self._blocks), "key string, entry string")
 
 

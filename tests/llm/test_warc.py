@@ -80,3 +80,15 @@ def test_a_lookup_reads_one_block_of_many(spark, tmp_path, monkeypatch):
 def test_the_sample_matches_sql(spark, sample_dir):
     result = queries.archived_pages(spark, sample_dir)
     assert_matches_sql(result, sample_dir, ARCHIVED_PAGES_SQL)
+
+
+def test_a_wide_lookup_and_a_crowd_on_one_shard_are_spread_over_tasks(spark, tmp_path):
+    entries = spark.range(900).selectExpr("format_string('k%04d', id) AS key", "string(id) entry")
+    index = CaptureIndex(spark, str(tmp_path))
+    with settings(spark, AS_IF_LARGE):
+        index.write(entries, block_entries=10)
+    wide = small_frame(spark, [("k", "l")], "low string, high string")
+    crowd = entries.where("key < 'k0100'").selectExpr("key AS low", "key || ' ' AS high")
+    for ranges, size in [(wide, 900), (crowd, 100)]:
+        tasks = [task for (task,) in index.find(ranges).select(F.spark_partition_id()).collect()]
+        assert len(tasks) == size and max(map(tasks.count, tasks)) < size / 2
