@@ -20,13 +20,21 @@ _NUMERIC_FORM = rf"\A({_YEAR}-\d\d-\d\d {_CLOCK}(?:\.\d{{1,6}})?)(?:[+-]\d\d:\d\
 _NAMED_FORM = (
     rf"\A(?:{'|'.join(_WEEKDAYS)}) (?:{'|'.join(_MONTHS)}) \d\d {_CLOCK} [+-]\d{{4}} {_YEAR}\z"
 )
+# Further forms by name: what each looks like, and its parts in the order of the numeric form.
+ISO, SPREADSHEET = "iso", "spreadsheet"
+_FURTHER_FORMS = {
+    ISO: (rf"\A({_YEAR}-\d\d-\d\d)T({_CLOCK}(?:\.\d{{1,6}})?)(?:Z|[+-]\d\d:\d\d)?\z", "$1 $2"),
+    SPREADSHEET: (r"\A(\d\d)/(\d\d)/(\d\d) ([01]?\d|2[0-3])\.([0-5]\d)\z", "20$3-$2-$1 $4:$5:00"),
+}
 
 
 def try_parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
     """The time as written, or null for other text and for dates that do not exist.
 
     Reads ``Wed Mar 06 23:05:09 +0700 2024`` and ``2024-03-06 23:05:09[.ffffff][+07:00]``.
-    The weekday and the offset are ignored. ``formats`` are Spark datetime patterns to try next.
+    The weekday and the offset are ignored. ``formats`` are tried next: ``iso`` for
+    ``2024-03-06T23:05:09[.ffffff][Z|+07:00]``, ``spreadsheet`` for ``26/03/24 9.41``, or any Spark
+    datetime pattern.
     """
     month = F.find_in_set(F.substring(text, 5, 3), F.lit(",".join(_MONTHS))).cast("string")
     reordered = F.concat_ws("-", F.substring(text, 27, 4), month, F.substring(text, 9, 11))
@@ -64,6 +72,10 @@ def is_night(hour: Column) -> Column:
 
 
 def _try_format(text: Column, pattern: str) -> Column:
-    """``try_to_timestamp`` goes through the session's zone, so it only tests the text."""
+    if pattern in _FURTHER_FORMS:
+        form, parts = _FURTHER_FORMS[pattern]
+        numeric = F.when(text.rlike(form), F.regexp_replace(text, form, parts))
+        return numeric.try_cast("timestamp_ntz")
+    # ``try_to_timestamp`` goes through the session's zone, so it only tests the text.
     is_valid = F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
     return F.to_timestamp_ntz(F.when(is_valid, text), F.lit(pattern))

@@ -5,18 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claque.operators.records import MOST_EXTRA_COLUMNS, extra_columns, parse_records, rejected
+from claque.operators.records import (
+    MOST_EXTRA_COLUMNS,
+    extra_columns,
+    parse_records,
+    rejected,
+    retry_times,
+)
 from claque.plans.sizing import use_all_cores
 from claque.plans.workspace import scratch_scope
 from claque.sources.exports import read_export
 from claque.sources.tables import Table
 
+_READABLE, _READMITTED, _REJECTED = "readable", "readmitted", "rejected"
+
 
 class Snapshot:
     """The tweets of the latest ingest and, filed apart, the records that it could not read."""
 
     def __init__(self, spark: SparkSession, path: str):
-        outcome = F.when(F.col("rejection").isNull(), "readable").otherwise("rejected")
+        outcome = (
+            F.when(F.col("rejection").isNull(), _READABLE)
+            .when(F.col("rejection.reason").isNull(), _READMITTED)
+            .otherwise(_REJECTED)
+        )
         self._table = Table(spark, path, partition=outcome)
 
     def ingest(
@@ -44,10 +56,24 @@ class Snapshot:
         records, headers = read_export(self._table.spark, path)
         self.ingest(records, headers=headers, time_formats=time_formats)
 
+    def readmit(self, time_formats: Sequence[str]) -> None:
+        """Move the rejected records that further time forms make readable to the tweets.
+
+        Only the rejected records are read and rewritten. They move in one commit, so none is ever
+        in both places or in neither, and a repeated call finds nothing more to move.
+        """
+        retried = retry_times(self._table.read([_REJECTED]), time_formats)
+        self._table.replace_partitions(retried, [_REJECTED])
+
     def tweets(self) -> DataFrame:
-        """One row per readable record."""
-        return self._table.read(["readable"]).drop("rejection")
+        """One row per readable or readmitted record."""
+        return self._table.read([_READABLE, _READMITTED]).drop("rejection")
+
+    def tweets_by_origin(self) -> DataFrame:
+        """The same rows with ``is_readmitted``."""
+        rows = self._table.read([_READABLE, _READMITTED])
+        return rows.withColumn("is_readmitted", F.col("rejection").isNotNull()).drop("rejection")
 
     def rejected(self) -> DataFrame:
         """One row per unreadable record, with its file, the reason and its text."""
-        return rejected(self._table.read(["rejected"]))
+        return rejected(self._table.read([_REJECTED]))

@@ -3,11 +3,14 @@
 Each call writes to a new folder below ``spark.checkpoint.dir`` and returns what it published.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claque import schemas
 from claque.functions.fernet import Key
-from claque.jobs import chain, detect, join, load
+from claque.functions.times import ISO, SPREADSHEET
+from claque.jobs import chain, detect, join, load, readmit
 from claque.jobs.ingest import Snapshot
 from claque.jobs.reports import Reports
 from claque.operators.accounts import find_buzzers, join_activity, user_activity
@@ -38,6 +41,15 @@ def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.tweets().select("record_id", *schemas.TWEET.names, "image_url")
 
 
+def readmit_records_job(
+    spark: SparkSession, data_dir: str, time_formats: Sequence[str] = (ISO, SPREADSHEET)
+) -> DataFrame:
+    """Ingest strictly, readmit the records with times in further forms, and show what changed."""
+    folder = new_folder(spark, "readmission")
+    Snapshot(spark, f"{folder}/snapshot").ingest(read_table(spark, data_dir, "raw_tweets"))
+    return readmit.readmit_records(spark, folder, time_formats)
+
+
 def user_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every account's totals, most engagement first, and return them with their place."""
     reports = Reports(spark, new_folder(spark, "reports"))

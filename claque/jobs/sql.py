@@ -6,9 +6,11 @@ from claque import schemas
 from claque.operators.sql import (
     NULL_MARKER_LIST,
     RECORDS,
+    ROW_ENGAGEMENT,
     activity_of,
     buzzers_of,
     finite,
+    is_high,
     overflows,
     time_of,
 )
@@ -136,3 +138,25 @@ _TEXTS_WITHOUT_MARKERS = ", ".join(
 )
 
 CSV_EXPORT_ROUNDTRIP_SQL = f"SELECT * REPLACE ({_TEXTS_WITHOUT_MARKERS}) FROM tweets"
+
+_ISO_TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+
+READMIT_RECORDS_JOB_SQL = rf"""
+    WITH {RECORDS}, retried AS (
+        SELECT username, try_cast(split_part(retweet_count, '.', 1) AS BIGINT) AS retweet_count,
+               try_cast(split_part(reply_count, '.', 1) AS BIGINT) AS reply_count,
+               CASE WHEN regexp_full_match(created_at, '{_ISO_TIME}(Z|[+-]\d\d:\d\d)?')
+                   THEN try_cast(regexp_extract(created_at, '{_ISO_TIME}') AS TIMESTAMP)
+               WHEN regexp_full_match(created_at, '\d\d/\d\d/\d\d ([01]?\d|2[0-3])\.\d\d')
+                   THEN try_strptime(created_at[:6] || '20' || created_at[7:], '%d/%m/%Y %H.%M')
+               END AS mended_time
+        FROM records WHERE reason = 'bad_time'
+    ), totals AS (
+        SELECT username, count(mended_time) AS readmitted, max(mended_time) AS last_readmitted_at,
+               sum({ROW_ENGAGEMENT})::BIGINT AS engagement,
+               sum({ROW_ENGAGEMENT}) FILTER (mended_time IS NULL) AS earlier
+        FROM (FROM readable UNION ALL BY NAME FROM retried WHERE mended_time IS NOT NULL)
+        WHERE username IS NOT NULL GROUP BY username)
+    SELECT * EXCLUDE (earlier), coalesce({is_high("earlier")}, false) AS was_buzzer,
+           {is_high("engagement")} AS is_buzzer
+    FROM totals"""

@@ -17,8 +17,8 @@ BUZZER_FACTOR = 3
 TOTALS = ("tweet_count", "retweet_count", "reply_count")
 
 
-def account_totals(tweets: DataFrame) -> DataFrame:
-    """Each account's tweets with text, and the retweets and replies of all its rows.
+def account_totals(tweets: DataFrame, *more: Column) -> DataFrame:
+    """Each account's tweets with text, the retweets and replies of all its rows, and ``more``.
 
     Tasks total their own rows before the shuffle, so a very active account costs nothing extra.
     """
@@ -29,6 +29,7 @@ def account_totals(tweets: DataFrame) -> DataFrame:
             F.count("full_text").alias("tweet_count"),
             total("retweet_count").alias("retweet_count"),
             total("reply_count").alias("reply_count"),
+            *more,
         )
     )
 

@@ -66,9 +66,10 @@ def parse_records(
 
     Fields bind to the first header name that equals the column's, and a column that the header
     lacks is null. ``rejection`` is null for a readable record, and otherwise holds its file, the
-    reason and its text. An extra named like one of these two columns gets the prefix ``source_``.
+    reason, its text and its time as written. An extra named like one of these two columns gets the
+    prefix ``source_``.
 
-    ``time_formats`` are further Spark datetime patterns for ``created_at``. Columns that are not
+    ``time_formats`` are further forms that ``created_at`` may be written in. Columns that are not
     asked for are dropped, or with ``reject_other_columns`` get their records rejected whole.
     ``carried`` names columns of ``records`` to keep.
     """
@@ -85,7 +86,8 @@ def parse_records(
         *(F.when(_failed_to_parse(name), "bad_counter") for name in schemas.COUNTERS),
         F.when(_failed_to_parse("created_at"), "bad_time"),
     )
-    rejection = F.when(F.col("reason").isNotNull(), F.struct("file_name", "reason", "csv_record"))
+    evidence = F.struct("file_name", "reason", "csv_record", "time_text")
+    rejection = F.when(F.col("reason").isNotNull(), evidence)
     return evaluate_once(typed, reason=reason).select(
         "record_id",
         *(n if n in _TYPED_COLUMNS else _text_of(n).alias(n) for n in schemas.TWEET.names),
@@ -102,7 +104,23 @@ def readable(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The other records, unchanged, each with the first reason that applies."""
-    return parsed.where(F.col("rejection").isNotNull()).select("record_id", "rejection.*")
+    unreadable = parsed.where(F.col("rejection").isNotNull())
+    return unreadable.select("record_id", "rejection.*").drop("time_text")
+
+
+def retry_times(parsed: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+    """Give ``created_at`` to the rejected records that further forms make readable.
+
+    Their ``rejection`` loses its reason and the record's text. The time is tested last, so a record
+    that was rejected for it has no other flaw, and its other columns are parsed already.
+    """
+    time = try_parse_timestamp(F.col("rejection.time_text"), time_formats)
+    has_bad_time, rejection = F.col("rejection.reason") == "bad_time", F.col("rejection")
+    timed = parsed.withColumn("created_at", F.coalesce("created_at", F.when(has_bad_time, time)))
+    no_text = F.lit(None).cast("string")
+    lifted = rejection.withField("reason", no_text).withField("csv_record", no_text)
+    is_mended = has_bad_time & F.col("created_at").isNotNull()
+    return timed.withColumn("rejection", F.when(is_mended, lifted).otherwise(rejection))
 
 
 def _text_of(name: str) -> Column:
