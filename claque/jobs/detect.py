@@ -14,7 +14,7 @@ from claque.plans.parallel import together
 from claque.plans.runs import Run
 from claque.privacy.protection import protect
 from claque.sources.exports import listing_digest
-from claque.sources.tables import CsvTable
+from claque.sources.tables import BulkReport
 
 
 class Detection:
@@ -22,7 +22,7 @@ class Detection:
 
     With ``key_every_tweet``, a missing conversation ID is encrypted as a placeholder rather than
     left null, so that the protected copy can be loaded into a table keyed by that token.
-    ``time_formats`` are Spark datetime patterns for posting times in further forms.
+    ``time_formats`` are further forms of posting times, as ``try_parse_timestamp`` takes them.
     """
 
     def __init__(
@@ -49,7 +49,7 @@ class Detection:
             "key_every_tweet": key_every_tweet,
         }
         self.snapshot = Snapshot(spark, f"{folder}/snapshot")
-        self.protected = CsvTable(spark, f"{folder}/{schemas.ENCRYPTED_DATA.name}")
+        self.protected = BulkReport(spark, f"{folder}/{schemas.ENCRYPTED_DATA.name}")
         self.reports = Reports(spark, folder, factor)
 
     def run_stages(self, run: Run) -> None:

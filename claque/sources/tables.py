@@ -25,6 +25,8 @@ from claque.sources import files
 from claque.sources.csv import csv_writer, own_csv_reader
 from claque.sources.dataset import empty_frame
 
+LATEST = "latest"
+
 _PARTITION = "filed_under"
 _WRITE_NAME = re.compile(r"(?P<version>\d{8})-[0-9a-f]{32}")
 
@@ -216,7 +218,7 @@ class Report(CsvTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.latest = f"{path}/latest"
+        self.latest = f"{path}/{LATEST}"
         self._own_copy: files.OwnFolder | None = None
 
     def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
@@ -224,6 +226,9 @@ class Report(CsvTable):
         super().replace(rows, receipt)
         copy = self._version_folder()
         self._writer(rows).save(copy.path)
+        self._swap_in(copy)
+
+    def _swap_in(self, copy: files.OwnFolder) -> None:
         if files.exists(self.spark, self.latest):
             files.move(self.spark, self.latest, (self._own_copy or self._version_folder()).path)
         files.move(self.spark, copy.path, self.latest)
@@ -235,6 +240,21 @@ class Report(CsvTable):
         return files.OwnFolder(self.spark, self.path, f"{self._head.version:08d}")
 
 
+class BulkReport(Report):
+    """A report too large to write twice: its current rows lie only at ``latest``.
+
+    A failed write leaves the earlier rows in place. A stop between the two renames leaves the path
+    absent until the rows are published again.
+    """
+
+    def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
+        """Make these rows the whole table."""
+        with self._version_folder() as draft:
+            self._writer(rows).save(draft.path)
+            self._commit(rows.schema, [LATEST], receipt)
+            self._swap_in(draft)
+
+
 def data_paths(spark: SparkSession, path: str) -> list[str]:
     """The current folders of a published table, or the path itself if it holds plain files."""
     table = Table(spark, path)
