@@ -1,12 +1,14 @@
 """Publish the activity report and the buzzer report."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claque import schemas
 from claque.operators.accounts import BUZZER_FACTOR, activity_order, find_buzzers
 from claque.operators.ordering import with_row_numbers
 from claque.plans.parallel import together
 from claque.plans.workspace import save
+from claque.sources.csv import own_csv_reader
 from claque.sources.tables import Report
 
 
@@ -46,5 +48,13 @@ class Reports:
         self.activity.replace(numbered.drop("report_row"))
         return numbered
 
+    def flagged_activity(self) -> DataFrame:
+        """The activity at its fixed path, with ``is_buzzer`` if the buzzer report lists the row."""
+        spark = self.activity.spark
+        activity = own_csv_reader(spark).schema(schemas.ACTIVITY_REPORT).load(self.activity.latest)
+        buzzers = own_csv_reader(spark).schema(schemas.BUZZER_REPORT).load(self.buzzers.latest)
+        flags = buzzers.select("username", F.lit(True).alias("is_buzzer"))
+        return activity.join(flags, "username", "left").fillna(False, ["is_buzzer"])
+
     def _replace_buzzers(self, accounts: DataFrame) -> None:
         self.buzzers.replace(find_buzzers(accounts, self.factor).orderBy("username"))

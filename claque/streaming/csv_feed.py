@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,21 +56,12 @@ class CsvFeed:
     def _follow(self, landing: str, trigger: Trigger) -> StreamingQuery:
         spark = self._job.spark
         self._deliver("start", empty_frame(spark, self._job.schema))
-        arrivals = (
-            spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length long, content binary")
-            .load(landing, recursiveFileLookup=True, maxFilesPerTrigger=_FILES_PER_BATCH)
-            .selectExpr(
-                "_metadata.file_path AS file_name",
-                "CAST(modificationTime AS timestamp_ntz) AS fetched_at",
-            )
-        )
+        arrivals = arriving_files(spark, landing)
         sink = each_batch(arrivals, "append", self._convert).trigger(**trigger)
         return sink.start(checkpointLocation=f"{self._job.folder}/_checkpoints/csv")
 
     def _convert(self, arrivals: DataFrame, receipt: Receipt) -> None:
-        paths = [_literal_path(row.file_name) for row in arrivals.collect()]
-        records = read_csv_export(self._job.spark, paths).records
+        records = records_of(self._job.spark, arrivals)
         if self._job.schema == schemas.RAW_RECORD:
             self._deliver(str(receipt.number), records)
             return
@@ -88,6 +79,25 @@ class CsvFeed:
                 files.move(spark, pending.path, target)
 
 
+def arriving_files(spark: SparkSession, landing: str) -> DataFrame:
+    """A stream of each new ``file_name`` with its ``fetched_at``, in batches of bounded size."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .load(landing, recursiveFileLookup=True, maxFilesPerTrigger=_FILES_PER_BATCH)
+        .selectExpr(
+            "_metadata.file_path AS file_name",
+            "CAST(modificationTime AS timestamp_ntz) AS fetched_at",
+        )
+    )
+
+
+def records_of(spark: SparkSession, arrivals: DataFrame) -> DataFrame:
+    """The raw records in one batch of ``arriving_files``, each with its own file's header."""
+    paths = [_literal_path(row.file_name) for row in arrivals.collect()]
+    return read_csv_export(spark, paths).records
+
+
 def _literal_path(uri: str) -> str:
     """Spark's readers take paths unquoted, and would read some characters as a pattern."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
