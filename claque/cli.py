@@ -13,9 +13,11 @@ from claque import schemas
 from claque.catalog import QUERIES
 from claque.functions.fernet import FernetKey
 from claque.jobs.chain import raw_to_warehouse
+from claque.jobs.cycles import refresh_cycle
 from claque.jobs.detect import detect_buzzers
 from claque.jobs.join import join_reports
 from claque.jobs.load import LOADED, LoadOutcome, load_files, output_files
+from claque.jobs.readmit import readmit_records
 from claque.operators.accounts import BUZZER_FACTOR
 from claque.plans.session import open_session
 from claque.plans.workspace import scratch_scope
@@ -24,9 +26,10 @@ from claque.sources.tables import CsvTable, Table
 from claque.sources.warehouse import CatalogWarehouse, ParquetWarehouse, Warehouse
 from claque.streaming.alerts import BurstAlerts, FlagAlerts, Watchlist
 from claque.streaming.csv_feed import CsvFeed
+from claque.streaming.detection import watch_exports
 from claque.streaming.ingest import ProtectedIngest
 from claque.streaming.reports import ActivityWithoutRepeats, ReportRefresh, WindowTotals
-from claque.streaming.runtime import EVERY_FIVE_MINUTES, StreamJob
+from claque.streaming.runtime import EVERY_FIVE_MINUTES, UNTIL_CAUGHT_UP, StreamJob
 
 BAD_INPUT = 2
 LOAD_REFUSED = 3
@@ -82,6 +85,30 @@ def _chain(options: Options) -> int:
     return _report(raw_to_warehouse(spark, options.source, options.output, target, key, *choices))
 
 
+def _cycle(options: Options) -> int:
+    """Detect, join and load as separate jobs, and account for every file and table."""
+    key, spark = _key("key"), _spark(options)
+    tables = refresh_cycle(spark, options.source, options.output, _warehouse(spark, options), key)
+    for table, rows, engagement, outcome, size in tables:
+        print(f"{table}: {outcome} ({rows} rows with engagement {engagement}, {size} in the table)")
+    return 0 if all(table.outcome == LOADED for table in tables) else LOAD_REFUSED
+
+
+@scratch_scope()
+def _readmit(options: Options) -> None:
+    """Readmit quarantined records by further time forms, and publish both reports again."""
+    accounts = readmit_records(_spark(options), options.output, options.time_format, options.factor)
+    accounts.where("readmitted > 0 OR was_buzzer != is_buzzer").show()
+
+
+def _watch(options: Options) -> None:
+    """Run the whole detection on the CSV exports that arrive in a folder."""
+    key, spark = _key("key"), _spark(options)
+    trigger = UNTIL_CAUGHT_UP if options.once else {"processingTime": options.every}
+    choices = trigger, options.factor, options.time_format
+    watch_exports(spark, options.exports, options.output, key, *choices).awaitTermination()
+
+
 def _stream(options: Options) -> None:
     """Follow a landing folder with one of the streaming jobs."""
     spark = _spark(options)
@@ -139,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
         "output_file": {"help": "the CSV file to publish"},
         "job": {"choices": list(_STREAMS)},
         "landing": {"help": "the folder in which Parquet files arrive"},
+        "exports": {"help": "the folder in which CSV exports arrive"},
         "name": {"choices": list(QUERIES), "metavar": "name", "help": "see the command 'list'"},
         "dataset": {"help": "a folder of Parquet tables"},
         "table": {"help": "a published table"},
@@ -150,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         "--time-format": {
             "action": "append",
             "default": [],
-            "help": "a further Spark datetime pattern for posting times; may be repeated",
+            "help": "a further form of posting times: iso, spreadsheet or a Spark datetime pattern",
         },
         "--from-csv": {"action": "store_true", "help": "the arriving files are CSV exports"},
         "--every": {"default": EVERY_FIVE_MINUTES["processingTime"], "help": "refresh interval"},
@@ -166,6 +194,9 @@ def _parser() -> argparse.ArgumentParser:
         "join": (_join, "buzzers", "activity", "output_file"),
         "load": (_load, "output", "warehouse"),
         "all": (_chain, "source", "output", "warehouse", "--factor", "--time-format"),
+        "cycle": (_cycle, "source", "output", "warehouse"),
+        "readmit": (_readmit, "output", "--time-format", "--factor"),
+        "watch": (_watch, "exports", "output", "--every", "--once", "--factor", "--time-format"),
         "stream": (_stream, "job", "landing", "output", *stream_options),
         "query": (_query, "name", "dataset", "--publish", "--csv"),
         "list": (_list,),
