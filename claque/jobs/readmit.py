@@ -20,7 +20,7 @@ def readmit_records(
 
     The exports are not read again, and the protected copy stays as it is. Returns each account's
     ``readmitted`` records, the latest posting time among them, its ``engagement``, and its flag as
-    ingested and now, each by its own mean. After a stop, or for no reason, the call can be repeated.
+    ingested and now, each by its own mean. Repeating the call, also after a stop, is harmless.
     """
     snapshot = Snapshot(spark, f"{folder}/snapshot")
     snapshot.readmit(time_formats)
