@@ -207,3 +207,22 @@ def test_further_time_forms_are_read_as_written(spark):
     parsed = parse_records(records, time_formats=["yyyy-MM-dd'T'HH:mm:ssXXX"])
     expected = [(datetime(2024, 3, 10, 2, 30), None), (None, "bad_time")] * 2
     assert_rows(parsed.select("created_at", "rejection.reason"), expected)
+
+
+def test_a_large_partition_is_published_in_files_that_tasks_can_share(spark, tmp_path):
+    rows = spark.range(0, 250_000, numPartitions=1).selectExpr("id", "'two\\nlines' AS text")
+    table = CsvTable(spark, str(tmp_path))
+    table.replace(rows)
+    whole = table.read().where("text = 'two\\nlines'").selectExpr("id", "_metadata.file_name")
+    sizes = whole.groupBy("file_name").count().orderBy("file_name").collect()
+    assert [size for _, size in sizes] == [100_000, 100_000, 50_000]
+    assert table.read().exceptAll(rows).isEmpty()
+
+
+def test_the_session_sets_the_length_of_files_but_a_named_file_stays_whole(spark, tmp_path):
+    rows, table = spark.range(0, 5, numPartitions=1), CsvTable(spark, str(tmp_path / "table"))
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        table.replace(rows)
+        write_single_csv(rows, str(tmp_path / "one.csv"), order_by=["id"])
+    assert len(table.read().inputFiles()) == 3
+    assert (tmp_path / "one.csv").read_text().split() == ["id", *"01234"]
