@@ -9,15 +9,17 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from claque.learning import anomalies, classifier, expectation, k_means, queries, segments, topics
 from claque.learning.features import account_features, post_features
 from claque.operators.sql import ACCOUNTS, POSTS
+from claque.plans import workspace
 from claque.schemas import COUNTERS
 from claque.sources.dataset import read_table, read_tweets
 from claque.sources.tables import Table
-from tests.support.compare import assert_rows, run_sql
+from tests.support.compare import assert_rows, run_sql, settings
 from tests.support.datasets import START, tweet_frame
 
 REVIEW_CUTOFF = datetime(2024, 4, 15)
@@ -207,6 +209,26 @@ def test_k_means_that_has_not_converged_is_an_error(spark, sample_dir, monkeypat
         queries.account_segments(spark, sample_dir)
 
 
+def test_k_means_fits_every_vector_in_partitions_of_bounded_size(spark, tmp_path, monkeypatch):
+    sizes, fit = [], k_means.KMeans.fit
+
+    def measure_and_fit(estimator, points):
+        sizes.extend(size for _, size in points.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, points)
+
+    monkeypatch.setattr(k_means.KMeans, "fit", measure_and_fit)
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    place = F.expr("array(id % 2 * 100d + if(id < 300000, 0, 4))")
+    vectors = spark.range(0, 600_000, numPartitions=1).select(
+        array_to_vector(place).alias("features"), F.expr("if(id < 300000, 3, 1) AS weight")
+    )
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        model = k_means.converged_k_means(vectors, 2, 1e-3, 0, weightCol="weight")
+    assert sorted(sizes) == [100_000, 250_000, 250_000]
+    assert sorted(centre[0] for centre in model.clusterCenters()) == pytest.approx([1, 101])
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
 def test_topic_shares_add_up(spark, awkward_dir):
     rows = queries.buzzer_topics(spark, awkward_dir).collect()
     assert sum(row.share_of_buzzer_posts for row in rows) == pytest.approx(1)
